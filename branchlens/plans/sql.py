@@ -12,7 +12,7 @@ def clean_sql(expr: str) -> str:
 
 def tokens_sql(expr: str) -> str:
     return (f"list_filter(regexp_split_to_array(regexp_replace(lower({expr}), '{NON_WORD_RE2}', '', 'g'), "
-            f"'{SPACES_RE2}'), x -> x <> '')")
+            f"'{SPACES_RE2}'), lambda x: x <> '')")
 
 
 def utc_date_sql(expr: str) -> str:
