@@ -41,7 +41,7 @@ def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:
     (df.repartition(1).write.mode("errorifexists")
      .options(header="true", quote='"', escape='"', quoteAll="true", encoding="UTF-8", lineSep="\n",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-              timestampFormat=timestamp_format)
+              timestampFormat=timestamp_format, timeZone="UTC")
      .csv(path))
     return path
 

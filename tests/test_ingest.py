@@ -28,3 +28,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
+
+
+def test_io_roundtrips(spark, sf01):
+    from branchlens.plans import io
+    assert_same(io.json_history_roundtrip(spark, sf01), sf01, io.JSON_HISTORY_ROUNDTRIP_SQL)
+    assert_same(io.csv_branch_roundtrip(spark, sf01), sf01, io.CSV_BRANCH_ROUNDTRIP_SQL)
