@@ -1,10 +1,85 @@
-"""Topic model over review comments: vocabulary, bags of words, LDA, labels."""
+"""Topic model over review comments: tokens, vocabulary, bags of words, LDA, labels."""
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.functions.labels import NO_TOPIC, topic_label
+from branchlens.functions.text import tokenize
+from branchlens.operators.ids import assign_increasing_ids
+
+# MLlib keeps the vocabulary and the k x V topic matrix on the driver; this bounds V.
+DEFAULT_VOCAB_CAP = 262_144
+
+
+def comment_tokens(reviews: DataFrame, text_col: str = "commentaire", id_col: str = "id") -> DataFrame:
+    """(id, tokens): lowercase, punctuation deleted, split on whitespace; NULL gives []."""
+    return reviews.select(id_col, tokenize(text_col).alias("tokens"))
+
+
+def vocabulary(tokens: DataFrame) -> DataFrame:
+    """Every distinct token with its total count and a 0-based id by count
+    descending, then token in code-point order; no pruning."""
+    counts = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    ranked = assign_increasing_ids(counts, [F.col("occurrences").desc(), F.col("token").asc()], 0, "term_id")
+    return ranked.select("term_id", "token", "occurrences")
+
+
+def bag_of_words(tokens: DataFrame, vocab: DataFrame, id_col: str = "id") -> DataFrame:
+    """(id, term_id, count) for every token present in a review."""
+    per_doc = tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(
+        F.count(F.lit(1)).alias("count"))
+    return per_doc.join(vocab.select("token", "term_id"), "token").select(id_col, "term_id", "count")
+
+
+def term_vectors(tokens: DataFrame, vocab_cap: int = DEFAULT_VOCAB_CAP) -> tuple[DataFrame, CountVectorizerModel]:
+    """Sparse term-count vectors per review (column ``features``) and the fitted vectorizer."""
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_cap, minDF=1.0)
+    model = cv.fit(tokens)
+    return model.transform(tokens), model
+
+
+def fit_topics(vectors: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> LocalLDAModel:
+    """Online variational LDA over every review's term counts.  With a subsampling
+    rate of 1 each iteration is one full pass over the data."""
+    lda = LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
+              learningDecay=0.5, optimizeDocConcentration=False, featuresCol="features",
+              topicDistributionCol="topic_distribution")
+    return lda.fit(vectors)
+
+
+def topic_distribution(model: LocalLDAModel, vectors: DataFrame, id_col: str = "id") -> DataFrame:
+    """(id, topic_mixture): each review's inferred topic proportions."""
+    return model.transform(vectors).select(
+        id_col, vector_to_array("topic_distribution").alias("topic_mixture"))
+
+
+def dominant_topic(mixtures: DataFrame, id_col: str = "id") -> DataFrame:
+    """'Topic i' for the most probable topic (the first on ties), 'Inconnu' when the
+    mixture is empty or all zero."""
+    p = F.col("topic_mixture")
+    best = F.when(F.array_max(p) > 0, F.array_position(p, F.array_max(p)) - 1)
+    return mixtures.select(id_col, topic_label(best).alias("topic"))
+
+
+def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, n: int = 10) -> DataFrame:
+    """The ``n`` heaviest terms of every topic with their weights, as
+    (topic, rank, term, weight).
+
+    ``describeTopics`` gives k rows of term indexes; only those k x n indexes are
+    looked up in the vectorizer's vocabulary, which MLlib keeps on the driver."""
+    described = model.describeTopics(n).collect()
+    vocab = cv_model.vocabulary
+    rows = [(int(r["topic"]), rank + 1, vocab[int(i)], float(w))
+            for r in described for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
+    spark = model.describeTopics(n).sparkSession
+    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
+
 
 def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic") -> DataFrame:
     """Adds ``topic_name`` from a (topic, name) table by exact label; unmapped
@@ -12,3 +87,6 @@ def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic")
     list, so it is broadcast."""
     mapping = F.broadcast(names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name")))
     return labelled.join(mapping, topic_col, "left")
+
+
+__all__ = ["NO_TOPIC"]
