@@ -15,7 +15,7 @@ def _staged_and_banks(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return staged, place_banks(read_table(spark, tables_dir, "branches"))
 
 
-_BASE = f"WITH {STAGED_REVIEWS_CTE}, {PLACE_BANKS_CTE}, {REVIEW_BANKS_CTE}"
+REVIEW_BANKS_SQL_PREFIX = f"WITH {STAGED_REVIEWS_CTE}, {PLACE_BANKS_CTE}, {REVIEW_BANKS_CTE}"
 
 
 def avg_rating_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def avg_rating_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.avg_rating_by_bank(*_staged_and_banks(spark, tables_dir))
 
 
-AVG_RATING_BY_BANK_SQL = f"""{_BASE}
+AVG_RATING_BY_BANK_SQL = f"""{REVIEW_BANKS_SQL_PREFIX}
 SELECT bank_name, count(*) AS reviews, count(note) AS rated, CAST(sum(note) AS BIGINT) AS note_sum,
        CAST(sum(note) AS DOUBLE) / nullif(count(note), 0) AS avg_note
 FROM rb GROUP BY bank_name"""
@@ -34,7 +34,7 @@ def bank_rating_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
     return kpis.bank_rating_trend(*_staged_and_banks(spark, tables_dir), period="month")
 
 
-BANK_RATING_TREND_MONTHLY_SQL = f"""{_BASE},
+BANK_RATING_TREND_MONTHLY_SQL = f"""{REVIEW_BANKS_SQL_PREFIX},
 m AS (SELECT bank_name, {month_sql('date_review')} AS month, count(*) AS reviews,
              CAST(sum(note) AS DOUBLE) / nullif(count(note), 0) AS avg_note
       FROM rb WHERE date_review IS NOT NULL GROUP BY 1, 2)
@@ -48,7 +48,7 @@ def review_volume_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.review_volume_by_bank(*_staged_and_banks(spark, tables_dir), period="week")
 
 
-REVIEW_VOLUME_BY_WEEK_SQL = f"""{_BASE}
+REVIEW_VOLUME_BY_WEEK_SQL = f"""{REVIEW_BANKS_SQL_PREFIX}
 SELECT bank_name, {week_sql('date_review')} AS week_start, count(*) AS reviews
 FROM rb WHERE date_review IS NOT NULL GROUP BY 1, 2"""
 
@@ -58,7 +58,7 @@ def rating_histogram_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.rating_histogram(*_staged_and_banks(spark, tables_dir))
 
 
-RATING_HISTOGRAM_BY_BANK_SQL = f"""{_BASE}
+RATING_HISTOGRAM_BY_BANK_SQL = f"""{REVIEW_BANKS_SQL_PREFIX}
 SELECT bank_name, note, count(*) AS reviews FROM rb GROUP BY 1, 2"""
 
 
@@ -67,7 +67,7 @@ def top_branches_by_rating(spark: SparkSession, tables_dir: str, n: int = 10) ->
     return kpis.top_places_by_rating(*_staged_and_banks(spark, tables_dir), n=n)
 
 
-TOP_BRANCHES_BY_RATING_SQL = f"""{_BASE},
+TOP_BRANCHES_BY_RATING_SQL = f"""{REVIEW_BANKS_SQL_PREFIX},
 p AS (SELECT bank_name, banque_id, count(*) AS rated, CAST(sum(note) AS DOUBLE) / count(*) AS avg_note
       FROM rb WHERE note IS NOT NULL AND bank_name IS NOT NULL GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY bank_name ORDER BY avg_note DESC, rated DESC, banque_id) AS rank
@@ -109,7 +109,7 @@ def approx_comment_length_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     return kpis.comment_length_quantiles(*_staged_and_banks(spark, tables_dir))
 
 
-APPROX_COMMENT_LENGTH_QUANTILES_SQL = f"""{_BASE},
+APPROX_COMMENT_LENGTH_QUANTILES_SQL = f"""{REVIEW_BANKS_SQL_PREFIX},
 r AS (SELECT bank_name, length(commentaire) AS len,
              row_number() OVER (PARTITION BY bank_name ORDER BY length(commentaire)) AS rn,
              count(*) OVER (PARTITION BY bank_name) AS n FROM rb)
