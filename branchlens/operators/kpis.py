@@ -168,6 +168,13 @@ def reviewer_activity(staged: DataFrame) -> DataFrame:
     return per_author.select("auteur", "reviews", "places", _ratio("_sum", "_rated").alias("avg_note"))
 
 
+def label_share(rows: DataFrame, group_col: str, label_col: str) -> DataFrame:
+    """Count and share of each label within each group."""
+    per = rows.groupBy(group_col, label_col).agg(F.count(F.lit(1)).alias("reviews"))
+    total = F.sum("reviews").over(Window.partitionBy(group_col))
+    return per.select(group_col, label_col, "reviews", (F.col("reviews") / total).alias("share"))
+
+
 def language_share(staged_with_lang: DataFrame, banks: DataFrame) -> DataFrame:
     per_place = staged_with_lang.groupBy("banque_id", "langue").agg(F.count(F.lit(1)).alias("reviews"))
     per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", "langue").agg(
@@ -180,5 +187,5 @@ __all__ = [
     "avg_rating_by_bank", "satisfaction_trend", "bank_rating_trend", "sentiment_distribution",
     "review_volume_by_bank", "review_volume", "bank_scorecard", "rating_histogram", "top_places_by_rating",
     "distinct_authors_by_bank", "comment_length_quantiles", "reviewer_activity", "language_share",
-    "week_start",
+    "label_share", "week_start",
 ]

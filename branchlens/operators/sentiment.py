@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from branchlens.functions.labels import sentiment_label
 from branchlens.functions.text import SPACES
+from branchlens.operators.parallel import spread
 
 # Rule constants.
 CAPS_BOOST = 0.733
@@ -59,7 +60,7 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
                     boosters=BOOSTERS, dampeners=DAMPENERS, negators=NEGATORS) -> DataFrame:
     """One row per input row: id, ``score`` in [-1, 1] (4 places) and ``sentiment``."""
     text = F.col(text_col)
-    base = df.select(id_col, text_col).withColumn("_w", words(text))
+    base = spread(df.select(id_col, text_col)).withColumn("_w", words(text))
     base = base.withColumns({
         "_n": F.size("_w"),
         "_caps": F.size(F.filter("_w", _is_caps)),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from branchlens.functions.labels import NO_TOPIC, topic_label
 from branchlens.functions.text import tokenize
 from branchlens.operators.ids import assign_increasing_ids
+from branchlens.operators.parallel import spread
 
 # MLlib keeps the vocabulary and the k x V topic matrix on the driver; this bounds V.
 DEFAULT_VOCAB_CAP = 262_144
@@ -41,7 +42,7 @@ def term_vectors(tokens: DataFrame, vocab_cap: int = DEFAULT_VOCAB_CAP) -> tuple
     """Sparse term-count vectors per review (column ``features``) and the fitted vectorizer."""
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_cap, minDF=1.0)
     model = cv.fit(tokens)
-    return model.transform(tokens), model
+    return model.transform(spread(tokens)), model
 
 
 def fit_topics(vectors: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> LocalLDAModel:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark import StorageLevel
+from pyspark.ml.clustering import LocalLDAModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.operators import kpis, language, sentiment, staging, topics
 from branchlens.operators.banks import place_banks
 from branchlens.plans import io, model
-from branchlens.plans.sql import tokens_sql
-from branchlens.session import job_dir
+from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
+from branchlens.operators.parallel import spread
+from branchlens.session import job_dir, shared_root
+from branchlens.sources.json_io import path_exists
 from branchlens.sources.tables_io import ReloadableTable
-from branchlens.tables import read_table
+from branchlens.tables import read_table, table_path
 
 
 def saved_language_model(spark: SparkSession, samples: DataFrame, name: str = "language_model") -> DataFrame:
@@ -83,6 +90,25 @@ def language_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.language_share(labelled, place_banks(read_table(spark, tables_dir, "branches")))
 
 
+def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each sentiment label per detected language over staged reviews: how a
+    lexicon written for some languages scores the others."""
+    staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
+    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    lang = language.detect_language(staged, weights)
+    sent = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"))
+    return kpis.label_share(lang.join(sent, "id"), "langue", "sentiment")
+
+
+LANGUAGE_SHARE_BY_BANK_SQL = (
+    f"WITH {_WEIGHTS_CTE.format(train='')}, {STAGED_REVIEWS_CTE}, "
+    f"{_predict_sql('staged', 'id', 'commentaire')}, {PLACE_BANKS_CTE}, "
+    "rb AS (SELECT p.langue, b.bank_name FROM pred p JOIN staged s ON s.id = p._id "
+    "       LEFT JOIN banks b ON b.place_id = s.banque_id), "
+    "bl AS (SELECT bank_name, langue, count(*) AS reviews FROM rb GROUP BY 1, 2) "
+    "SELECT bank_name, langue, reviews, reviews / sum(reviews) OVER (PARTITION BY bank_name) AS share FROM bl")
+
+
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_sentiment(read_table(spark, tables_dir, "reviews"),
                                      read_table(spark, tables_dir, "sentiment_lexicon"))
@@ -117,16 +143,50 @@ BAG_OF_WORDS_SQL = f"""WITH {_VOCAB_CTE}
 SELECT tk.id, voc.term_id, count(*) AS count FROM tk JOIN voc ON voc.token = tk.token GROUP BY 1, 2"""
 
 
+def _fingerprint(spark: SparkSession, path: str) -> str:
+    """Paths, sizes and modification times of a table's files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    parts = []
+    while files.hasNext():
+        st = files.next()
+        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return "\n".join(sorted(parts))
+
+
+def topic_model_dir(spark: SparkSession, tables_dir: str, k: int, passes: int, seed: int,
+                    vocab_cap: int = topics.DEFAULT_VOCAB_CAP) -> str:
+    """Where the topic model fit on this review table with these settings is kept,
+    so that later jobs infer from the fitted model instead of fitting again.  A
+    changed table has other files and so gets another folder."""
+    key = f"{_fingerprint(spark, table_path(tables_dir, 'reviews'))}|{k}|{passes}|{seed}|{vocab_cap}"
+    return f"{shared_root(spark)}/branchlens/topic_models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+
+
 class TopicRun:
-    """One fitted topic model over the review comments and what it was fit on."""
+    """A topic model over the review comments and the term vectors it scores.
+
+    With ``store``, a model already saved there is loaded instead of fitted (unless
+    ``refit``), and a newly fitted one is saved there if none is."""
 
     def __init__(self, reviews: DataFrame, k: int = 4, passes: int = 10, seed: int = 42,
-                 vocab_cap: int = topics.DEFAULT_VOCAB_CAP):
+                 vocab_cap: int = topics.DEFAULT_VOCAB_CAP, store: str | None = None, refit: bool = False):
+        spark = reviews.sparkSession
         tokens = topics.comment_tokens(reviews)
+        stored = store is not None and path_exists(spark, f"{store}/lda/metadata")
+        if stored and not refit:
+            self.vectorizer = CountVectorizerModel.load(f"{store}/vectorizer")
+            self.model = LocalLDAModel.load(f"{store}/lda")
+            self.vectors = self.vectorizer.transform(spread(tokens))
+            return
         vectors, self.vectorizer = topics.term_vectors(tokens, vocab_cap)
         # LDA passes over the vectors once per iteration.
         self.vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         self.model = topics.fit_topics(self.vectors, k, passes, seed)
+        if store is not None and not stored:
+            self.save(store)
 
     def mixtures(self) -> DataFrame:
         return topics.topic_distribution(self.model, self.vectors)
@@ -138,16 +198,31 @@ class TopicRun:
         return topics.top_terms(self.model, self.vectorizer, n)
 
     def save(self, path: str) -> str:
-        self.model.write().save(f"{path}/lda")
-        self.vectorizer.write().save(f"{path}/vectorizer")
+        # Written aside first, then moved into place, so readers never see half a model.
+        spark = self.vectors.sparkSession
+        staging_path = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
+        self.vectorizer.write().save(f"{staging_path}/vectorizer")
+        self.model.write().save(f"{staging_path}/lda")
+        jvm = spark.sparkContext._jvm
+        src = jvm.org.apache.hadoop.fs.Path(staging_path)
+        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path).getParent())
+        fs.rename(src, jvm.org.apache.hadoop.fs.Path(path))
         return path
 
 
+def topic_run(spark: SparkSession, tables_dir: str, k: int = 4, passes: int = 10, seed: int = 42,
+              refit: bool = False) -> TopicRun:
+    """The topic model of the stored reviews: loaded when already fitted (unless
+    ``refit``), else fitted and kept."""
+    return TopicRun(read_table(spark, tables_dir, "reviews"), k, passes, seed,
+                    store=topic_model_dir(spark, tables_dir, k, passes, seed), refit=refit)
+
+
 def fit_review_topics(spark: SparkSession, tables_dir: str, k: int = 4, passes: int = 10,
                       seed: int = 42) -> DataFrame:
     """Fits and saves the topic model; returns each topic's ten heaviest terms."""
-    run = TopicRun(read_table(spark, tables_dir, "reviews"), k, passes, seed)
-    run.save(job_dir(spark, "review_topics"))
+    run = topic_run(spark, tables_dir, k, passes, seed, refit=True)
     terms = run.top_terms(10)
     return terms.groupBy("topic").agg(
         F.sort_array(F.collect_list(F.struct("rank", "term", "weight"))).alias("_t")).select(
@@ -155,23 +230,24 @@ def fit_review_topics(spark: SparkSession, tables_dir: str, k: int = 4, passes:
 
 
 def review_topic_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TopicRun(read_table(spark, tables_dir, "reviews")).mixtures()
+    return topic_run(spark, tables_dir).mixtures()
 
 
 def dominant_topic_per_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TopicRun(read_table(spark, tables_dir, "reviews")).dominant()
+    return topic_run(spark, tables_dir).dominant()
 
 
 def topic_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TopicRun(read_table(spark, tables_dir, "reviews")).top_terms(10)
+    return topic_run(spark, tables_dir).top_terms(10)
 
 
 def enrich_reviews(reviews: DataFrame, weights: DataFrame, lexicon: DataFrame, k: int = 4,
-                   passes: int = 10, seed: int = 42) -> tuple[DataFrame, TopicRun]:
-    """Every review with ``langue``, ``sentiment`` and ``topic``: one row out per row in."""
+                   passes: int = 10, seed: int = 42, run: TopicRun | None = None) -> tuple[DataFrame, TopicRun]:
+    """Every review with ``langue``, ``sentiment`` and ``topic``: one row out per row in.
+    The topic model is fitted here unless a fitted ``run`` over the same reviews is given."""
     lang = language.detect_language(reviews, weights)
     sent = sentiment.score_sentiment(reviews, lexicon).select("id", "sentiment")
-    run = TopicRun(reviews, k, passes, seed)
+    run = run or TopicRun(reviews, k, passes, seed)
     enriched = (reviews.join(lang, "id", "left").join(sent, "id", "left").join(run.dominant(), "id", "left")
                 .select(*io.ENRICHED_SCHEMA.fieldNames()))
     return enriched, run
@@ -181,7 +257,7 @@ def weekly_review_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriches every stored review and replaces the enriched table."""
     weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
     enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
-                                 read_table(spark, tables_dir, "sentiment_lexicon"))
+                                 read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
     root = job_dir(spark, "weekly_review_enrichment")
     table = ReloadableTable(spark, "avis_enrichi_" + root.rsplit("-", 1)[-1], root)
     return io.reload_enriched(enriched, table)
@@ -192,7 +268,7 @@ def manual_enrich_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     returns the fact."""
     weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
     enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
-                                 read_table(spark, tables_dir, "sentiment_lexicon"))
+                                 read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
     root = job_dir(spark, "manual_enrich_and_model")
     table = ReloadableTable(spark, "avis_enrichi_" + root.rsplit("-", 1)[-1], f"{root}/avis_enrichi")
     stored = io.reload_enriched(enriched, table)
@@ -204,7 +280,7 @@ def notebook_topic_naming(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five topics over all reviews, each review's dominant topic named from the
     topic-name table, the top terms stored, and the enriched table reloaded."""
     reviews = read_table(spark, tables_dir, "reviews")
-    run = TopicRun(reviews, k=5)
+    run = topic_run(spark, tables_dir, k=5)
     root = job_dir(spark, "notebook_topic_naming")
     run.top_terms(10).write.parquet(f"{root}/top_terms")
     named = topics.name_topics(run.dominant(), read_table(spark, tables_dir, "topic_names"))
