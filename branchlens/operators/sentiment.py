@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from branchlens.functions.labels import sentiment_label
 from branchlens.functions.text import SPACES
-from branchlens.operators.parallel import spread
+from branchlens.operators.parallel import checked_broadcast, spread
 
 # Rule constants.
 CAPS_BOOST = 0.733
@@ -70,8 +70,9 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     })
     exploded = base.select(id_col, "_w", "_n", "_caps", "_but",
                            F.posexplode("_w").alias("_pos", "_word"))
-    # The lexicon is a short hand-made word list; broadcasting it avoids a shuffle.
-    lex = F.broadcast(lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v")))
+    # A lexicon is a word list of bounded size; broadcast after a count, it avoids
+    # shuffling the exploded words.
+    lex = checked_broadcast(lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v")))
     hits = exploded.join(lex, F.lower(exploded["_word"]) == lex["_lw"])
     v = F.col("_v")
     sign = F.signum(v)

@@ -69,10 +69,9 @@ def fact_reviews(stg_reviews: DataFrame, stg_branches: DataFrame, sentiments: Da
     """The review fact, joined to the directory by place id."""
     fan = place_fanout(stg_branches).withColumnRenamed("place_id", "banque_id")
     joined = stg_reviews.join(fan, "banque_id", "left")
-    # The sentiment dimension holds one row per distinct label (a handful), so it is
-    # broadcast whatever the size of the fact.
-    with_sent = joined.join(F.broadcast(sentiments),
-                            F.lower(joined["sentiment"]) == sentiments["sentiment_label"], "left")
+    # The sentiment dimension holds one row per distinct label; adaptive execution
+    # broadcasts it once its size is known.
+    with_sent = joined.join(sentiments, F.lower(joined["sentiment"]) == sentiments["sentiment_label"], "left")
     copies = F.coalesce(F.col("_copies"), F.lit(1))
     return (with_sent
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
@@ -93,7 +92,7 @@ def fact_reviews_as_written(stg_reviews: DataFrame, stg_branches: DataFrame, sen
     rows = (stg_reviews.join(s, "banque_id", "left")
             .join(bank, "banque_id", "left")
             .join(branch, "_name", "left"))
-    rows = rows.join(F.broadcast(sentiments), F.lower(rows["sentiment"]) == sentiments["sentiment_label"], "left")
+    rows = rows.join(sentiments, F.lower(rows["sentiment"]) == sentiments["sentiment_label"], "left")
     return rows.select(F.col("id").alias("review_id"), "note", "date_review", "bank_id", "branch_id",
                        F.lit(None).cast("string").alias("location_id"), "sentiment_id")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from branchlens.functions.labels import NO_TOPIC, topic_label
 from branchlens.functions.text import tokenize
 from branchlens.operators.ids import assign_increasing_ids
-from branchlens.operators.parallel import spread
+from branchlens.operators.parallel import checked_broadcast, spread
 
 # MLlib keeps the vocabulary and the k x V topic matrix on the driver; this bounds V.
 DEFAULT_VOCAB_CAP = 262_144
@@ -19,7 +19,7 @@ DEFAULT_VOCAB_CAP = 262_144
 
 def comment_tokens(reviews: DataFrame, text_col: str = "commentaire", id_col: str = "id") -> DataFrame:
     """(id, tokens): lowercase, punctuation deleted, split on whitespace; NULL gives []."""
-    return reviews.select(id_col, tokenize(text_col).alias("tokens"))
+    return spread(reviews.select(id_col, text_col)).select(id_col, tokenize(text_col).alias("tokens"))
 
 
 def vocabulary(tokens: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def term_vectors(tokens: DataFrame, vocab_cap: int = DEFAULT_VOCAB_CAP) -> tuple
     """Sparse term-count vectors per review (column ``features``) and the fitted vectorizer."""
     cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_cap, minDF=1.0)
     model = cv.fit(tokens)
-    return model.transform(spread(tokens)), model
+    return model.transform(tokens), model
 
 
 def fit_topics(vectors: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> LocalLDAModel:
@@ -85,8 +85,8 @@ def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, n: int = 10)
 def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic") -> DataFrame:
     """Adds ``topic_name`` from a (topic, name) table by exact label; unmapped
     labels, 'Inconnu' included, get NULL.  The names table is a short hand-written
-    list, so it is broadcast."""
-    mapping = F.broadcast(names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name")))
+    list, broadcast after a count."""
+    mapping = checked_broadcast(names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name")))
     return labelled.join(mapping, topic_col, "left")
 
 

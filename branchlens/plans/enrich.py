@@ -15,7 +15,7 @@ from branchlens.operators import kpis, language, sentiment, staging, topics
 from branchlens.operators.banks import place_banks
 from branchlens.plans import io, model
 from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
-from branchlens.operators.parallel import spread
+from branchlens.operators.parallel import checked_broadcast, spread
 from branchlens.session import job_dir, shared_root
 from branchlens.sources.json_io import path_exists
 from branchlens.sources.tables_io import ReloadableTable
@@ -23,14 +23,48 @@ from branchlens.tables import read_table, table_path
 
 
 def saved_language_model(spark: SparkSession, samples: DataFrame, name: str = "language_model") -> DataFrame:
-    """Fits the trigram weights and stores them as a table for later scoring runs."""
+    """Fits the trigram weights and stores them as a table."""
     path = f"{job_dir(spark, name)}/weights"
     language.fit_weights(samples).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def _move_into_place(spark: SparkSession, staging_path: str, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    src = jvm.org.apache.hadoop.fs.Path(staging_path)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    dst = jvm.org.apache.hadoop.fs.Path(path)
+    fs.mkdirs(dst.getParent())
+    fs.rename(src, dst)
+
+
+def language_model_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where the weight table fit on this sample table is kept for scoring runs; a
+    changed sample table has other files and so gets another folder."""
+    key = _fingerprint(spark, table_path(tables_dir, "lang_samples"))
+    return f"{shared_root(spark)}/branchlens/language_models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+
+
+def language_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
+    """The weight table of the labelled samples: read when already fitted (unless
+    ``refit``), else fitted and kept for later scoring runs."""
+    path = language_model_dir(spark, tables_dir)
+    stored = path_exists(spark, f"{path}/_SUCCESS")
+    if stored and not refit:
+        return spark.read.parquet(path)
+    samples = read_table(spark, tables_dir, "lang_samples")
+    if stored:
+        return saved_language_model(spark, samples)
+    # Written aside first, then moved into place, so readers never see half a table.
+    staging_path = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
+    language.fit_weights(samples).write.parquet(staging_path)
+    _move_into_place(spark, staging_path, path)
+    return spark.read.parquet(path)
+
+
 def fit_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    """Fits the weight table and keeps it for the scoring jobs."""
+    return language_model(spark, tables_dir, refit=True)
 
 
 _TRIGRAMS = ("list_transform(range(1, length(lower(text)) - 1), lambda i: substring(lower(text), i, 3))")
@@ -58,7 +92,7 @@ pred AS (SELECT x.{id_col} AS _id, coalesce(best.lang, 'unknown') AS langue
 
 
 def detect_review_language(spark: SparkSession, tables_dir: str) -> DataFrame:
-    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    weights = language_model(spark, tables_dir)
     return language.detect_language(read_table(spark, tables_dir, "reviews"), weights)
 
 
@@ -84,7 +118,7 @@ LANGUAGE_MODEL_HOLDOUT_ACCURACY_SQL = (
 
 def language_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = read_table(spark, tables_dir, "reviews")
-    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    weights = language_model(spark, tables_dir)
     staged = staging.staged_review_rows(reviews)
     labelled = staged.join(language.detect_language(staged, weights), "id")
     return kpis.language_share(labelled, place_banks(read_table(spark, tables_dir, "branches")))
@@ -94,7 +128,7 @@ def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each sentiment label per detected language over staged reviews: how a
     lexicon written for some languages scores the others."""
     staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
-    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    weights = language_model(spark, tables_dir)
     lang = language.detect_language(staged, weights)
     sent = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"))
     return kpis.label_share(lang.join(sent, "id"), "langue", "sentiment")
@@ -135,7 +169,7 @@ def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = topics.comment_tokens(read_table(spark, tables_dir, "reviews"))
     vocab_path = f"{job_dir(spark, 'bag_of_words')}/vocabulary"
     topics.vocabulary(tokens).write.parquet(vocab_path)
-    vocab = language.checked_broadcast(spark.read.parquet(vocab_path), language.BROADCAST_MAX_ROWS)
+    vocab = checked_broadcast(spark.read.parquet(vocab_path))
     return topics.bag_of_words(tokens, vocab)
 
 
@@ -179,7 +213,7 @@ class TopicRun:
         if stored and not refit:
             self.vectorizer = CountVectorizerModel.load(f"{store}/vectorizer")
             self.model = LocalLDAModel.load(f"{store}/lda")
-            self.vectors = self.vectorizer.transform(spread(tokens))
+            self.vectors = self.vectorizer.transform(tokens)
             return
         vectors, self.vectorizer = topics.term_vectors(tokens, vocab_cap)
         # LDA passes over the vectors once per iteration.
@@ -199,15 +233,10 @@ class TopicRun:
 
     def save(self, path: str) -> str:
         # Written aside first, then moved into place, so readers never see half a model.
-        spark = self.vectors.sparkSession
         staging_path = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
         self.vectorizer.write().save(f"{staging_path}/vectorizer")
         self.model.write().save(f"{staging_path}/lda")
-        jvm = spark.sparkContext._jvm
-        src = jvm.org.apache.hadoop.fs.Path(staging_path)
-        fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path).getParent())
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(path))
+        _move_into_place(self.vectors.sparkSession, staging_path, path)
         return path
 
 
@@ -255,7 +284,7 @@ def enrich_reviews(reviews: DataFrame, weights: DataFrame, lexicon: DataFrame, k
 
 def weekly_review_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriches every stored review and replaces the enriched table."""
-    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    weights = language_model(spark, tables_dir)
     enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
                                  read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
     root = job_dir(spark, "weekly_review_enrichment")
@@ -266,7 +295,7 @@ def weekly_review_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manual_enrich_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriches reviews, reloads the enriched table, then rebuilds the star schema;
     returns the fact."""
-    weights = saved_language_model(spark, read_table(spark, tables_dir, "lang_samples"))
+    weights = language_model(spark, tables_dir)
     enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
                                  read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
     root = job_dir(spark, "manual_enrich_and_model")

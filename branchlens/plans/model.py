@@ -11,6 +11,14 @@ from branchlens.sources.tables_io import write_table
 from branchlens.tables import read_table
 
 
+def star_fact(enriched: DataFrame, branches: DataFrame) -> DataFrame:
+    """The review fact as :func:`build_star` builds it, as one lazy plan that writes
+    nothing, for jobs that need the fact alone."""
+    stg_r = staging.stage_reviews(enriched)
+    stg_b = staging.stage_branches(branches)
+    return star.fact_reviews(stg_r, stg_b, star.dim_sentiment(stg_r))
+
+
 def build_star(enriched: DataFrame, branches: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Stages reviews and branches, builds the four dimensions and the fact, and
     writes each as a table under ``out_dir``.

@@ -19,6 +19,15 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Drops and recreates the catalog table ``name`` with the frame's schema and rows."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
     """Publish a model as a temporary view, or as a table written to ``path`` and
     registered as a view over the written files."""

@@ -260,3 +260,15 @@ def test_directory_csv_scans(spark):
     rated = {r["place_id"]: r["rating"] for r in
              directory.scan_rated_directory_csv(spark, os.path.join(root, "rated.csv")).collect()}
     assert rated == {"P1": 4.5, "P2": None}
+
+
+def test_field_or_default_and_replace_table(spark):
+    from branchlens.functions import field_or_default
+    from branchlens.sources.tables_io import replace_table
+    df = spark.createDataFrame([(("a", None),), ((None, "x"),)], "r struct<name: string, addr: string>")
+    got = [r["v"] for r in df.select(field_or_default("r", "addr", "").alias("v")).collect()]
+    assert got == ["", "x"]
+    name = "rt_" + os.path.basename(scratch()).replace("-", "_")
+    replace_table(spark.createDataFrame([(1, "a")], "id long, s string"), name, os.path.join(scratch(), "t"))
+    out = replace_table(spark.createDataFrame([(2.5,)], "x double"), name, os.path.join(scratch(), "t2"))
+    assert out.columns == ["x"] and out.count() == 1
