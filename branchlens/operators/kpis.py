@@ -175,17 +175,22 @@ def label_share(rows: DataFrame, group_col: str, label_col: str) -> DataFrame:
     return per.select(group_col, label_col, "reviews", (F.col("reviews") / total).alias("share"))
 
 
-def language_share(staged_with_lang: DataFrame, banks: DataFrame) -> DataFrame:
-    per_place = staged_with_lang.groupBy("banque_id", "langue").agg(F.count(F.lit(1)).alias("reviews"))
-    per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", "langue").agg(
+def label_share_by_bank(labelled: DataFrame, banks: DataFrame, label_col: str) -> DataFrame:
+    """Reviews and share of each label per bank, counted per place first."""
+    per_place = labelled.groupBy("banque_id", label_col).agg(F.count(F.lit(1)).alias("reviews"))
+    per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", label_col).agg(
         F.sum("reviews").alias("reviews"))
     total = F.sum("reviews").over(Window.partitionBy("bank_name"))
-    return per_bank.select("bank_name", "langue", "reviews", (F.col("reviews") / total).alias("share"))
+    return per_bank.select("bank_name", label_col, "reviews", (F.col("reviews") / total).alias("share"))
+
+
+def language_share(staged_with_lang: DataFrame, banks: DataFrame) -> DataFrame:
+    return label_share_by_bank(staged_with_lang, banks, "langue")
 
 
 __all__ = [
     "avg_rating_by_bank", "satisfaction_trend", "bank_rating_trend", "sentiment_distribution",
     "review_volume_by_bank", "review_volume", "bank_scorecard", "rating_histogram", "top_places_by_rating",
     "distinct_authors_by_bank", "comment_length_quantiles", "reviewer_activity", "language_share",
-    "label_share", "week_start",
+    "label_share", "label_share_by_bank", "week_start",
 ]

@@ -143,6 +143,14 @@ LANGUAGE_SHARE_BY_BANK_SQL = (
     "SELECT bank_name, langue, reviews, reviews / sum(reviews) OVER (PARTITION BY bank_name) AS share FROM bl")
 
 
+def topic_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each dominant review topic per bank over staged reviews, the topic
+    indicator of the dashboards (topics from the model fit on all reviews)."""
+    staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
+    labelled = staged.join(topic_run(spark, tables_dir).dominant(), "id")
+    return kpis.label_share_by_bank(labelled, place_banks(read_table(spark, tables_dir, "branches")), "topic")
+
+
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_sentiment(read_table(spark, tables_dir, "reviews"),
                                      read_table(spark, tables_dir, "sentiment_lexicon"))

@@ -63,3 +63,24 @@ def test_restart_neither_loses_nor_repeats(spark, sf01):
     streams.dedup_stream(source, dedup_out, dedup_ck)
     assert_same(streams.latest_per_key(spark, sink, ["week_start"]), sf01, streaming.STREAMING_REVIEW_VOLUME_SQL)
     assert_same(streams.first_copies(spark, dedup_out), sf01, streaming.STREAMING_REVIEW_DEDUP_SQL)
+
+
+def test_ingest_stream_restart_equals_one_load(spark, sf01):
+    details = spark.read.parquet(f"{sf01}/place_details.parquet")
+    search = spark.read.parquet(f"{sf01}/place_search.parquet")
+    places = spark.read.parquet(f"{sf01}/places.parquet")
+    reviews = spark.read.parquet(f"{sf01}/reviews.parquet")
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    s_dir, d_dir, out = (os.path.join(run, x) for x in ("search", "details", "out"))
+    first_d, second_d = details.where("hash(place_id) % 2 = 0"), details.where("hash(place_id) % 2 <> 0")
+    _land(search, s_dir, "s1")
+    _land(first_d, d_dir, "d1")
+    streams.ingest_streams(spark, s_dir, d_dir, places, reviews, out)
+    _land(second_d, d_dir, "d2")
+    streams.ingest_streams(spark, s_dir, d_dir, places, reviews, out)
+    added = streams.ingest_streams(spark, s_dir, d_dir, places, reviews, out)
+    expected = ingest.review_batch(details).drop("fetched_at", "place_id", "position")
+    assert spark_rows(added.drop("id")) == spark_rows(expected)
+    assert added.select("id").distinct().count() == added.count()
+    known = places.select("id").union(spark.read.parquet(os.path.join(out, "places_added")).select("id"))
+    assert known.count() == known.distinct().count()
