@@ -10,7 +10,6 @@ row to the join, not millions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from branchlens.functions.text import clean_text
 from branchlens.operators.staging import require_columns

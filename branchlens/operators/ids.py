@@ -19,7 +19,6 @@ def assign_increasing_ids(df: DataFrame, order: Sequence[Column | str], start: C
     row adds its offset to its position inside the partition.  No step gathers the
     rows into one task.  The sorted rows are checkpointed to the shared folder so
     that positions stay fixed if a task is re-run."""
-    spark = df.sparkSession
     ordered = (df.orderBy(*order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
@@ -31,5 +30,4 @@ def assign_increasing_ids(df: DataFrame, order: Sequence[Column | str], start: C
     # One row per partition of ``ordered``: small whatever the data volume.
     out = ordered.join(F.broadcast(offsets), "_part")
     local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS)
-    del spark
     return out.withColumn(id_col, (base + F.col("_offset") + local).cast("long")).drop("_part", "_pos", "_offset")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchlens.functions.time import period_start, week_start
+from branchlens.functions.time import period_start
 from branchlens.operators.banks import attribute_to_banks
 
 ALL_BANKS = "(all)"
@@ -187,10 +187,3 @@ def label_share_by_bank(labelled: DataFrame, banks: DataFrame, label_col: str) -
 def language_share(staged_with_lang: DataFrame, banks: DataFrame) -> DataFrame:
     return label_share_by_bank(staged_with_lang, banks, "langue")
 
-
-__all__ = [
-    "avg_rating_by_bank", "satisfaction_trend", "bank_rating_trend", "sentiment_distribution",
-    "review_volume_by_bank", "review_volume", "bank_scorecard", "rating_histogram", "top_places_by_rating",
-    "distinct_authors_by_bank", "comment_length_quantiles", "reviewer_activity", "language_share",
-    "label_share", "label_share_by_bank", "week_start",
-]

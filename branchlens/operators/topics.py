@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.functions.labels import NO_TOPIC, topic_label
+from branchlens.functions.labels import topic_label
 from branchlens.functions.text import tokenize
 from branchlens.operators.ids import assign_increasing_ids
 from branchlens.operators.parallel import checked_broadcast, spread
@@ -89,5 +89,3 @@ def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic")
     mapping = checked_broadcast(names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name")))
     return labelled.join(mapping, topic_col, "left")
 
-
-__all__ = ["NO_TOPIC"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.operators import staging, star
+from branchlens.streaming import batches
 
 _BATCH_COL = "load_batch"
 
@@ -17,16 +18,14 @@ def _null_safe_key(left: DataFrame, right: DataFrame, keys) -> F.Column:
 
 
 def write_fact(fact: DataFrame, fact_dir: str, batch: int) -> None:
-    """Writes one load batch of fact rows as its own partition.  Only that partition
-    is replaced, so a repeated write of the same batch changes nothing and other
-    batches are never rewritten."""
-    (fact.withColumn(_BATCH_COL, F.lit(batch).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_BATCH_COL).parquet(fact_dir))
+    """Writes one load batch of fact rows as a new attempt of that batch's folder.
+    Other batches are never rewritten, and readers use the newest committed attempt,
+    so a repeated or failed write of a batch leaves the fact as after or before it."""
+    batches.write_attempt(fact, fact_dir, batch, _BATCH_COL)
 
 
 def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.read.parquet(fact_dir).drop(_BATCH_COL)
+    return batches.read_committed(spark, fact_dir, _BATCH_COL).drop(_BATCH_COL)
 
 
 def merge_review_batch(stored_reviews: DataFrame, batch_enriched: DataFrame, stg_branches: DataFrame,

@@ -57,14 +57,12 @@ FROM place_details GROUP BY 1"""
 
 
 def streaming_bank_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First copies stream into a deduplicated table; a second stream over that
-    table keeps the per-bank totals."""
+    """First copies of the streamed reviews feed running per-bank totals, batch by
+    batch, in the same stream."""
     out = job_dir(spark, "streaming_bank_rating")
+    step = streams.bank_totals_step(read_table(spark, tables_dir, "branches"), f"{out}/bank_rating")
     streams.dedup_stream(streams.stream_files(spark, table_path(tables_dir, "reviews")),
-                         f"{out}/first_copies", f"{out}/_checkpoints/dedup")
-    streams.bank_rating_stream(streams.stream_files(spark, f"{out}/first_copies"),
-                               read_table(spark, tables_dir, "branches"), f"{out}/bank_rating",
-                               f"{out}/_checkpoints/bank_rating")
+                         f"{out}/first_copies", f"{out}/_checkpoint", then=step)
     return streams.bank_rating(spark, f"{out}/bank_rating")
 
 

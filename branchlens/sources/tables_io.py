@@ -19,13 +19,18 @@ def append_rows(df: DataFrame, path: str) -> str:
     return path
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Drops and recreates the catalog table ``name`` with the frame's schema and rows."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+def replace_table(df: DataFrame, name: str, root: str) -> DataFrame:
+    """Drops and recreates the catalog table ``name`` with the frame's schema and rows.
+
+    The rows go to a fresh version folder under ``root`` first; the table is then
+    dropped (its files stay, as for any table with its own location) and created
+    over the new folder, so a failed write leaves the old table untouched."""
+    spark = df.sparkSession
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
+    return spark.table(name)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from branchlens.operators import ingest, staging
 from branchlens.operators.banks import place_banks
 from branchlens.functions.time import week_start
+from branchlens.streaming import batches
 
 BATCH_COL = "micro_batch"
 
@@ -46,16 +47,17 @@ def run_available(writer) -> None:
 
 
 def publish_batches(sink: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink writing each micro-batch's rows to its own partition;
-    a replayed batch overwrites its partition instead of adding rows."""
+    """A ``foreachBatch`` sink writing each micro-batch's rows to a new attempt
+    folder of that batch; readers use the newest committed attempt, so a replayed
+    batch replaces its rows instead of adding to them."""
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{sink}/{BATCH_COL}={batch_id}")
+        batches.write_attempt(df, sink, batch_id, BATCH_COL)
     return write
 
 
 def latest_per_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The newest published row of every key in a batch-partitioned sink."""
-    rows = spark.read.parquet(sink)
+    rows = batches.read_committed(spark, sink, BATCH_COL)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", BATCH_COL)
 
@@ -77,16 +79,18 @@ def weekly_volume_stream(reviews: DataFrame, sink: str, checkpoint: str) -> None
 # First copy of every review ---------------------------------------------------------------------
 
 
-def dedup_stream(reviews: DataFrame, out: str, checkpoint: str) -> None:
+def dedup_stream(reviews: DataFrame, out: str, checkpoint: str,
+                 then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Appends the first (lowest-id) copy of every review key to the table at ``out``.
 
     A streaming aggregate keeps, per key, the lowest-id row seen so far in Spark's
     state store, for the whole stream (copies can arrive years later).  The row is
     stamped with the time of the micro-batch that brought it, which streaming fixes
     per batch and keeps on replay; a key is emitted only by the batch that set its
-    row, so later copies, replays and restarts emit nothing twice."""
+    row, so later copies, replays and restarts emit nothing twice.  ``then`` gets
+    each batch's first copies, for work that must follow them batch by batch."""
     keys = list(staging.REVIEW_KEY)
-    cols = [c for c in reviews.columns]
+    cols = list(reviews.columns)
     stamped = reviews.withColumn("_batch_time", F.current_timestamp())
     per_key = stamped.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
         F.min(F.struct(*[F.col(c) for c in ["id"] + [c for c in cols if c != "id"]], "_batch_time")).alias("_first"),
@@ -95,14 +99,17 @@ def dedup_stream(reviews: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.where(F.col("_first._batch_time") == F.col("_touched")).select(
             *[F.col(f"_first.{c}").alias(c) for c in cols])
-        firsts.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
+        path = batches.write_attempt(firsts, out, batch_id, BATCH_COL)
+        if then is not None:
+            then(batch.sparkSession.read.parquet(path), batch_id)
 
     run_available(per_key.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
                   .foreachBatch(write))
 
 
 def first_copies(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop(BATCH_COL)
+    rows = batches.read_committed(spark, out, BATCH_COL)
+    return rows.drop(BATCH_COL)
 
 
 # Landed details responses -------------------------------------------------------------------------
@@ -126,19 +133,36 @@ def fetch_monitor_stream(details: DataFrame, sink: str, checkpoint: str) -> None
 # Average rating per bank -------------------------------------------------------------------------
 
 
-def bank_rating_stream(first_copies: DataFrame, branches: DataFrame, sink: str, checkpoint: str) -> None:
-    """Running review and rating totals per bank over deduplicated reviews joined
-    to the static directory."""
-    staged = staging.drop_empty_text(first_copies)
-    per_bank = (staged.join(place_banks(branches).withColumnRenamed("place_id", "banque_id"), "banque_id", "left")
-                .groupBy("bank_name").agg(F.count(F.lit(1)).alias("reviews"), F.count("note").alias("rated"),
-                                          F.sum("note").alias("note_sum")))
-    run_available(per_bank.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-                  .foreachBatch(publish_batches(sink)))
+def bank_totals_step(branches: DataFrame, sink: str) -> Callable[[DataFrame, int], None]:
+    """Adds one batch of first copies to the running per-bank totals.
+
+    The totals after batch n are written as their own snapshot: the snapshot of the
+    latest earlier batch plus this batch's counts.  A replayed batch starts again
+    from the same earlier snapshot, so it never counts twice.  A snapshot holds one
+    row per bank."""
+    banks = place_banks(branches).withColumnRenamed("place_id", "banque_id")
+
+    def step(firsts: DataFrame, batch_id: int) -> None:
+        spark = firsts.sparkSession
+        staged = staging.drop_empty_text(firsts)
+        counts = (staged.join(banks, "banque_id", "left").groupBy("bank_name")
+                  .agg(F.count(F.lit(1)).alias("reviews"), F.count("note").alias("rated"),
+                       F.sum("note").alias("note_sum")))
+        previous = batches.latest_batch_before(spark, sink, BATCH_COL, batch_id)
+        if previous is not None:
+            counts = counts.unionByName(spark.read.parquet(previous))
+        totals = counts.groupBy("bank_name").agg(F.sum("reviews").alias("reviews"),
+                                                 F.sum("rated").alias("rated"),
+                                                 F.sum("note_sum").alias("note_sum"))
+        batches.write_attempt(totals, sink, batch_id, BATCH_COL)
+
+    return step
 
 
 def bank_rating(spark: SparkSession, sink: str) -> DataFrame:
-    latest = latest_per_key(spark, sink, ["bank_name"])
+    """The per-bank totals of the newest snapshot."""
+    snaps = batches.committed(spark, sink, BATCH_COL)
+    latest = spark.read.parquet(snaps[max(snaps)])
     return latest.select("bank_name", "reviews", "rated",
                          F.when(F.col("rated") > 0, F.col("note_sum") / F.col("rated")).alias("avg_note"))
 
@@ -146,17 +170,6 @@ def bank_rating(spark: SparkSession, sink: str) -> DataFrame:
 # Incremental ingest --------------------------------------------------------------------------------
 
 
-def _partition_path(root: str, batch_id: int) -> str:
-    return f"{root}/{BATCH_COL}={batch_id}"
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 ADDED_PLACE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("nom", T.StringType()),
     T.StructField("location", T.StringType()), T.StructField(BATCH_COL, T.LongType())])
@@ -167,11 +180,12 @@ def insert_places_stream(search: DataFrame, places: DataFrame, added: str, check
     spark = search.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        known = places.select("id").unionByName(
-            _read_or_empty(spark, added, ADDED_PLACE_SCHEMA)
-            .where(F.col(BATCH_COL) != batch_id).select("id"))
+        known = places.select("id")
+        earlier = batches.read_committed(spark, added, BATCH_COL, before=batch_id)
+        if earlier is not None:
+            known = known.unionByName(earlier.select("id"))
         new = ingest.new_places_from_hits(batch, known)
-        new.write.mode("overwrite").parquet(_partition_path(added, batch_id))
+        batches.write_attempt(new, added, batch_id, BATCH_COL)
 
     run_available(search.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
@@ -181,10 +195,10 @@ def append_reviews_stream(details: DataFrame, base_max_id: int, added: str, chec
 
     Ids are the base maximum plus the batch number in the high bits plus a rank in
     (fetched_at, place_id, position) order, so a replayed batch gets the same ids
-    and overwrites its own partition."""
+    and replaces its earlier attempt."""
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = ingest.number_batch(ingest.review_batch(batch), base_max_id + (batch_id << 32))
-        rows.write.mode("overwrite").parquet(_partition_path(added, batch_id))
+        batches.write_attempt(rows, added, batch_id, BATCH_COL)
 
     run_available(details.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
 
@@ -198,8 +212,11 @@ def ingest_streams(spark: SparkSession, search_path: str, details_path: str, pla
     insert_places_stream(search, places, f"{out_dir}/places_added", f"{out_dir}/_checkpoints/places")
     base = ingest.max_id(reviews)
     append_reviews_stream(details, base, f"{out_dir}/reviews_added", f"{out_dir}/_checkpoints/reviews")
-    added = spark.read.parquet(f"{out_dir}/reviews_added")
+    added = batches.read_committed(spark, f"{out_dir}/reviews_added", BATCH_COL)
     return added.select("id", "banque_id", "note", "date_review", "auteur", "commentaire")
 
 
-__all__ = ["stream_files", "run_available", "publish_batches", "latest_per_key"]
+def added_places(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every place the ingest streams have inserted so far."""
+    return batches.read_committed(spark, f"{out_dir}/places_added", BATCH_COL).select("id", "nom", "location")
+

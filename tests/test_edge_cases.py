@@ -158,6 +158,7 @@ def test_json_history_missing_empty_truncated(spark):
     assert json_io.read_json_history(spark, os.path.join(root, "missing")).count() == 0
     os.makedirs(os.path.join(root, "h"))
     open(os.path.join(root, "h", "empty.json"), "w").close()
+    # A made-up history file cut off in the middle, as a failed write leaves it.
     with open(os.path.join(root, "h", "cut.json"), "w") as f:
         f.write('[{"banque_id": "P1", "note": 5')
     assert json_io.read_json_history(spark, os.path.join(root, "h")).count() == 0
@@ -269,6 +270,7 @@ def test_field_or_default_and_replace_table(spark):
     got = [r["v"] for r in df.select(field_or_default("r", "addr", "").alias("v")).collect()]
     assert got == ["", "x"]
     name = "rt_" + os.path.basename(scratch()).replace("-", "_")
-    replace_table(spark.createDataFrame([(1, "a")], "id long, s string"), name, os.path.join(scratch(), "t"))
-    out = replace_table(spark.createDataFrame([(2.5,)], "x double"), name, os.path.join(scratch(), "t2"))
+    root = scratch()
+    replace_table(spark.createDataFrame([(1, "a")], "id long, s string"), name, root)
+    out = replace_table(spark.createDataFrame([(2.5,)], "x double"), name, root)
     assert out.columns == ["x"] and out.count() == 1

@@ -82,5 +82,5 @@ def test_ingest_stream_restart_equals_one_load(spark, sf01):
     expected = ingest.review_batch(details).drop("fetched_at", "place_id", "position")
     assert spark_rows(added.drop("id")) == spark_rows(expected)
     assert added.select("id").distinct().count() == added.count()
-    known = places.select("id").union(spark.read.parquet(os.path.join(out, "places_added")).select("id"))
+    known = places.select("id").union(streams.added_places(spark, out).select("id"))
     assert known.count() == known.distinct().count()
