@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchlens.operators import quality, staging, star
@@ -24,24 +26,27 @@ def build_star(enriched: DataFrame, branches: DataFrame, out_dir: str) -> dict[s
     writes each as a table under ``out_dir``.
 
     The staged tables are written first and read back: the dimensions and the
-    fact all start from them, so each is computed once.  Place ids repeated among
+    fact all start from them, so each is computed once.  Tables that do not depend
+    on each other are written by concurrent Spark jobs.  Place ids repeated among
     the staged branches, which multiply fact rows, are written as a quality report."""
     spark = enriched.sparkSession
-    out = {}
-
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        write_table(df, f"{out_dir}/{name}")
-        out[name] = spark.read.parquet(f"{out_dir}/{name}")
-        return out[name]
-
-    stg_r = publish("stg_avis_clean", staging.stage_reviews(enriched))
-    stg_b = publish("stg_banque", staging.stage_branches(branches))
-    publish("dim_bank", star.dim_bank(stg_b))
-    publish("dim_branch", star.dim_branch(stg_b))
-    publish("dim_location", star.dim_location(stg_b))
-    sentiments = publish("dim_sentiment", star.dim_sentiment(stg_r))
-    publish("fact_reviews", star.fact_reviews(stg_r, stg_b, sentiments))
-    publish("repeated_staged_place_ids", quality.check_unique(stg_b, "place_id"))
+    out: dict[str, DataFrame] = {}
+
+    def publish(items: dict[str, DataFrame]) -> None:
+        def write(name: str, df: DataFrame) -> None:
+            write_table(df, f"{out_dir}/{name}")
+        with ThreadPoolExecutor(max_workers=len(items)) as pool:
+            for f in [pool.submit(write, n, df) for n, df in items.items()]:
+                f.result()
+        for name in items:
+            out[name] = spark.read.parquet(f"{out_dir}/{name}")
+
+    publish({"stg_avis_clean": staging.stage_reviews(enriched), "stg_banque": staging.stage_branches(branches)})
+    stg_r, stg_b = out["stg_avis_clean"], out["stg_banque"]
+    publish({"dim_bank": star.dim_bank(stg_b), "dim_branch": star.dim_branch(stg_b),
+             "dim_location": star.dim_location(stg_b), "dim_sentiment": star.dim_sentiment(stg_r),
+             "repeated_staged_place_ids": quality.check_unique(stg_b, "place_id")})
+    publish({"fact_reviews": star.fact_reviews(stg_r, stg_b, out["dim_sentiment"])})
     return out
 
 

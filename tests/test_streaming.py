@@ -84,3 +84,39 @@ def test_ingest_stream_restart_equals_one_load(spark, sf01):
     assert added.select("id").distinct().count() == added.count()
     known = places.select("id").union(streams.added_places(spark, out).select("id"))
     assert known.count() == known.distinct().count()
+
+
+def test_replayed_batch_replaces_its_rows(spark):
+    from branchlens.streaming import batches
+    sink = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "sink")
+    write = streams.publish_batches(sink)
+    first = spark.createDataFrame([("w1", 3), ("w2", 1)], "week_start string, reviews long")
+    write(first, 0)
+    write(spark.createDataFrame([("w1", 5)], "week_start string, reviews long"), 1)
+    # Batch 1 runs again after a failure, with the same input.
+    write(spark.createDataFrame([("w1", 5)], "week_start string, reviews long"), 1)
+    got = {r["week_start"]: r["reviews"] for r in streams.latest_per_key(spark, sink, ["week_start"]).collect()}
+    assert got == {"w1": 5, "w2": 1}
+    # An attempt that never committed (no _SUCCESS marker) is ignored.
+    broken = os.path.join(sink, f"{streams.BATCH_COL}=2", "attempt=9999999999999-deadbeef")
+    spark.createDataFrame([("w1", 99)], "week_start string, reviews long").write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert 2 not in batches.committed(spark, sink, streams.BATCH_COL)
+    got = {r["week_start"]: r["reviews"] for r in streams.latest_per_key(spark, sink, ["week_start"]).collect()}
+    assert got == {"w1": 5, "w2": 1}
+
+
+def test_bank_totals_replay_counts_once(spark):
+    branches = spark.createDataFrame([("P1", "Bank A", "x", "a", 1.0, 1.0)],
+                                     "place_id string, bank_name string, branch_name string, address string, "
+                                     "latitude double, longitude double")
+    sink = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "totals")
+    step = streams.bank_totals_step(branches, sink)
+    schema = "id long, banque_id string, note int, date_review timestamp, auteur string, commentaire string"
+    b0 = spark.createDataFrame([(1, "P1", 4, None, "u", "good"), (2, "ZZ", None, None, "v", "ok")], schema)
+    b1 = spark.createDataFrame([(3, "P1", 2, None, "w", "slow")], schema)
+    step(b0, 0)
+    step(b1, 1)
+    step(b1, 1)
+    got = {r["bank_name"]: (r["reviews"], r["rated"], r["avg_note"]) for r in streams.bank_rating(spark, sink).collect()}
+    assert got == {"bank a": (2, 2, 3.0), None: (1, 0, None)}
