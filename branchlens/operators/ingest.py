@@ -245,3 +245,19 @@ def search_hit_quality(search: DataFrame, queries: DataFrame) -> DataFrame:
         "query", "responses", F.coalesce("hits", F.lit(0)).alias("hits"),
         F.coalesce("places", F.lit(0)).alias("places"),
         F.when(F.col("_listed").isNotNull(), F.coalesce("_off", F.lit(0))).alias("off_brand"))
+
+
+def fetch_delay(details: DataFrame, late_after_s: int = 365 * 86400) -> DataFrame:
+    """Per place: distinct fetched reviews with a posting time, and the average and
+    longest delay in days between posting and the first response that carried the
+    review, with how many came later than ``late_after_s``.  A review is identified
+    by (place, author, text, time), NULLs equal."""
+    firsts = (detail_reviews(details).where(F.col("time").isNotNull())
+              .groupBy("place_id", "author_name", "text", "time")
+              .agg(F.min("fetched_at").alias("_first")))
+    delay = F.unix_micros("_first") / F.lit(1_000_000.0) - F.col("time")
+    per = firsts.withColumn("_delay_s", delay).groupBy("place_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("_delay_s").alias("_avg"), F.max("_delay_s").alias("_max"),
+        F.count(F.when(F.col("_delay_s") > late_after_s, 1)).alias("late_reviews"))
+    return per.select("place_id", "reviews", (F.col("_avg") / 86400).alias("avg_delay_days"),
+                      (F.col("_max") / 86400).alias("max_delay_days"), "late_reviews")

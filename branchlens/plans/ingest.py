@@ -264,3 +264,17 @@ f AS (SELECT min(week_start) AS week_start FROM e GROUP BY place_id, r.author_na
 n AS (SELECT week_start, count(*) AS new_reviews FROM f GROUP BY week_start)
 SELECT w.week_start, responses, failed, reviews, coalesce(new_reviews, 0) AS new_reviews, late_reviews
 FROM w LEFT JOIN n ON n.week_start = w.week_start"""
+
+
+def review_fetch_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late reviews reach the warehouse, per place."""
+    return ingest.fetch_delay(read_table(spark, tables_dir, "place_details"))
+
+
+REVIEW_FETCH_DELAY_SQL = f"""WITH f AS (
+  SELECT place_id, author_name, text, time, min(fetched_at) AS first_fetch FROM ({_DETAIL_REVIEWS_SQL})
+  WHERE time IS NOT NULL GROUP BY place_id, author_name, text, time),
+d AS (SELECT place_id, epoch_us(first_fetch) / 1000000.0 - time AS s FROM f)
+SELECT place_id, count(*) AS reviews, avg(s) / 86400 AS avg_delay_days, max(s) / 86400 AS max_delay_days,
+       count(CASE WHEN s > 31536000 THEN 1 END) AS late_reviews
+FROM d GROUP BY place_id"""

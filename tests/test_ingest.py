@@ -22,6 +22,7 @@ CASES = [
     (ingest.brand_ids_get_or_create, ingest.BRAND_IDS_GET_OR_CREATE_SQL),
     (ingest.search_hit_quality, ingest.SEARCH_HIT_QUALITY_SQL),
     (ingest.fetch_run_summary, ingest.FETCH_RUN_SUMMARY_SQL),
+    (ingest.review_fetch_delay, ingest.REVIEW_FETCH_DELAY_SQL),
 ]
 
 
