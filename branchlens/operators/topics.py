@@ -74,12 +74,11 @@ def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, n: int = 10)
 
     ``describeTopics`` gives k rows of term indexes; only those k x n indexes are
     looked up in the vectorizer's vocabulary, which MLlib keeps on the driver."""
-    described = model.describeTopics(n).collect()
+    described = model.describeTopics(n)
     vocab = cv_model.vocabulary
     rows = [(int(r["topic"]), rank + 1, vocab[int(i)], float(w))
-            for r in described for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
-    spark = model.describeTopics(n).sparkSession
-    return spark.createDataFrame(rows, "topic int, rank int, term string, weight double")
+            for r in described.collect() for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
+    return described.sparkSession.createDataFrame(rows, "topic int, rank int, term string, weight double")
 
 
 def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic") -> DataFrame:

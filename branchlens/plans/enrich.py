@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LocalLDAModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -14,10 +11,10 @@ from pyspark.sql import functions as F
 from branchlens.operators import kpis, language, sentiment, staging, topics
 from branchlens.operators.banks import place_banks
 from branchlens.plans import io, model
-from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
 from branchlens.operators.parallel import checked_broadcast
-from branchlens.session import job_dir, shared_root
-from branchlens.sources.json_io import path_exists
+from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
+from branchlens.session import job_dir
+from branchlens.sources import fs, model_store
 from branchlens.sources.tables_io import ReloadableTable
 from branchlens.tables import read_table, table_path
 
@@ -29,37 +26,24 @@ def saved_language_model(spark: SparkSession, samples: DataFrame, name: str = "l
     return spark.read.parquet(path)
 
 
-def _move_into_place(spark: SparkSession, staging_path: str, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(staging_path)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    dst = jvm.org.apache.hadoop.fs.Path(path)
-    fs.mkdirs(dst.getParent())
-    fs.rename(src, dst)
-
-
 def language_model_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Where the weight table fit on this sample table is kept for scoring runs; a
-    changed sample table has other files and so gets another folder."""
-    key = _fingerprint(spark, table_path(tables_dir, "lang_samples"))
-    return f"{shared_root(spark)}/branchlens/language_models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    """Where the weight table fit on this sample table is kept for scoring runs."""
+    return model_store.model_dir(spark, "language_models", table_path(tables_dir, "lang_samples"))
 
 
 def language_model(spark: SparkSession, tables_dir: str, refit: bool = False) -> DataFrame:
     """The weight table of the labelled samples: read when already fitted (unless
     ``refit``), else fitted and kept for later scoring runs."""
     path = language_model_dir(spark, tables_dir)
-    stored = path_exists(spark, f"{path}/_SUCCESS")
+    stored = fs.exists(spark, f"{path}/_SUCCESS")
     if stored and not refit:
         return spark.read.parquet(path)
     samples = read_table(spark, tables_dir, "lang_samples")
     if stored:
         return saved_language_model(spark, samples)
-    # Written aside first, then moved into place, so readers never see half a table.
-    staging_path = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
-    language.fit_weights(samples).write.parquet(staging_path)
-    _move_into_place(spark, staging_path, path)
-    return spark.read.parquet(path)
+    staged = model_store.staging_dir(path)
+    language.fit_weights(samples).write.parquet(staged)
+    return spark.read.parquet(model_store.publish(spark, staged, path))
 
 
 def fit_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,26 +169,12 @@ BAG_OF_WORDS_SQL = f"""WITH {_VOCAB_CTE}
 SELECT tk.id, voc.term_id, count(*) AS count FROM tk JOIN voc ON voc.token = tk.token GROUP BY 1, 2"""
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """Paths, sizes and modification times of a table's files."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return "\n".join(sorted(parts))
-
-
 def topic_model_dir(spark: SparkSession, tables_dir: str, k: int, passes: int, seed: int,
                     vocab_cap: int = topics.DEFAULT_VOCAB_CAP) -> str:
     """Where the topic model fit on this review table with these settings is kept,
-    so that later jobs infer from the fitted model instead of fitting again.  A
-    changed table has other files and so gets another folder."""
-    key = f"{_fingerprint(spark, table_path(tables_dir, 'reviews'))}|{k}|{passes}|{seed}|{vocab_cap}"
-    return f"{shared_root(spark)}/branchlens/topic_models/{hashlib.sha256(key.encode()).hexdigest()[:24]}"
+    so that later jobs infer from the fitted model instead of fitting again."""
+    return model_store.model_dir(spark, "topic_models", table_path(tables_dir, "reviews"),
+                                 f"{k}|{passes}|{seed}|{vocab_cap}")
 
 
 class TopicRun:
@@ -217,7 +187,7 @@ class TopicRun:
                  vocab_cap: int = topics.DEFAULT_VOCAB_CAP, store: str | None = None, refit: bool = False):
         spark = reviews.sparkSession
         tokens = topics.comment_tokens(reviews)
-        stored = store is not None and path_exists(spark, f"{store}/lda/metadata")
+        stored = store is not None and fs.exists(spark, f"{store}/lda/metadata")
         if stored and not refit:
             self.vectorizer = CountVectorizerModel.load(f"{store}/vectorizer")
             self.model = LocalLDAModel.load(f"{store}/lda")
@@ -240,12 +210,10 @@ class TopicRun:
         return topics.top_terms(self.model, self.vectorizer, n)
 
     def save(self, path: str) -> str:
-        # Written aside first, then moved into place, so readers never see half a model.
-        staging_path = f"{path}.tmp-{uuid.uuid4().hex[:8]}"
-        self.vectorizer.write().save(f"{staging_path}/vectorizer")
-        self.model.write().save(f"{staging_path}/lda")
-        _move_into_place(self.vectors.sparkSession, staging_path, path)
-        return path
+        staged = model_store.staging_dir(path)
+        self.vectorizer.write().save(f"{staged}/vectorizer")
+        self.model.write().save(f"{staged}/lda")
+        return model_store.publish(self.vectors.sparkSession, staged, path)
 
 
 def topic_run(spark: SparkSession, tables_dir: str, k: int = 4, passes: int = 10, seed: int = 42,

@@ -43,9 +43,10 @@ def shared_root(spark: SparkSession) -> str:
     Jobs write their tables and checkpoints below it, so that every executor
     can read them and a lost executor loses nothing.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        # Set on the context at run time rather than in the configuration.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return root.rstrip("/")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from branchlens.sources import fs
+
 # One archived review, as fetched: the time stays in Unix seconds.
 HISTORY_SCHEMA = T.StructType([
     T.StructField("banque_id", T.StringType()),
@@ -19,12 +21,6 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _as_json_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # Turns a partition's JSON records into the lines of one JSON array: '[' before
     # the first record, ',' before the others, ']' at the end.
@@ -57,7 +53,7 @@ def read_json_history(spark: SparkSession, path: str, schema: T.StructType = HIS
                       multi_line: bool = True) -> DataFrame:
     """Reads a history with an explicit schema.  A missing path, an empty file or a
     truncated file yields no rows instead of an error or a spurious row."""
-    if not path_exists(spark, path):
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("multiLine", multi_line).option("mode", "DROPMALFORMED")
             .option("encoding", "UTF-8").json(path))

@@ -13,13 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-ATTEMPT_COL = "attempt"
-
+from branchlens.sources import fs
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+ATTEMPT_COL = "attempt"
 
 
 def write_attempt(df: DataFrame, root: str, batch: int, batch_col: str) -> str:
@@ -32,21 +28,14 @@ def write_attempt(df: DataFrame, root: str, batch: int, batch_col: str) -> str:
 
 def committed(spark: SparkSession, root: str, batch_col: str) -> dict[int, str]:
     """The newest committed attempt folder of every batch (a listing of folder names)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
     out = {}
-    for b in fs.listStatus(p):
-        name = b.getPath().getName()
-        if not (b.isDirectory() and name.startswith(f"{batch_col}=")):
+    for name, batch_path in fs.subfolders(spark, root):
+        if not name.startswith(f"{batch_col}="):
             continue
-        batch = int(name.split("=", 1)[1])
-        attempts = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
-                          if a.isDirectory() and a.getPath().getName().startswith(f"{ATTEMPT_COL}=")
-                          and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                              a.getPath(), "_SUCCESS")))
+        attempts = sorted(path for a, path in fs.subfolders(spark, batch_path)
+                          if a.startswith(f"{ATTEMPT_COL}=") and fs.exists(spark, f"{path}/_SUCCESS"))
         if attempts:
-            out[batch] = attempts[-1]
+            out[int(name.split("=", 1)[1])] = attempts[-1]
     return out
 
 

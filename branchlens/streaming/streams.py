@@ -11,17 +11,12 @@ from pyspark.sql import types as T
 from branchlens.operators import ingest, staging
 from branchlens.operators.banks import place_banks
 from branchlens.functions.time import week_start
+from branchlens.sources import fs
 from branchlens.streaming import batches
 
 BATCH_COL = "micro_batch"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def stream_files(spark: SparkSession, path: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """A file table (a folder of files, or a single file) read as a stream.
@@ -32,9 +27,9 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType | None = N
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = _fs(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        return reader.option("pathGlobFilter", p.getName()).load(str(p.getParent()))
+    if fs.is_file(spark, path):
+        parent, name = fs.parent_and_name(spark, path)
+        return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
 
 
@@ -170,11 +165,6 @@ def bank_rating(spark: SparkSession, sink: str) -> DataFrame:
 # Incremental ingest --------------------------------------------------------------------------------
 
 
-ADDED_PLACE_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("nom", T.StringType()),
-    T.StructField("location", T.StringType()), T.StructField(BATCH_COL, T.LongType())])
-
-
 def insert_places_stream(search: DataFrame, places: DataFrame, added: str, checkpoint: str) -> None:
     """Inserts unseen search-hit places, batch by batch, into the folder ``added``."""
     spark = search.sparkSession
