@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions.labels import sentiment_label
-from branchlens.functions.text import SPACES
+from branchlens.functions.text import SPACES, WHITESPACE_CLASS
 from branchlens.operators.parallel import checked_broadcast, spread
 
 # Rule constants.
@@ -37,14 +37,16 @@ NEGATORS = ("not", "no", "never", "nobody", "nothing", "none", "isn't", "wasn't"
             "nunca", "nada", "ma", "machi", "mashi")
 CONTRAST = "but"
 
-# Punctuation and symbols stripped from the edges of each word.
-_EDGE = r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$"
+# Punctuation and symbols at the start or end of a word: runs of them that touch
+# whitespace or the ends of the text.  Stripping them in one pass over the text
+# equals stripping every word's edges.
+_EDGE = (r"(?<=^|[" + WHITESPACE_CLASS + r"])[\p{P}\p{S}]+|[\p{P}\p{S}]+(?=[" + WHITESPACE_CLASS + r"]|$)")
 
 
 def words(text: Column) -> Column:
     """Whitespace-split words with edge punctuation stripped; one-character words dropped."""
-    parts = F.transform(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: F.regexp_replace(w, _EDGE, ""))
-    return F.filter(parts, lambda w: F.length(w) > 1)
+    stripped = F.regexp_replace(F.coalesce(text, F.lit("")), _EDGE, "")
+    return F.filter(F.split(stripped, SPACES), lambda w: F.length(w) > 1)
 
 
 def _count(text: Column, ch: str) -> Column:
@@ -56,22 +58,89 @@ def _is_caps(w: Column) -> Column:
     return (w == F.upper(w)) & (w != F.lower(w))
 
 
+# Lexicons up to this many words (a full valence lexicon has under ten thousand) are
+# applied inside each row as a map, so scoring needs no shuffle; larger ones
+# are joined to the exploded words.
+INLINE_MAX_WORDS = 10_000
+
+
+def _emphasis(text: Column, s: Column) -> Column:
+    q = _count(text, "?")
+    bonus = (F.least(_count(text, "!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST
+             + F.when(q > 3, QUESTION_CAP).when(q > 1, q * QUESTION_BOOST).otherwise(0.0))
+    return F.when(s != 0, s + F.signum(s) * bonus).otherwise(s)
+
+
+def _squash(s: Column) -> Column:
+    return F.round(s / F.sqrt(s * s + ALPHA), 4)
+
+
 def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commentaire", id_col: str = "id",
                     boosters=BOOSTERS, dampeners=DAMPENERS, negators=NEGATORS) -> DataFrame:
-    """One row per input row: id, ``score`` in [-1, 1] (4 places) and ``sentiment``."""
+    """One row per input row: id, ``score`` in [-1, 1] (4 places) and ``sentiment``.
+
+    A lexicon of at most ``INLINE_MAX_WORDS`` words (checked by a count) is applied
+    within each row, with no shuffle; a larger one is joined to the exploded words."""
+    words_and_valences = lexicon.select("token", "valence")
+    if words_and_valences.count() <= INLINE_MAX_WORDS:
+        entries = words_and_valences.collect()
+        return _score_per_row(df, {r["token"]: float(r["valence"]) for r in entries}, text_col, id_col,
+                              boosters, dampeners, negators)
+    return _score_by_join(df, lexicon, text_col, id_col, boosters, dampeners, negators)
+
+
+def _score_per_row(df: DataFrame, valences: dict, text_col: str, id_col: str,
+                   boosters, dampeners, negators) -> DataFrame:
+    """The rules as array expressions over each row's words, the lexicon as a map."""
+    text = F.col(text_col)
+    lexmap = F.create_map(*[x for k, v in sorted(valences.items()) for x in (F.lit(k), F.lit(v))]) \
+        if valences else F.create_map().cast("map<string,double>")
+    boosters_a = F.array(*[F.lit(w) for w in boosters])
+    dampeners_a = F.array(*[F.lit(w) for w in dampeners])
+    negators_a = F.array(*[F.lit(w) for w in negators])
+    w = F.col("_w")
+    lw = F.col("_lw")
+    n = F.size(w)
+    caps = F.size(F.filter(w, _is_caps))
+    cap_diff = (caps > 0) & (caps < n)
+    but = F.array_position(lw, CONTRAST)
+
+    def valence(i: Column) -> Column:
+        word = F.element_at(w, i)
+        v0 = F.try_element_at(lexmap, F.element_at(lw, i))
+        sign = F.signum(v0)
+        v = v0 + F.when(cap_diff & _is_caps(word), sign * CAPS_BOOST).otherwise(0.0)
+        for j, scale in enumerate(DISTANCE_SCALES, start=1):
+            prev = F.when(i - j >= 1, F.element_at(lw, i - j))
+            v = (v + F.when(F.array_contains(boosters_a, prev), sign * BOOST * scale)
+                 .when(F.array_contains(dampeners_a, prev), -sign * BOOST * scale).otherwise(0.0))
+        for j in range(1, len(DISTANCE_SCALES) + 1):
+            prev = F.when(i - j >= 1, F.element_at(lw, i - j))
+            v = v * F.when(F.array_contains(negators_a, prev), NEGATION).otherwise(1.0)
+        return v * F.when(but == 0, 1.0).when(i < but, BEFORE_BUT).when(i > but, AFTER_BUT).otherwise(1.0)
+
+    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
+    values = F.filter(F.transform(positions, valence), lambda x: x.isNotNull())
+    s = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    scored = (spread(df.select(id_col, text_col)).withColumn("_w", words(text))
+              .withColumn("_lw", F.transform("_w", F.lower)))
+    score = _squash(_emphasis(text, s))
+    return scored.select(id_col, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
+
+
+def _score_by_join(df: DataFrame, lexicon: DataFrame, text_col: str, id_col: str,
+                   boosters, dampeners, negators) -> DataFrame:
+    """The rules over exploded words joined to the lexicon, summed per review."""
     text = F.col(text_col)
     base = spread(df.select(id_col, text_col)).withColumn("_w", words(text))
     base = base.withColumns({
         "_n": F.size("_w"),
         "_caps": F.size(F.filter("_w", _is_caps)),
         "_but": F.array_position(F.transform("_w", F.lower), CONTRAST),
-        "_excl": _count(text, "!"),
-        "_ques": _count(text, "?"),
     })
     exploded = base.select(id_col, "_w", "_n", "_caps", "_but",
                            F.posexplode("_w").alias("_pos", "_word"))
-    # A lexicon is a word list of bounded size; broadcast after a count, it avoids
-    # shuffling the exploded words.
+    # Broadcast after a count when it fits; otherwise joined by a shuffle on the word.
     lex = checked_broadcast(lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v")))
     hits = exploded.join(lex, F.lower(exploded["_word"]) == lex["_lw"])
     v = F.col("_v")
@@ -92,11 +161,6 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     but = F.col("_but")
     v = v * F.when(but == 0, 1.0).when(idx < but, BEFORE_BUT).when(idx > but, AFTER_BUT).otherwise(1.0)
     sums = hits.select(id_col, v.alias("_val")).groupBy(id_col).agg(F.sum("_val").alias("_s"))
-    joined = base.select(id_col, "_excl", "_ques").join(sums, id_col, "left")
-    s = F.coalesce(F.col("_s"), F.lit(0.0))
-    q = F.col("_ques")
-    emphasis = (F.least(F.col("_excl"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST
-                + F.when(q > 3, QUESTION_CAP).when(q > 1, q * QUESTION_BOOST).otherwise(0.0))
-    s = F.when(s != 0, s + F.signum(s) * emphasis).otherwise(s)
-    score = F.round(s / F.sqrt(s * s + ALPHA), 4)
+    joined = base.select(id_col, text_col).join(sums, id_col, "left")
+    score = _squash(_emphasis(F.col(text_col), F.coalesce(F.col("_s"), F.lit(0.0))))
     return joined.select(id_col, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
