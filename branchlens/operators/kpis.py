@@ -187,3 +187,57 @@ def label_share_by_bank(labelled: DataFrame, banks: DataFrame, label_col: str) -
 def language_share(staged_with_lang: DataFrame, banks: DataFrame) -> DataFrame:
     return label_share_by_bank(staged_with_lang, banks, "langue")
 
+
+
+def weekly_sentiment_trend(scored: DataFrame, banks: DataFrame) -> DataFrame:
+    """Per bank and ISO week: scored reviews, positive and negative counts and shares,
+    and the change in positive share from the bank's previous week with reviews.
+    Counted per place first; the lag runs over one row per (bank, week)."""
+    rows = scored.where(F.col("date_review").isNotNull()).withColumn("week_start", period_start("date_review", "week"))
+    per_place = rows.groupBy("banque_id", "week_start").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count(F.when(_is_label("positive"), 1)).alias("positive"),
+        F.count(F.when(_is_label("negative"), 1)).alias("negative"),
+        F.count("sentiment").alias("_labeled"))
+    per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", "week_start").agg(
+        *[F.sum(c).alias(c) for c in ("reviews", "positive", "negative", "_labeled")])
+    out = per_bank.select("bank_name", "week_start", "reviews", "positive", "negative",
+                          _ratio("positive", "_labeled").alias("positive_share"),
+                          _ratio("negative", "_labeled").alias("negative_share"))
+    prev = F.lag("positive_share").over(Window.partitionBy("bank_name").orderBy("week_start"))
+    return out.withColumn("positive_share_change", F.col("positive_share") - prev)
+
+
+def review_burst_weeks(staged: DataFrame, min_history: int = 4, min_reviews: int = 3,
+                       z: float = 3.0) -> DataFrame:
+    """Weeks in which a place received far more reviews than in its own earlier weeks.
+
+    Each place's ISO weeks run from the week of its first dated review to the week of
+    its last, weeks without reviews counting zero.  A week is a burst when at least
+    ``min_history`` weeks precede it, it has at least ``min_reviews`` reviews, and its
+    count exceeds the mean of the preceding weeks by more than ``z`` of their
+    population standard deviation.  The window runs over one row per (place, week),
+    so a place with many reviews adds weeks, not rows."""
+    rows = staged.where(F.col("date_review").isNotNull() & F.col("banque_id").isNotNull())
+    per_week = rows.groupBy("banque_id", period_start("date_review", "week").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("reviews"))
+    # One row per place holding its weekly counts: at most one entry per week of the
+    # data's time span, however many reviews the place gets.  Grouping by place also
+    # partitions the rows as the window below needs them.
+    per_place = per_week.groupBy("banque_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("week_start", "reviews"))).alias("_counts"))
+    keys = F.map_keys("_counts")
+    weeks = per_place.select("banque_id", "_counts", F.explode(
+        F.sequence(F.array_min(keys), F.array_max(keys), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    grid = weeks.select("banque_id", "week_start",
+                        F.coalesce(F.try_element_at("_counts", F.col("week_start")), F.lit(0)).alias("reviews"))
+    before = Window.partitionBy("banque_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    hist = grid.select("banque_id", "week_start", "reviews",
+                       F.count(F.lit(1)).over(before).alias("prior_weeks"),
+                       F.avg("reviews").over(before).alias("prior_mean"),
+                       F.stddev_pop("reviews").over(before).alias("prior_std"))
+    excess = F.col("reviews") - F.col("prior_mean")
+    burst = ((F.col("prior_weeks") >= min_history) & (F.col("reviews") >= min_reviews)
+             & (excess > z * F.col("prior_std")))
+    return hist.where(burst).withColumn(
+        "z_score", F.when(F.col("prior_std") > 0, excess / F.col("prior_std")))

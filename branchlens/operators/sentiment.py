@@ -76,8 +76,9 @@ def _squash(s: Column) -> Column:
 
 
 def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commentaire", id_col: str = "id",
-                    boosters=BOOSTERS, dampeners=DAMPENERS, negators=NEGATORS) -> DataFrame:
-    """One row per input row: id, ``score`` in [-1, 1] (4 places) and ``sentiment``.
+                    boosters=BOOSTERS, dampeners=DAMPENERS, negators=NEGATORS, keep=()) -> DataFrame:
+    """One row per input row: id, the ``keep`` columns, ``score`` in [-1, 1] (4 places)
+    and ``sentiment``.  Kept columns save a join back to the input on id.
 
     A lexicon of at most ``INLINE_MAX_WORDS`` words (checked by a count) is applied
     within each row, with no shuffle; a larger one is joined to the exploded words."""
@@ -85,12 +86,12 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     if words_and_valences.count() <= INLINE_MAX_WORDS:
         entries = words_and_valences.collect()
         return _score_per_row(df, {r["token"]: float(r["valence"]) for r in entries}, text_col, id_col,
-                              boosters, dampeners, negators)
-    return _score_by_join(df, lexicon, text_col, id_col, boosters, dampeners, negators)
+                              boosters, dampeners, negators, keep)
+    return _score_by_join(df, lexicon, text_col, id_col, boosters, dampeners, negators, keep)
 
 
 def _score_per_row(df: DataFrame, valences: dict, text_col: str, id_col: str,
-                   boosters, dampeners, negators) -> DataFrame:
+                   boosters, dampeners, negators, keep=()) -> DataFrame:
     """The rules as array expressions over each row's words, the lexicon as a map."""
     text = F.col(text_col)
     lexmap = F.create_map(*[x for k, v in sorted(valences.items()) for x in (F.lit(k), F.lit(v))]) \
@@ -122,17 +123,17 @@ def _score_per_row(df: DataFrame, valences: dict, text_col: str, id_col: str,
     positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     values = F.filter(F.transform(positions, valence), lambda x: x.isNotNull())
     s = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    scored = (spread(df.select(id_col, text_col)).withColumn("_w", words(text))
+    scored = (spread(df.select(id_col, text_col, *keep)).withColumn("_w", words(text))
               .withColumn("_lw", F.transform("_w", F.lower)))
     score = _squash(_emphasis(text, s))
-    return scored.select(id_col, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
+    return scored.select(id_col, *keep, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
 
 
 def _score_by_join(df: DataFrame, lexicon: DataFrame, text_col: str, id_col: str,
-                   boosters, dampeners, negators) -> DataFrame:
+                   boosters, dampeners, negators, keep=()) -> DataFrame:
     """The rules over exploded words joined to the lexicon, summed per review."""
     text = F.col(text_col)
-    base = spread(df.select(id_col, text_col)).withColumn("_w", words(text))
+    base = spread(df.select(id_col, text_col, *keep)).withColumn("_w", words(text))
     base = base.withColumns({
         "_n": F.size("_w"),
         "_caps": F.size(F.filter("_w", _is_caps)),
@@ -161,6 +162,6 @@ def _score_by_join(df: DataFrame, lexicon: DataFrame, text_col: str, id_col: str
     but = F.col("_but")
     v = v * F.when(but == 0, 1.0).when(idx < but, BEFORE_BUT).when(idx > but, AFTER_BUT).otherwise(1.0)
     sums = hits.select(id_col, v.alias("_val")).groupBy(id_col).agg(F.sum("_val").alias("_s"))
-    joined = base.select(id_col, text_col).join(sums, id_col, "left")
+    joined = base.select(id_col, text_col, *keep).join(sums, id_col, "left")
     score = _squash(_emphasis(F.col(text_col), F.coalesce(F.col("_s"), F.lit(0.0))))
-    return joined.select(id_col, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
+    return joined.select(id_col, *keep, score.alias("score")).withColumn("sentiment", sentiment_label("score"))

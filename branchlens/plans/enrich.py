@@ -135,6 +135,16 @@ def topic_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.label_share_by_bank(labelled, place_banks(read_table(spark, tables_dir, "branches")), "topic")
 
 
+def weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive and negative shares of lexicon-scored staged reviews per bank and ISO
+    week, with the week-over-week change of the positive share: the satisfaction
+    trend at weekly grain.  Scoring keeps the place and date, so no join back on id."""
+    staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
+    scored = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"),
+                                       keep=("banque_id", "date_review"))
+    return kpis.weekly_sentiment_trend(scored, place_banks(read_table(spark, tables_dir, "branches")))
+
+
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_sentiment(read_table(spark, tables_dir, "reviews"),
                                      read_table(spark, tables_dir, "sentiment_lexicon"))

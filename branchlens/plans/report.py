@@ -137,3 +137,27 @@ def bank_scorecard_of(enriched: DataFrame, branches: DataFrame) -> DataFrame:
     """One row per bank: places, reviews, rating, sentiment shares and review period."""
     return kpis.bank_scorecard(staging.staged_review_rows(enriched), place_banks(branches))
 
+
+
+def review_burst_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a place got far more staged reviews than in its own earlier
+    weeks: review bursts worth a look before they move a bank's indicators."""
+    return kpis.review_burst_weeks(staging.staged_review_rows(read_table(spark, tables_dir, "reviews")))
+
+
+REVIEW_BURST_WEEKS_SQL = f"""WITH {STAGED_REVIEWS_CTE},
+pw AS (SELECT banque_id, {week_sql('date_review')} AS week_start, count(*) AS reviews
+       FROM staged WHERE date_review IS NOT NULL AND banque_id IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT banque_id, min(week_start) AS f, max(week_start) AS l FROM pw GROUP BY 1),
+grid AS (SELECT banque_id,
+                CAST(unnest(generate_series(f::TIMESTAMP, l::TIMESTAMP, INTERVAL 7 DAY)) AS DATE) AS week_start
+         FROM span),
+filled AS (SELECT g.banque_id, g.week_start, coalesce(pw.reviews, 0) AS reviews
+           FROM grid g LEFT JOIN pw ON pw.banque_id = g.banque_id AND pw.week_start = g.week_start),
+h AS (SELECT *, count(*) OVER w AS prior_weeks, avg(reviews) OVER w AS prior_mean,
+             stddev_pop(reviews) OVER w AS prior_std
+      FROM filled
+      WINDOW w AS (PARTITION BY banque_id ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT banque_id, week_start, reviews, prior_weeks, prior_mean, prior_std,
+       CASE WHEN prior_std > 0 THEN (reviews - prior_mean) / prior_std END AS z_score
+FROM h WHERE prior_weeks >= 4 AND reviews >= 3 AND reviews - prior_mean > 3.0 * prior_std"""

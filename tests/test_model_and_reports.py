@@ -17,6 +17,7 @@ CASES = [
     (report.avg_rating_by_bank, report.AVG_RATING_BY_BANK_SQL),
     (report.bank_rating_trend_monthly, report.BANK_RATING_TREND_MONTHLY_SQL),
     (report.review_volume_by_week, report.REVIEW_VOLUME_BY_WEEK_SQL),
+    (report.review_burst_weeks, report.REVIEW_BURST_WEEKS_SQL),
     (report.rating_histogram_by_bank, report.RATING_HISTOGRAM_BY_BANK_SQL),
     (report.top_branches_by_rating, report.TOP_BRANCHES_BY_RATING_SQL),
     (report.review_volume_by_period, report.REVIEW_VOLUME_BY_PERIOD_SQL),
