@@ -145,6 +145,17 @@ def weekly_sentiment_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.weekly_sentiment_trend(scored, place_banks(read_table(spark, tables_dir, "branches")))
 
 
+def negative_topic_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each dominant topic among a bank's negative staged reviews: what
+    customers complain about (topics from the model fit on all reviews)."""
+    staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
+    scored = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"),
+                                       keep=("banque_id",))
+    negative = scored.where(F.col("sentiment") == "Negative").select("id", "banque_id")
+    labelled = negative.join(topic_run(spark, tables_dir).dominant(), "id")
+    return kpis.label_share_by_bank(labelled, place_banks(read_table(spark, tables_dir, "branches")), "topic")
+
+
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sentiment.score_sentiment(read_table(spark, tables_dir, "reviews"),
                                      read_table(spark, tables_dir, "sentiment_lexicon"))

@@ -7,7 +7,7 @@ from branchlens.plans import enrich, ingest, model, quality, report
 
 JOBS = [
     report.avg_rating_by_bank, report.bank_rating_trend_monthly, report.review_volume_by_week,
-    report.review_burst_weeks, enrich.weekly_sentiment_trend,
+    report.review_burst_weeks, enrich.weekly_sentiment_trend, enrich.negative_topic_share_by_bank,
     report.rating_histogram_by_bank, report.top_branches_by_rating, report.reviewer_activity,
     report.approx_distinct_reviewers_by_bank, report.approx_comment_length_quantiles,
     model.dim_bank, model.dedup_reviews_first_id, model.reviews_with_branch_name, model.fact_inflation_as_written,

@@ -57,3 +57,18 @@ def test_burst_weeks_brute_force(spark):
     assert abs(a["z_score"] - (5 - mean) / std) < 1e-9
     b = got[("b", dt.date(2024, 2, 5))]
     assert (b["reviews"], b["prior_weeks"], b["prior_std"], b["z_score"]) == (3, 5, 0.0, None)
+
+
+def test_negative_topic_share_adds_up_scores_and_topics(spark, sf01):
+    con = duck(sf01)
+    con.register("scores", enrich.score_review_sentiment(spark, sf01).select("id", "sentiment").toPandas())
+    con.register("topics", enrich.dominant_topic_per_review(spark, sf01).select("id", "topic").toPandas())
+    want = normalized(con.execute(f"""WITH {STAGED_REVIEWS_CTE}, {PLACE_BANKS_CTE}, {REVIEW_BANKS_CTE},
+    t AS (SELECT rb.bank_name, tp.topic, count(*) AS reviews
+          FROM rb JOIN scores s ON s.id = rb.id JOIN topics tp ON tp.id = rb.id
+          WHERE s.sentiment = 'Negative' GROUP BY 1, 2)
+    SELECT bank_name, topic, reviews, reviews / sum(reviews) OVER (PARTITION BY bank_name) FROM t""").fetchall())
+    got = spark_rows(enrich.negative_topic_share_by_bank(spark, sf01))
+    assert got and len(got) == len(want)
+    for a, b in zip(got, want):
+        assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9
