@@ -1,16 +1,29 @@
 """Weekly indicators: sentiment shares per bank and week, and review burst weeks."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from branchlens.operators import kpis
 from branchlens.plans import enrich
 from branchlens.plans.sql import PLACE_BANKS_CTE, REVIEW_BANKS_CTE, STAGED_REVIEWS_CTE, week_sql
+from tests.conftest import data_root
 from tests.oracle import duck, normalized, spark_rows
 
 
-def test_weekly_sentiment_trend_adds_up_review_scores(spark, sf01):
-    scores = enrich.score_review_sentiment(spark, sf01).select("id", "sentiment").toPandas()
-    con = duck(sf01)
+@pytest.fixture(params=["sf0.01", "odd"])
+def tables(request) -> str:
+    """The sf0.01 tables and the small copy with NULLs, repeated rows and keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} table set")
+    return path
+
+
+def test_weekly_sentiment_trend_adds_up_review_scores(spark, tables):
+    scores = enrich.score_review_sentiment(spark, tables).select("id", "sentiment").toPandas()
+    con = duck(tables)
     con.register("scores", scores)
     want = normalized(con.execute(f"""WITH {STAGED_REVIEWS_CTE}, {PLACE_BANKS_CTE}, {REVIEW_BANKS_CTE},
     w AS (SELECT rb.bank_name, {week_sql('rb.date_review')} AS week_start, count(*) AS reviews,
@@ -20,7 +33,7 @@ def test_weekly_sentiment_trend_adds_up_review_scores(spark, sf01):
     SELECT bank_name, week_start, reviews, positive, negative, positive / reviews, negative / reviews,
            positive / reviews - lag(positive / reviews) OVER (PARTITION BY bank_name ORDER BY week_start)
     FROM w""").fetchall())
-    got = spark_rows(enrich.weekly_sentiment_trend(spark, sf01))
+    got = spark_rows(enrich.weekly_sentiment_trend(spark, tables))
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[:5] == b[:5]
@@ -59,16 +72,16 @@ def test_burst_weeks_brute_force(spark):
     assert (b["reviews"], b["prior_weeks"], b["prior_std"], b["z_score"]) == (3, 5, 0.0, None)
 
 
-def test_negative_topic_share_adds_up_scores_and_topics(spark, sf01):
-    con = duck(sf01)
-    con.register("scores", enrich.score_review_sentiment(spark, sf01).select("id", "sentiment").toPandas())
-    con.register("topics", enrich.dominant_topic_per_review(spark, sf01).select("id", "topic").toPandas())
+def test_negative_topic_share_adds_up_scores_and_topics(spark, tables):
+    con = duck(tables)
+    con.register("scores", enrich.score_review_sentiment(spark, tables).select("id", "sentiment").toPandas())
+    con.register("topics", enrich.dominant_topic_per_review(spark, tables).select("id", "topic").toPandas())
     want = normalized(con.execute(f"""WITH {STAGED_REVIEWS_CTE}, {PLACE_BANKS_CTE}, {REVIEW_BANKS_CTE},
     t AS (SELECT rb.bank_name, tp.topic, count(*) AS reviews
           FROM rb JOIN scores s ON s.id = rb.id JOIN topics tp ON tp.id = rb.id
           WHERE s.sentiment = 'Negative' GROUP BY 1, 2)
     SELECT bank_name, topic, reviews, reviews / sum(reviews) OVER (PARTITION BY bank_name) FROM t""").fetchall())
-    got = spark_rows(enrich.negative_topic_share_by_bank(spark, sf01))
+    got = spark_rows(enrich.negative_topic_share_by_bank(spark, tables))
     assert got and len(got) == len(want)
     for a, b in zip(got, want):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9
