@@ -178,6 +178,12 @@ def label_share(rows: DataFrame, group_col: str, label_col: str) -> DataFrame:
 def label_share_by_bank(labelled: DataFrame, banks: DataFrame, label_col: str) -> DataFrame:
     """Reviews and share of each label per bank, counted per place first."""
     per_place = labelled.groupBy("banque_id", label_col).agg(F.count(F.lit(1)).alias("reviews"))
+    return label_share_from_counts(per_place, banks, label_col)
+
+
+def label_share_from_counts(per_place: DataFrame, banks: DataFrame, label_col: str) -> DataFrame:
+    """``label_share_by_bank`` from review counts already taken per place and label
+    (columns ``banque_id``, the label and ``reviews``)."""
     per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", label_col).agg(
         F.sum("reviews").alias("reviews"))
     total = F.sum("reviews").over(Window.partitionBy("bank_name"))

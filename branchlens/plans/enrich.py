@@ -151,9 +151,14 @@ def negative_topic_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFr
     staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
     scored = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"),
                                        keep=("banque_id",))
-    negative = scored.where(F.col("sentiment") == "Negative").select("id", "banque_id")
-    labelled = negative.join(topic_run(spark, tables_dir).dominant(), "id")
-    return kpis.label_share_by_bank(labelled, place_banks(read_table(spark, tables_dir, "branches")), "topic")
+    # Negatives are counted with a conditional aggregate rather than a row filter: a
+    # filter on the label would be pushed below the first-copy dedup (the comment is
+    # part of its key) and score every raw row, duplicates included, in the scan stage.
+    labelled = scored.select("id", "banque_id", "sentiment").join(topic_run(spark, tables_dir).dominant(), "id")
+    per_place = (labelled.groupBy("banque_id", "topic")
+                 .agg(F.count(F.when(F.col("sentiment") == "Negative", 1)).alias("reviews"))
+                 .where(F.col("reviews") > 0))
+    return kpis.label_share_from_counts(per_place, place_banks(read_table(spark, tables_dir, "branches")), "topic")
 
 
 def score_review_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
