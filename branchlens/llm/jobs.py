@@ -4,12 +4,23 @@ Every job is a function of (spark, tables_dir) and covers its whole table."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import mixing, sharding
+from branchlens.llm import mixing, secret_scan, sharding, token_counts, token_files
+from branchlens.session import job_dir
 from branchlens.tables import read_table
 
+# Documents with more tokens than this don't fit a training context.
+CONTEXT_TOKENS = 1024
+
+
+def _tokenizer(folder: str | None) -> str:
+    """The byte-level BPE tokenizer in ``folder`` (default: ``$TOKENIZER_DIR``)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
 
 def corpus_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents in eight shards of nearly equal bytes, with each text's checksum."""
@@ -26,3 +37,33 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
     planned = mixing.plan_mix(read_table(spark, tables_dir, "documents"))
     return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the fixed patterns, a digest of their spans,
+    and all spans, those of literals with sensitive names included."""
+    found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def spans(where):
+        return F.concat_ws(",", F.transform(where, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("secrets", lambda s: s["kind"] != "literal")
+    return found.select("doc_id", *map(count, secret_scan.KINDS), F.sha2(spans(fixed), 256).alias("base_sha256"),
+                        spans(F.col("secrets")).alias("spans"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a training context."""
+    counted = token_counts.count_tokens(read_table(spark, tables_dir, "documents").select("doc_id", "text"), _tokenizer(tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to the shared folder and reads them back:
+    where each document starts, its length and a checksum of its ids."""
+    path = job_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer(tokenizer_dir))
+    return token_files.read_documents(spark, path)
