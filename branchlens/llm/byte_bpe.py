@@ -35,6 +35,27 @@ def read_vocabulary(tokenizer_json: str) -> Vocabulary:
     return Vocabulary(ids, ranks, tuple(special))
 
 
+class Remembered(dict):
+    """Values made on first use by ``make``, keeping those used lately: at most ``most``."""
+
+    def __init__(self, most: int):
+        self.most, self.older = most, {}
+
+    def make(self, key):
+        raise NotImplementedError
+
+    def __missing__(self, key):
+        value = self.older.pop(key, None)
+        return self.keep(key, self.make(key) if value is None else value)
+
+    def keep(self, key, value):
+        if len(self) >= self.most // 2:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
+
+
 def cut(text: str) -> tuple[str, list[str]]:
     """``text`` cut before its spaces: the first part, then the parts that each follow a
     space.  No piece crosses a cut if the space stands before a word; a part that is empty

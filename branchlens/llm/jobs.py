@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import mixing, secret_scan, sharding, token_counts, token_files
+from branchlens.llm import mixing, secret_scan, sharding, simhash, token_counts, token_files
 from branchlens.session import job_dir
 from branchlens.tables import read_table
 
@@ -22,6 +22,13 @@ def _tokenizer(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint over three-word shingles, and the smallest id
+    of the documents that links of at most three differing bits lead to."""
+    groups = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), radius=3, words_in_shingle=3)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def corpus_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents in eight shards of nearly equal bytes, with each text's checksum."""
     docs = read_table(spark, tables_dir, "documents")

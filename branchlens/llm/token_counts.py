@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.byte_bpe import Unsafe, Vocabulary, begins_with_space, cut, read_vocabulary
+from branchlens.llm.byte_bpe import Remembered, Unsafe, Vocabulary, begins_with_space, cut, read_vocabulary
 from branchlens.llm.frames import without
 
 # What a worker remembers at most; beyond it, tables are dropped and made anew.
@@ -92,23 +92,23 @@ class Transducer:
         return total
 
 
-class ChunkCounts(dict):
+class ChunkCounts(Remembered):
     """Tokens of each chunk, keyed by what follows its space."""
 
     def __init__(self, transducer: Transducer):
         from tokenizers.pre_tokenizers import ByteLevel
 
+        super().__init__(MAX_CHUNKS)
         self.transducer = transducer
         self.split = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def pieces(self, text: str) -> int:
         return sum(self.transducer.count(text[start:end].encode()) for _, (start, end) in self.split(text))
 
-    def __missing__(self, part: str) -> int:
+    def make(self, part: str) -> int:
         if begins_with_space(part):
             raise Unsafe
-        self[part] = count = self.pieces(" " + part)
-        return count
+        return self.pieces(" " + part)
 
     def text(self, text: str) -> int:
         """Tokens of a text; each special string in it is one token."""
@@ -130,10 +130,7 @@ def _counter(key: int, tokenizer_json: str) -> ChunkCounts:
     if key not in _workers:
         _workers.clear()
         _workers[key] = ChunkCounts(Transducer(read_vocabulary(tokenizer_json)))
-    counter = _workers[key]
-    if len(counter) > MAX_CHUNKS:
-        counter.clear()
-    return counter
+    return _workers[key]
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from branchlens.llm.byte_bpe import Unsafe, begins_with_space, cut
+from branchlens.llm.byte_bpe import Remembered, Unsafe, begins_with_space, cut
 
 _BLOCK = 512  # bits of a bitmap between two entries of its directory
 SEGMENT_TOKENS = 1 << 20
@@ -79,7 +79,7 @@ def id_at(levels: list[Level], position: int) -> int:
     return value
 
 
-class ChunkIds(dict):
+class ChunkIds(Remembered):
     """The ids of each chunk as bytes, keyed by what follows its space.
 
     Texts are cut only where byte-level BPE always begins a new piece, so the ids of the
@@ -88,36 +88,37 @@ class ChunkIds(dict):
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
+        super().__init__(MAX_CHUNKS)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, IDS).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
-        whole, cuts = [], {}
-        for n, text in enumerate(texts):
-            if any(s in text for s in self.special):
-                whole.append(n)
-            else:
-                cuts[n] = cut(text)
-        new = list({p for _, rest in cuts.values() for p in rest if p not in self})
-        keep = [p for p in new if not begins_with_space(p)]
-        self.update(zip(keep, self.encode([" " + p for p in keep])))
-        out: list[bytes] = [b""] * len(texts)
-        firsts = self.encode([first for first, _ in cuts.values()])
-        for (n, (_, rest)), first in zip(cuts.items(), firsts):
-            try:
-                out[n] = first + b"".join(map(self.__getitem__, rest))
-            except Unsafe:
-                whole.append(n)
-        for n, ids in zip(whole, self.encode([texts[n] for n in whole])):
-            out[n] = ids
-        return out
-
-    def __missing__(self, part: str) -> bytes:
-        raise Unsafe
+    def encode(self, text: str) -> bytes:
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        return (np.array(e.ids, IDS).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def make(self, part: str) -> bytes:
+        if begins_with_space(part):
+            raise Unsafe
+        return self.encode(" " + part)
+
+    def prepare(self, texts: list[str]) -> None:
+        """Encodes all chunks of the texts that aren't known, which is faster at once."""
+        parts = set().union(*(cut(t)[1] for t in texts))
+        new = [p for p in parts if p not in self and p not in self.older and not begins_with_space(p)]
+        for part, ids in zip(new, self.encode_all([" " + p for p in new])):
+            self.keep(part, ids)
+
+    def text(self, text: str) -> bytes:
+        """The ids of a text, as little-endian unsigned 32-bit integers."""
+        if any(s in text for s in self.special):
+            return self.encode(text)
+        first, rest = cut(text)
+        try:
+            return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        except Unsafe:
+            return self.encode(text)
 
 
 _workers: dict[int, ChunkIds] = {}
@@ -129,8 +130,6 @@ def _encoder(key: int, tokenizer_json: str) -> ChunkIds:
     if key not in _workers:
         _workers.clear()
         _workers[key] = ChunkIds(tokenizer_json)
-    if len(_workers[key]) > MAX_CHUNKS:
-        _workers[key].clear()
     return _workers[key]
 
 
@@ -154,14 +153,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         size = 0
         for batch in batches:
             encoder = _encoder(key, vocabulary.value)
-            for at in range(0, len(batch), 256):
-                some = batch.iloc[at:at + 256]
-                for doc, ids in zip(some["doc"], encoder.texts([t or "" for t in some["text"]])):
-                    held.append((doc, ids + end))
-                    size += len(ids) // 4 + 1
-                    if size >= SEGMENT_TOKENS:
-                        yield _segment(part, number, start, held)
-                        number, start, held, size = number + 1, start + size, [], 0
+            texts = [t or "" for t in batch["text"]]
+            for n, (doc, text) in enumerate(zip(batch["doc"], texts)):
+                if n % 256 == 0:
+                    encoder.prepare(texts[n:n + 256])
+                held.append((doc, encoder.text(text) + end))
+                size += len(held[-1][1]) // 4
+                if size >= SEGMENT_TOKENS:
+                    yield _segment(part, number, start, held)
+                    number, start, held, size = number + 1, start + size, [], 0
         if held:
             yield _segment(part, number, start, held)
 
