@@ -6,15 +6,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import mixing, secret_scan, sharding, simhash, token_counts, token_files
+from branchlens.llm import decontamination, language_mixture, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files, vector_search
 from branchlens.session import job_dir
 from branchlens.tables import read_table
 
 # Documents with more tokens than this don't fit a training context.
 CONTEXT_TOKENS = 1024
+# Documents that score this or more count as good.
+GOOD_QUALITY = 0.3
 
 
 def _tokenizer(folder: str | None) -> str:
@@ -22,6 +24,42 @@ def _tokenizer(folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document among ``folds``; NULL without an id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document and its share, by a model that never saw the
+    labels of the documents held out (one in three)."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_mixture.fit_language_model(docs.where(_fold(3) != 1))
+    detected = language_mixture.detect_languages(docs.select("doc_id", "text"), model)
+    return detected.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that each document is of good quality, by a model that never saw
+    the labels held out (one in five)."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(_fold(5) != 0)
+    model = quality.fit_quality_model(docs.join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 20 = 0"), nearest=20)
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold benchmark items, word for word or with other values."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint over three-word shingles, and the smallest id
     of the documents that links of at most three differing bits lead to."""
