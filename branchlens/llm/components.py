@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LINKS_IN_PARTITION = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` for every node of ``links`` (``a``, ``b``, of type long):
@@ -13,11 +15,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round, each node moves to the neighbour (or itself) that comes first, and links
     between nodes that moved apart stay.  The first round orders nodes by value, which
     settles groups already linked to their smallest node; each later one by a fresh hash,
-    which makes the graph shrink by a constant factor whatever its shape.  Rounds are checkpointed to the
-    shared folder, so a lost executor costs only the round it worked on."""
-    left = (links.where("a != b").select("a", "b")
-            .union(links.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .distinct().checkpoint())
+    which makes the graph shrink by a constant factor whatever its shape.  Rounds are
+    checkpointed to the shared folder, so a lost executor costs only the round it worked on.
+    Partitions follow the number of links: a small graph needs no shuffle."""
+    links = links.where("a != b").select("a", "b").checkpoint()
+    parts = 1 + links.count() // LINKS_IN_PARTITION
+    left = (links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            .repartition(parts).distinct().checkpoint())
     roots = left.select(F.col("a").alias("node")).distinct().withColumn("root", F.col("node")).checkpoint()
     order = 0
     while not left.isEmpty():

@@ -131,12 +131,15 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
             yield tile(number, held)
 
     def tile(number: int, held: np.ndarray) -> pd.DataFrame:
+        held = held[np.lexsort(np.bitwise_count(held.view(np.uint8).reshape(-1, 8)).T[::-1])]
         low, high = _strips(held)
         return pd.DataFrame({"tile": [number], "low": [low.min(axis=0).tobytes()], "high": [high.max(axis=0).tobytes()],
                              "prints": [held.astype("<u8").tobytes()]})
 
+    # As few partitions as there are full tiles: small tiles would only make more pairs.
+    full = 1 + prints.count() // TILE
     tiles = (prints.select("print").distinct().withColumn("counts", counts)
-             .repartitionByRange("counts", "print").sortWithinPartitions("counts", "print").select("print")
+             .repartitionByRange("counts", "print").coalesce(full).select("print")
              .mapInPandas(pack, "tile long, low binary, high binary, prints binary").checkpoint())
     # 24 bytes for every tile of 32768 fingerprints.
     bounds = tiles.select("tile", "low", "high").toPandas().sort_values("tile")
