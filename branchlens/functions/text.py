@@ -21,9 +21,10 @@ def _col(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Delete every character that is not a letter, number, underscore or whitespace,
-    then lowercase.  No trimming or space collapsing; accents and Arabic stay."""
-    return F.lower(F.regexp_replace(_col(c), NON_WORD, ""))
+    """Lowercase, then delete every character that is not a letter, number, underscore or
+    whitespace.  No trimming or space collapsing; accents and Arabic stay.  In this order
+    cleaning twice changes nothing: lowercasing some letters adds a mark to delete."""
+    return F.regexp_replace(F.lower(_col(c)), NON_WORD, "")
 
 
 def tokenize(c: Column | str, null_as_empty: bool = True) -> Column:

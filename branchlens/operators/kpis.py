@@ -61,7 +61,7 @@ def bank_rating_trend(staged: DataFrame, banks: DataFrame, period: str = "month"
 def sentiment_distribution(staged: DataFrame, banks: DataFrame) -> DataFrame:
     """Count and share of each label per bank, plus one ``(all)`` row per label over
     all staged reviews counted once."""
-    per_place = staged.groupBy("banque_id", "sentiment").agg(F.count(F.lit(1)).alias("reviews"))
+    per_place = staged.groupBy("banque_id", F.lower("sentiment").alias("sentiment")).agg(F.count(F.lit(1)).alias("reviews"))
     per_bank = attribute_to_banks(per_place, banks).groupBy("bank_name", "sentiment").agg(
         F.sum("reviews").alias("reviews"))
     overall = (per_place.groupBy("sentiment").agg(F.sum("reviews").alias("reviews"))

@@ -58,12 +58,6 @@ def _is_caps(w: Column) -> Column:
     return (w == F.upper(w)) & (w != F.lower(w))
 
 
-# Lexicons up to this many words (a full valence lexicon has under ten thousand) are
-# applied inside each row as a map, so scoring needs no shuffle; larger ones
-# are joined to the exploded words.
-INLINE_MAX_WORDS = 10_000
-
-
 def _emphasis(text: Column, s: Column) -> Column:
     q = _count(text, "?")
     bonus = (F.least(_count(text, "!"), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_BOOST
@@ -80,58 +74,8 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     """One row per input row: id, the ``keep`` columns, ``score`` in [-1, 1] (4 places)
     and ``sentiment``.  Kept columns save a join back to the input on id.
 
-    A lexicon of at most ``INLINE_MAX_WORDS`` words (checked by a count) is applied
-    within each row, with no shuffle; a larger one is joined to the exploded words."""
-    words_and_valences = lexicon.select("token", "valence")
-    if words_and_valences.count() <= INLINE_MAX_WORDS:
-        entries = words_and_valences.collect()
-        return _score_per_row(df, {r["token"]: float(r["valence"]) for r in entries}, text_col, id_col,
-                              boosters, dampeners, negators, keep)
-    return _score_by_join(df, lexicon, text_col, id_col, boosters, dampeners, negators, keep)
-
-
-def _score_per_row(df: DataFrame, valences: dict, text_col: str, id_col: str,
-                   boosters, dampeners, negators, keep=()) -> DataFrame:
-    """The rules as array expressions over each row's words, the lexicon as a map."""
-    text = F.col(text_col)
-    lexmap = F.create_map(*[x for k, v in sorted(valences.items()) for x in (F.lit(k), F.lit(v))]) \
-        if valences else F.create_map().cast("map<string,double>")
-    boosters_a = F.array(*[F.lit(w) for w in boosters])
-    dampeners_a = F.array(*[F.lit(w) for w in dampeners])
-    negators_a = F.array(*[F.lit(w) for w in negators])
-    w = F.col("_w")
-    lw = F.col("_lw")
-    n = F.size(w)
-    caps = F.size(F.filter(w, _is_caps))
-    cap_diff = (caps > 0) & (caps < n)
-    but = F.array_position(lw, CONTRAST)
-
-    def valence(i: Column) -> Column:
-        word = F.element_at(w, i)
-        v0 = F.try_element_at(lexmap, F.element_at(lw, i))
-        sign = F.signum(v0)
-        v = v0 + F.when(cap_diff & _is_caps(word), sign * CAPS_BOOST).otherwise(0.0)
-        for j, scale in enumerate(DISTANCE_SCALES, start=1):
-            prev = F.when(i - j >= 1, F.element_at(lw, i - j))
-            v = (v + F.when(F.array_contains(boosters_a, prev), sign * BOOST * scale)
-                 .when(F.array_contains(dampeners_a, prev), -sign * BOOST * scale).otherwise(0.0))
-        for j in range(1, len(DISTANCE_SCALES) + 1):
-            prev = F.when(i - j >= 1, F.element_at(lw, i - j))
-            v = v * F.when(F.array_contains(negators_a, prev), NEGATION).otherwise(1.0)
-        return v * F.when(but == 0, 1.0).when(i < but, BEFORE_BUT).when(i > but, AFTER_BUT).otherwise(1.0)
-
-    positions = F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
-    values = F.filter(F.transform(positions, valence), lambda x: x.isNotNull())
-    s = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    scored = (spread(df.select(id_col, text_col, *keep)).withColumn("_w", words(text))
-              .withColumn("_lw", F.transform("_w", F.lower)))
-    score = _squash(_emphasis(text, s))
-    return scored.select(id_col, *keep, score.alias("score")).withColumn("sentiment", sentiment_label("score"))
-
-
-def _score_by_join(df: DataFrame, lexicon: DataFrame, text_col: str, id_col: str,
-                   boosters, dampeners, negators, keep=()) -> DataFrame:
-    """The rules over exploded words joined to the lexicon, summed per review."""
+    The exploded words are joined to the lexicon and their valences summed per review, so
+    the time per review doesn't depend on the lexicon's size."""
     text = F.col(text_col)
     base = spread(df.select(id_col, text_col, *keep)).withColumn("_w", words(text))
     base = base.withColumns({

@@ -79,24 +79,6 @@ def fact_reviews(stg_reviews: DataFrame, stg_branches: DataFrame, sentiments: Da
                     "bank_id", "branch_id", "location_id", "sentiment_id"))
 
 
-def fact_reviews_as_written(stg_reviews: DataFrame, stg_branches: DataFrame, sentiments: DataFrame) -> DataFrame:
-    """The fact as the original model joins it: the branch dimension on the cleaned
-    branch *name* (many-to-many) and the location on its hash compared with the raw
-    place id (never equal, so ``location_id`` is always NULL).
-
-    Kept to reproduce and measure that behaviour; the name join emits every pair of
-    places sharing a name, which is the defect itself."""
-    s = stg_branches.select(F.col("place_id").alias("banque_id"), F.col("branch_name").alias("_name"))
-    bank = stg_branches.select(F.col("place_id").alias("banque_id"), F.col("place_id").alias("bank_id"))
-    branch = dim_branch(stg_branches).select("branch_id", F.col("branch_name").alias("_name"))
-    rows = (stg_reviews.join(s, "banque_id", "left")
-            .join(bank, "banque_id", "left")
-            .join(branch, "_name", "left"))
-    rows = rows.join(sentiments, F.lower(rows["sentiment"]) == sentiments["sentiment_label"], "left")
-    return rows.select(F.col("id").alias("review_id"), "note", "date_review", "bank_id", "branch_id",
-                       F.lit(None).cast("string").alias("location_id"), "sentiment_id")
-
-
 def fact_inflation(stg_reviews: DataFrame, stg_branches: DataFrame) -> DataFrame:
     """Fact rows per staged review under the name join and under the place join,
     computed from per-name and per-place counts without building either fact."""

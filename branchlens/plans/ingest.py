@@ -57,16 +57,16 @@ ATTACH_PLACE_DETAILS_SQL = f"""WITH {_PAIRS_SQL}
 SELECT query, hit_fetched_at, place_id, r.author_name, r.rating, r.text, r.time FROM pairs"""
 
 
-def flatten_reviews_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reviews with their search context, also written as one header CSV file."""
+def wide_review_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews with their search context, also written as header CSV files."""
     wide = ingest.reviews_wide(read_table(spark, tables_dir, "place_search"),
                                read_table(spark, tables_dir, "place_details"),
                                read_table(spark, tables_dir, "search_queries"))
-    write_csv(wide, f"{job_dir(spark, 'flatten_reviews_wide')}/reviews_wide.csv", single_file=True)
+    write_csv(wide, f"{job_dir(spark, 'wide_review_csv_files')}/reviews_wide")
     return wide
 
 
-FLATTEN_REVIEWS_WIDE_SQL = f"""WITH {_PAIRS_SQL}
+WIDE_REVIEW_CSV_FILES_SQL = f"""WITH {_PAIRS_SQL}
 SELECT q.bank_name AS bank, p.name AS branch, p.formatted_address AS address, p.r.text AS review,
        p.r.rating AS rating, p.r.time AS review_date
 FROM pairs p LEFT JOIN search_queries q ON q.query = p.query"""

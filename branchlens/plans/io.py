@@ -65,9 +65,9 @@ CSV_BRANCH_ROUNDTRIP_SQL = "SELECT place_id, bank_name, branch_name, address, la
 
 
 def handoff_csv(enriched: DataFrame, path: str) -> DataFrame:
-    """Hands enriched reviews to the loading step through one header CSV file and
+    """Hands enriched reviews to the loading step through header CSV files and
     reads them back with the explicit enriched schema."""
-    csv_io.write_csv(enriched.select(*ENRICHED_SCHEMA.fieldNames()), path, single_file=True)
+    csv_io.write_csv(enriched.select(*ENRICHED_SCHEMA.fieldNames()), path)
     return csv_io.read_csv(enriched.sparkSession, path, ENRICHED_SCHEMA)
 
 
@@ -78,6 +78,7 @@ def reload_enriched(enriched: DataFrame, table: ReloadableTable) -> DataFrame:
 
 
 def export_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Exports the fact to one quoted CSV file and reads its records back as text."""
-    csv_io.export_csv(fact.select(*FACT_EXPORT_COLUMNS), path)
-    return csv_io.read_export(fact.sparkSession, path, FACT_EXPORT_COLUMNS)
+    """Exports the fact to header CSV files, written in parallel, and reads them back."""
+    fact = fact.select(*FACT_EXPORT_COLUMNS)
+    csv_io.write_csv(fact, path)
+    return csv_io.read_csv(fact.sparkSession, path, fact.schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Microseconds and the offset are written, so timestamps read back exactly.
@@ -21,54 +20,13 @@ _READ = dict(_COMMON, multiLine="true", ignoreLeadingWhiteSpace="false", ignoreT
              nullValue=_READ_NULL_MARKER, mode="FAILFAST")
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> str:
-    """Header CSV, comma separated, quotes doubled, no whitespace trimming.
-
-    With ``single_file`` the rows are gathered into one file for tools that want
-    exactly one; that last write runs in one task."""
-    out = df.repartition(1) if single_file else df
-    out.write.mode(mode).options(**_WRITE).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Header CSV, comma separated, quotes doubled, no whitespace trimming.  Files are written in
+    parallel, each with a header."""
+    df.write.mode(mode).options(**_WRITE).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a header CSV written by :func:`write_csv` with an explicit schema."""
     return spark.read.schema(schema).options(**_READ).csv(path)
-
-
-def _quoted_text(df: DataFrame, timestamp_format: str) -> DataFrame:
-    """Every value as text wrapped in double quotes with inner quotes doubled; NULL
-    stays NULL.  Timestamps are formatted in UTC whatever the session time zone."""
-    session_tz = df.sparkSession.conf.get("spark.sql.session.timeZone")
-    cols = []
-    for field in df.schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.TimestampType):
-            text = F.date_format(F.to_utc_timestamp(c, session_tz), timestamp_format)
-        else:
-            text = c.cast("string")
-        cols.append(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')).alias(field.name))
-    return df.select(*cols)
-
-
-def export_csv(df: DataFrame, path: str, timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> str:
-    """Exports one dashboard CSV file: UTF-8, comma, LF, a plain header, every
-    non-NULL field quoted with inner quotes doubled, NULL as an empty field.
-
-    Lines are built with Spark expressions and written as text, because the CSV
-    writer would quote NULL fields too.  The header is sorted before the records
-    inside the single output partition."""
-    quoted = _quoted_text(df, timestamp_format)
-    line = F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in quoted.columns])
-    records = quoted.select(F.lit(1).alias("_k"), line.alias("value"))
-    header = df.sparkSession.createDataFrame([(0, ",".join(df.columns))], "_k int, value string")
-    (header.unionByName(records).repartition(1).sortWithinPartitions("_k").select("value")
-     .write.mode("errorifexists").option("lineSep", "\n").option("encoding", "UTF-8").text(path))
-    return path
-
-
-def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Reads an exported CSV back with every column as text, an empty field as NULL."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(header="true", quote='"', escape='"', multiLine="true",
-                                             encoding="UTF-8").csv(path)

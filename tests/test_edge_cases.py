@@ -124,15 +124,13 @@ def _fact_inputs(spark):
     return stg_r, stg_b, star.dim_sentiment(stg_r)
 
 
-def test_fact_by_place_and_as_written(spark):
+def test_fact_by_place_and_inflation(spark):
     stg_r, stg_b, dims = _fact_inputs(spark)
     fact = {r["review_id"]: r for r in star.fact_reviews(stg_r, stg_b, dims).collect()}
     assert len(fact) == 2
     assert fact[1]["bank_id"] == fact[1]["branch_id"] == "P1"
     assert fact[1]["location_id"] == "5f2b9323c39ee3c861a7b382d205c3d3"
     assert fact[2]["bank_id"] is None and fact[2]["branch_id"] is None and fact[2]["location_id"] is None
-    written = star.fact_reviews_as_written(stg_r, stg_b, dims).where("review_id = 1").collect()
-    assert len(written) == 2 and all(r["location_id"] is None for r in written)
     inflation = {r["review_id"]: r for r in star.fact_inflation(stg_r, stg_b).collect()}
     assert inflation[1]["rows_as_written"] == 2 and inflation[1]["rows_by_place"] == 1
     assert inflation[2]["rows_as_written"] == 1
@@ -185,17 +183,6 @@ def test_csv_roundtrip_keeps_values(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
-def test_export_quotes_every_field(spark):
-    df = spark.createDataFrame([("a,\"b\"\nc", None, 5)], "s string, n string, i int")
-    back = None
-    path = os.path.join(scratch(), "e")
-    csv_io.export_csv(df, path)
-    files = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(files) == 1
-    text = open(os.path.join(path, files[0]), encoding="utf-8").read()
-    assert text == 's,n,i\n"a,""b""\nc",,"5"\n'
-
-
 def test_reloadable_table_keeps_views_and_survives_failure(spark):
     name = "t_" + os.path.basename(scratch()).replace("-", "_")
     table = ReloadableTable(spark, name, scratch())
@@ -274,3 +261,8 @@ def test_field_or_default_and_replace_table(spark):
     replace_table(spark.createDataFrame([(1, "a")], "id long, s string"), name, root)
     out = replace_table(spark.createDataFrame([(2.5,)], "x double"), name, root)
     assert out.columns == ["x"] and out.count() == 1
+
+
+def test_cleaning_twice_changes_nothing(spark):
+    df = spark.createDataFrame([("İstanbul, L'Agence!",)], "s string").select(clean_text("s").alias("s"))
+    assert df.first()["s"] == df.select(clean_text("s")).first()[0] == "istanbul lagence"

@@ -9,7 +9,7 @@ CASES = [
     (ingest.flatten_places, ingest.FLATTEN_PLACES_SQL),
     (ingest.flatten_reviews, ingest.FLATTEN_REVIEWS_SQL),
     (ingest.attach_place_details, ingest.ATTACH_PLACE_DETAILS_SQL),
-    (ingest.flatten_reviews_wide, ingest.FLATTEN_REVIEWS_WIDE_SQL),
+    (ingest.wide_review_csv_files, ingest.WIDE_REVIEW_CSV_FILES_SQL),
     (ingest.first_five_hits, ingest.FIRST_FIVE_HITS_SQL),
     (ingest.branches_within_radius, ingest.BRANCHES_WITHIN_RADIUS_SQL),
     (ingest.nearby_branch_reviews, ingest.NEARBY_BRANCH_REVIEWS_SQL),

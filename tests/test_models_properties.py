@@ -129,15 +129,3 @@ def test_topic_share_by_bank_sums_to_one(spark, sf001):
     for r in rows:
         per_bank[r["bank_name"]] = per_bank.get(r["bank_name"], 0.0) + r["share"]
     assert rows and all(abs(v - 1) < 1e-9 for v in per_bank.values())
-
-
-def test_join_path_equals_per_row_path(spark, sf001):
-    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
-    lexicon = spark.read.parquet(f"{sf001}/sentiment_lexicon.parquet")
-    per_row = S._score_per_row(reviews, {r["token"]: r["valence"] for r in lexicon.collect()}, "commentaire", "id",
-                               S.BOOSTERS, S.DAMPENERS, S.NEGATORS)
-    joined = S._score_by_join(reviews, lexicon, "commentaire", "id", S.BOOSTERS, S.DAMPENERS, S.NEGATORS)
-    a = {r["id"]: (r["score"], r["sentiment"]) for r in per_row.collect()}
-    b = {r["id"]: (r["score"], r["sentiment"]) for r in joined.collect()}
-    assert a.keys() == b.keys()
-    assert all(abs(a[i][0] - b[i][0]) < 1e-9 and a[i][1] == b[i][1] for i in a)
