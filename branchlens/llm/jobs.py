@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     the labels held out (one in five)."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").where(_fold(5) != 0)
-    model = quality.fit_quality_model(docs.join(labels, "doc_id"))
+    model = quality.fit_quality_model(docs, labels)
     return quality.score_quality(docs, model).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

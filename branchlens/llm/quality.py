@@ -78,16 +78,22 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 8, epoc
     return QualityModel(vectors @ (output[1] - output[0]), float(bias[1] - bias[0]))
 
 
-def fit_quality_model(docs: DataFrame, label_col: str = "quality", text_col: str = "text",
-                      most_texts: int = 6000) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality",
+                      text_col: str = "text", most_texts: int = 6000) -> QualityModel:
     """A model from about ``most_texts`` labelled texts (1: good, 0: bad), chosen by hash.
 
-    Training runs in one task, whose input that bound keeps small.  Rows without text or
+    Labels are chosen first and sent to the documents, so that only chosen texts move.
+    Training runs in one task, whose input that bound keeps small.  An id that repeats is
+    learnt once for each of its labels, with its smallest text.  Rows without id, text or
     label are left out; without any labelled text every score is 0.5."""
-    labelled = docs.select(F.col(f"`{text_col}`").alias("text"), F.col(f"`{label_col}`").cast("int").alias("label")).dropna()
-    share = min(1.0, most_texts / max(1, labelled.count()))
-    chosen = (labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53)))
-              .where(F.col("draw") < share).repartition(1).sortWithinPartitions("draw", "label"))
+    known = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
+             .dropna().distinct())
+    share = min(1.0, most_texts / max(1, known.count()))
+    known = (known.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", "label"), 11) / F.lit(float(1 << 53)))
+             .where(F.col("draw") < share))
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna()
+    chosen = (texts.join(F.broadcast(known), "id").groupBy("draw", "id", "label").agg(F.min("text").alias("text"))
+              .repartition(1).sortWithinPartitions("draw", "id", "label"))
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         samples = []
