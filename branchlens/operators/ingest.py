@@ -9,7 +9,6 @@ from branchlens.functions.geo import haversine_m, latitude_band
 from branchlens.functions.text import tokenize
 from branchlens.functions.time import epoch_to_timestamp, timestamp_to_epoch, week_start
 from branchlens.operators.ids import assign_increasing_ids
-from branchlens.operators.parallel import checked_broadcast
 
 # Name given to a place known only from its reviews.
 UNKNOWN_PLACE_NAME = "Banque inconnue"
@@ -60,10 +59,9 @@ def history_records(reviews: DataFrame) -> DataFrame:
 def latest_in_week(details: DataFrame) -> DataFrame:
     """Details responses at the latest fetch time of their place and UTC week; all
     rows tied at that time are kept."""
-    w = Window.partitionBy("place_id", "_week")
-    return (details.withColumn("_week", week_start("fetched_at"))
-            .withColumn("_latest", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("_latest")).drop("_latest"))
+    weeks = details.withColumn("_week", week_start("fetched_at"))
+    latest = weeks.groupBy("place_id", "_week").agg(F.max("fetched_at").alias("fetched_at"))
+    return weeks.join(latest, ["place_id", "_week", "fetched_at"], "left_semi")
 
 
 def attach_details(search: DataFrame, details: DataFrame) -> DataFrame:
@@ -83,7 +81,7 @@ def reviews_wide(search: DataFrame, details: DataFrame, queries: DataFrame) -> D
     """Reviews with their search context: searched brand, hit name and address."""
     pairs = attach_details(search, details)
     # The query list is a hand-written table (one row per brand and city).
-    brands = checked_broadcast(queries.select("query", F.col("bank_name").alias("bank")))
+    brands = queries.select("query", F.col("bank_name").alias("bank"))
     return pairs.join(brands, "query", "left").select(
         "bank", F.col("name").alias("branch"), F.col("formatted_address").alias("address"),
         F.col("text").alias("review"), "rating", F.col("time").alias("review_date"))
@@ -232,7 +230,7 @@ def search_hit_quality(search: DataFrame, queries: DataFrame) -> DataFrame:
     """Per query: responses, hits, distinct places, and hits whose name lacks a token
     of the searched brand (NULL when the query is not in the query list)."""
     # The query list is a hand-written table.
-    brands = checked_broadcast(queries.select("query", tokenize("bank_name").alias("_btok")))
+    brands = queries.select("query", tokenize("bank_name").alias("_btok"))
     hits = search_hits(search).join(brands, "query", "left")
     off = F.col("name").isNull() | (F.size(F.array_except("_btok", tokenize("name"))) > 0)
     per_hit = hits.groupBy("query").agg(
@@ -240,7 +238,7 @@ def search_hit_quality(search: DataFrame, queries: DataFrame) -> DataFrame:
         F.count(F.when(F.col("_btok").isNotNull() & off, 1)).alias("_off"))
     responses = search.groupBy("query").agg(F.count(F.lit(1)).alias("responses"))
     known = queries.select("query", F.lit(1).alias("_listed"))
-    out = responses.join(per_hit, "query", "left").join(checked_broadcast(known), "query", "left")
+    out = responses.join(per_hit, "query", "left").join(known, "query", "left")
     return out.select(
         "query", "responses", F.coalesce("hits", F.lit(0)).alias("hits"),
         F.coalesce("places", F.lit(0)).alias("places"),

@@ -3,10 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast to the tasks that use them.
-BROADCAST_MAX_ROWS = 5_000_000
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -24,13 +20,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows;
-    otherwise unchanged, so the join shuffles (with adaptive skew splitting).
-
-    Meant for stored lookup tables, where the count reads little more than file
-    footers; tables computed in the same plan are left to adaptive execution, which
-    broadcasts a join side once its real size is known."""
-    return F.broadcast(df) if df.count() <= max_rows else df

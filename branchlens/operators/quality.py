@@ -77,12 +77,11 @@ def places_without_reviews(branches: DataFrame, staged: DataFrame) -> DataFrame:
 def duplicate_review_report(reviews: DataFrame, keys: Sequence[str] = REVIEW_KEY) -> DataFrame:
     """Per place: rows, re-fetched copies, and copies whose rating differs from the
     kept (lowest-id) copy; NULL against a value counts as different."""
-    w = Window.partitionBy(*keys).orderBy(F.col("id").asc_nulls_last())
-    marked = (reviews.withColumn("_rank", F.row_number().over(w))
-              .withColumn("_kept_note", F.first("note").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    is_copy = F.col("_rank") > 1
-    edited = is_copy & ~F.col("note").eqNullSafe(F.col("_kept_note"))
+    # One row per key and rating, so that many copies of one review never meet in a task.
+    per_note = reviews.groupBy(*keys, "note").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_id"))
+    w = Window.partitionBy(*keys).orderBy(F.col("_id").asc_nulls_last())
+    marked = per_note.withColumn("_kept", F.row_number().over(w) == 1)
     per_place = marked.groupBy("banque_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count(F.when(is_copy, 1)).alias("copies"),
-        F.count(F.when(edited, 1)).alias("edited"))
+        F.sum("_n").alias("rows"), (F.sum("_n") - F.count(F.when(F.col("_kept"), 1))).alias("copies"),
+        F.coalesce(F.sum(F.when(~F.col("_kept"), F.col("_n"))), F.lit(0)).alias("edited"))
     return per_place.where(F.col("copies") > 0)

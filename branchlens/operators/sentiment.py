@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from branchlens.functions.labels import sentiment_label
 from branchlens.functions.text import SPACES, WHITESPACE_CLASS
-from branchlens.operators.parallel import checked_broadcast, spread
+from branchlens.operators.parallel import spread
 
 # Rule constants.
 CAPS_BOOST = 0.733
@@ -86,7 +86,7 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     exploded = base.select(id_col, "_w", "_n", "_caps", "_but",
                            F.posexplode("_w").alias("_pos", "_word"))
     # Broadcast after a count when it fits; otherwise joined by a shuffle on the word.
-    lex = checked_broadcast(lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v")))
+    lex = lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v"))
     hits = exploded.join(lex, F.lower(exploded["_word"]) == lex["_lw"])
     v = F.col("_v")
     sign = F.signum(v)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchlens.functions.labels import topic_label
 from branchlens.functions.text import tokenize
 from branchlens.operators.ids import assign_increasing_ids
-from branchlens.operators.parallel import checked_broadcast, spread
+from branchlens.operators.parallel import spread
 
-# MLlib keeps the vocabulary and the k x V topic matrix on the driver; this bounds V.
-DEFAULT_VOCAB_CAP = 262_144
+# Words are hashed to at most this many features, so that MLlib's topics x features matrix
+# on the driver stays bounded however many distinct words there are.
+FEATURES = 1 << 18
 
 
 def comment_tokens(reviews: DataFrame, text_col: str = "commentaire", id_col: str = "id") -> DataFrame:
@@ -38,11 +39,22 @@ def bag_of_words(tokens: DataFrame, vocab: DataFrame, id_col: str = "id") -> Dat
     return per_doc.join(vocab.select("token", "term_id"), "token").select(id_col, "term_id", "count")
 
 
-def term_vectors(tokens: DataFrame, vocab_cap: int = DEFAULT_VOCAB_CAP) -> tuple[DataFrame, CountVectorizerModel]:
-    """Sparse term-count vectors per review (column ``features``) and the fitted vectorizer."""
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_cap, minDF=1.0)
-    model = cv.fit(tokens)
-    return model.transform(tokens), model
+def _feature(token: Column, features: int = FEATURES) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(features)).cast("string")
+
+
+def with_features(tokens: DataFrame, features: int = FEATURES) -> DataFrame:
+    """``tokens`` with the hashed feature of every word (column ``hashed``)."""
+    return tokens.withColumn("hashed", F.transform("tokens", lambda t: _feature(t, features)))
+
+
+def term_vectors(tokens: DataFrame, features: int = FEATURES) -> tuple[DataFrame, CountVectorizerModel]:
+    """Sparse counts per review (column ``features``) and the fitted vectorizer.  Every word
+    counts: words that hash to the same feature are added up, and only features in use
+    get a place in the vectors."""
+    hashed = with_features(tokens, features)
+    model = CountVectorizer(inputCol="hashed", outputCol="features", vocabSize=features, minDF=1.0).fit(hashed)
+    return model.transform(hashed), model
 
 
 def fit_topics(vectors: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> LocalLDAModel:
@@ -68,23 +80,26 @@ def dominant_topic(mixtures: DataFrame, id_col: str = "id") -> DataFrame:
     return mixtures.select(id_col, topic_label(best).alias("topic"))
 
 
-def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, n: int = 10) -> DataFrame:
+def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, tokens: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of every topic with their weights, as
-    (topic, rank, term, weight).
-
-    ``describeTopics`` gives k rows of term indexes; only those k x n indexes are
-    looked up in the vectorizer's vocabulary, which MLlib keeps on the driver."""
+    (topic, rank, term, weight).  A feature is named by its most frequent word in
+    ``tokens``, the first in code-point order on ties."""
     described = model.describeTopics(n)
-    vocab = cv_model.vocabulary
-    rows = [(int(r["topic"]), rank + 1, vocab[int(i)], float(w))
+    used = cv_model.vocabulary
+    # At most k x n rows.
+    rows = [(int(r["topic"]), rank + 1, used[int(i)], float(w))
             for r in described.collect() for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
-    return described.sparkSession.createDataFrame(rows, "topic int, rank int, term string, weight double")
+    heavy = described.sparkSession.createDataFrame(rows, "topic int, rank int, feature string, weight double")
+    words = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    names = (words.withColumn("feature", _feature(F.col("term")))
+             .join(F.broadcast(heavy.select("feature").distinct()), "feature", "left_semi")
+             .groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("less"), "term"))["term"].alias("term")))
+    return heavy.join(names, "feature").select("topic", "rank", "term", "weight")
 
 
 def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic") -> DataFrame:
     """Adds ``topic_name`` from a (topic, name) table by exact label; unmapped
-    labels, 'Inconnu' included, get NULL.  The names table is a short hand-written
-    list, broadcast after a count."""
-    mapping = checked_broadcast(names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name")))
+    labels, 'Inconnu' included, get NULL."""
+    mapping = names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name"))
     return labelled.join(mapping, topic_col, "left")
 

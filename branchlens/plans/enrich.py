@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from branchlens.operators import kpis, language, sentiment, staging, topics
 from branchlens.operators.banks import place_banks
 from branchlens.plans import io, model
-from branchlens.operators.parallel import checked_broadcast
 from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
 from branchlens.session import job_dir
 from branchlens.sources import fs, model_store
@@ -187,7 +186,7 @@ def bag_of_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = topics.comment_tokens(read_table(spark, tables_dir, "reviews"))
     vocab_path = f"{job_dir(spark, 'bag_of_words')}/vocabulary"
     topics.vocabulary(tokens).write.parquet(vocab_path)
-    vocab = checked_broadcast(spark.read.parquet(vocab_path))
+    vocab = spark.read.parquet(vocab_path)
     return topics.bag_of_words(tokens, vocab)
 
 
@@ -195,12 +194,11 @@ BAG_OF_WORDS_SQL = f"""WITH {_VOCAB_CTE}
 SELECT tk.id, voc.term_id, count(*) AS count FROM tk JOIN voc ON voc.token = tk.token GROUP BY 1, 2"""
 
 
-def topic_model_dir(spark: SparkSession, tables_dir: str, k: int, passes: int, seed: int,
-                    vocab_cap: int = topics.DEFAULT_VOCAB_CAP) -> str:
+def topic_model_dir(spark: SparkSession, tables_dir: str, k: int, passes: int, seed: int) -> str:
     """Where the topic model fit on this review table with these settings is kept,
     so that later jobs infer from the fitted model instead of fitting again."""
     return model_store.model_dir(spark, "topic_models", table_path(tables_dir, "reviews"),
-                                 f"{k}|{passes}|{seed}|{vocab_cap}")
+                                 f"{k}|{passes}|{seed}|hashed {topics.FEATURES}")
 
 
 class TopicRun:
@@ -210,19 +208,21 @@ class TopicRun:
     ``refit``), and a newly fitted one is saved there if none is."""
 
     def __init__(self, reviews: DataFrame, k: int = 4, passes: int = 10, seed: int = 42,
-                 vocab_cap: int = topics.DEFAULT_VOCAB_CAP, store: str | None = None, refit: bool = False):
-        spark = reviews.sparkSession
-        tokens = topics.comment_tokens(reviews)
-        stored = store is not None and fs.exists(spark, f"{store}/lda/metadata")
+                 store: str | None = None, refit: bool = False):
+        self.tokens = topics.comment_tokens(reviews)
+        stored = store is not None and fs.exists(reviews.sparkSession, f"{store}/lda/metadata")
         if stored and not refit:
             self.vectorizer = CountVectorizerModel.load(f"{store}/vectorizer")
             self.model = LocalLDAModel.load(f"{store}/lda")
-            self.vectors = self.vectorizer.transform(tokens)
+            self.vectors = self.vectorizer.transform(topics.with_features(self.tokens))
             return
-        vectors, self.vectorizer = topics.term_vectors(tokens, vocab_cap)
+        self.vectors, self.vectorizer = topics.term_vectors(self.tokens)
         # LDA passes over the vectors once per iteration.
-        self.vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
-        self.model = topics.fit_topics(self.vectors, k, passes, seed)
+        self.vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self.model = topics.fit_topics(self.vectors, k, passes, seed)
+        finally:
+            self.vectors.unpersist()
         if store is not None and not stored:
             self.save(store)
 
@@ -233,7 +233,7 @@ class TopicRun:
         return topics.dominant_topic(self.mixtures())
 
     def top_terms(self, n: int = 10) -> DataFrame:
-        return topics.top_terms(self.model, self.vectorizer, n)
+        return topics.top_terms(self.model, self.vectorizer, self.tokens, n)
 
     def save(self, path: str) -> str:
         staged = model_store.staging_dir(path)

@@ -10,7 +10,7 @@ from branchlens.operators.ids import assign_increasing_ids
 from branchlens.plans.sql import tokens_sql
 from branchlens.session import job_dir
 from branchlens.sources.csv_io import write_csv
-from branchlens.sources.json_io import write_json_array
+from branchlens.sources.json_io import write_json_lines
 from branchlens.sources.tables_io import append_rows
 from branchlens.tables import read_table
 
@@ -185,7 +185,7 @@ SELECT (SELECT coalesce(max(id), 0) FROM reviews) + row_number() OVER (
 def daily_ingest(details: DataFrame, places: DataFrame, reviews: DataFrame, out_dir: str) -> DataFrame:
     """The daily load: places known only from their reviews are registered under
     the placeholder name, every fetched review is appended with new ids, and the
-    flattened batch is archived as a JSON array snapshot.  Returns the new places."""
+    flattened batch is archived as a JSON snapshot.  Returns the new places."""
     spark = details.sparkSession
     batch = ingest.review_batch(details)
     new_places = (batch.select(F.col("banque_id").alias("id")).distinct()
@@ -194,7 +194,7 @@ def daily_ingest(details: DataFrame, places: DataFrame, reviews: DataFrame, out_
                           F.lit(None).cast("string").alias("location")))
     append_rows(new_places, f"{out_dir}/places")
     append_rows(ingest.number_batch(batch, ingest.max_id(reviews)), f"{out_dir}/reviews")
-    write_json_array(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot")
+    write_json_lines(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot")
     return spark.read.parquet(f"{out_dir}/places")
 
 

@@ -36,7 +36,7 @@ FACT_EXPORT_COLUMNS = ["review_id", "note", "date_review", "bank_id", "branch_id
 def json_history_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fetched batch written as a JSON history and read back with its schema."""
     batch = ingest.flatten_reviews(read_table(spark, tables_dir, "place_details"))
-    path = json_io.write_json_array(batch, f"{job_dir(spark, 'json_history_roundtrip')}/history")
+    path = json_io.write_json_lines(batch, f"{job_dir(spark, 'json_history_roundtrip')}/history")
     return json_io.read_json_history(spark, path)
 
 
@@ -50,7 +50,7 @@ def append_history(batch: DataFrame, history_path: str) -> DataFrame:
 
     Earlier files are never rewritten; a missing or corrupt history reads as empty."""
     spark = batch.sparkSession
-    json_io.write_json_array(batch.select(*json_io.HISTORY_SCHEMA.fieldNames()), history_path, mode="append")
+    json_io.write_json_lines(batch.select(*json_io.HISTORY_SCHEMA.fieldNames()), history_path, mode="append")
     return json_io.read_json_history(spark, history_path)
 
 

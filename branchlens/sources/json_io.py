@@ -1,12 +1,8 @@
-"""JSON history files: snapshots of fetched reviews as JSON arrays."""
+"""JSON history files: snapshots of fetched reviews, one JSON object per line."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchlens.sources import fs
@@ -21,28 +17,6 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def _as_json_array(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Turns a partition's JSON records into the lines of one JSON array: '[' before
-    # the first record, ',' before the others, ']' at the end.
-    first = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        body = ",".join(pdf["j"].tolist())
-        yield pd.DataFrame({"value": [("[" if first else ",") + body]})
-        first = False
-    if not first:
-        yield pd.DataFrame({"value": ["]"]})
-
-
-def write_json_array(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Writes rows as JSON arrays, one array per part file, UTF-8 with non-ASCII
-    text unescaped.  Records are encoded by Spark; the pandas step only joins them."""
-    records = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
-    records.mapInPandas(_as_json_array, "value string").write.mode(mode).text(path)
-    return path
-
-
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Writes rows as JSON Lines (one object per line), UTF-8 unescaped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
@@ -50,9 +24,10 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> s
 
 
 def read_json_history(spark: SparkSession, path: str, schema: T.StructType = HISTORY_SCHEMA,
-                      multi_line: bool = True) -> DataFrame:
+                      multi_line: bool = False) -> DataFrame:
     """Reads a history with an explicit schema.  A missing path, an empty file or a
-    truncated file yields no rows instead of an error or a spurious row."""
+    truncated file yields no rows instead of an error or a spurious row.  Lines hold an object or an array of objects; a file that is
+    one array over several lines needs ``multi_line``."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("multiLine", multi_line).option("mode", "DROPMALFORMED")

@@ -183,11 +183,13 @@ def insert_places_stream(search: DataFrame, places: DataFrame, added: str, check
 def append_reviews_stream(details: DataFrame, base_max_id: int, added: str, checkpoint: str) -> None:
     """Appends every fetched review, batch by batch, into the folder ``added``.
 
-    Ids are the base maximum plus the batch number in the high bits plus a rank in
-    (fetched_at, place_id, position) order, so a replayed batch gets the same ids
-    and replaces its earlier attempt."""
+    Each batch starts above the highest id of the batches before it and numbers its rows
+    in (fetched_at, place_id, position) order, so a replayed batch gets the same ids and
+    replaces its earlier attempt."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = ingest.number_batch(ingest.review_batch(batch), base_max_id + (batch_id << 32))
+        earlier = batches.read_committed(batch.sparkSession, added, BATCH_COL, before=batch_id)
+        highest = max(base_max_id, ingest.max_id(earlier)) if earlier is not None else base_max_id
+        rows = ingest.number_batch(ingest.review_batch(batch), highest)
         batches.write_attempt(rows, added, batch_id, BATCH_COL)
 
     run_available(details.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))

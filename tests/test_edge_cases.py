@@ -167,7 +167,7 @@ def test_json_history_keeps_text(spark):
     rows = [("P1", 5, 1700000000, "Ali", 'He said "ok" \\ then\nleft وكالة 😀'), ("P2", None, None, None, ""),
             ("P3", 1, 1, "x", None)]
     df = spark.createDataFrame(rows, json_io.HISTORY_SCHEMA)
-    path = json_io.write_json_array(df, os.path.join(scratch(), "h"))
+    path = json_io.write_json_lines(df, os.path.join(scratch(), "h"))
     back = json_io.read_json_history(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     text = "".join(open(os.path.join(path, f), encoding="utf-8").read() for f in os.listdir(path)
@@ -266,3 +266,18 @@ def test_field_or_default_and_replace_table(spark):
 def test_cleaning_twice_changes_nothing(spark):
     df = spark.createDataFrame([("İstanbul, L'Agence!",)], "s string").select(clean_text("s").alias("s"))
     assert df.first()["s"] == df.select(clean_text("s")).first()[0] == "istanbul lagence"
+
+
+def test_duplicate_report_counts_many_copies_of_one_review(spark):
+    rows = [(n, "P", 5 if n % 10 else None, None, None, "") for n in range(1, 1001)] + [(2000, "Q", 1, T0, "u", "once")]
+    got = quality.duplicate_review_report(spark.createDataFrame(rows, REVIEWS)).collect()
+    # The kept copy has id 1 and rating 5; every tenth copy has no rating.
+    assert [tuple(r) for r in got] == [("P", 1000, 999, 100)]
+
+
+def test_details_of_the_latest_fetch_in_a_week(spark):
+    later, next_week = T0 + dt.timedelta(hours=1), T0 + dt.timedelta(days=7)
+    rows = [("P", T0, None), ("P", later, None), ("P", later, None), ("P", next_week, None), ("Q", T0, None)]
+    latest = ingest.latest_in_week(spark.createDataFrame(rows, landed.PLACE_DETAILS_SCHEMA))
+    got = sorted((r["place_id"], r["fetched_at"]) for r in latest.collect())
+    assert got == [("P", later), ("P", later), ("P", next_week), ("Q", T0)]

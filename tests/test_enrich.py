@@ -73,7 +73,16 @@ def test_topics_separate_planted_vocabularies(spark):
     assert dom[1000] == dom[1001] == "Inconnu"
     mixtures = run.mixtures().where(F.col("id") < 60).collect()
     assert all(abs(sum(r["topic_mixture"]) - 1) < 1e-6 for r in mixtures)
-    assert run.top_terms(3).count() == 6
+    terms = {r["term"] for r in run.top_terms(3).collect()}
+    assert run.top_terms(3).count() == 6 and terms <= set((a[0] + " " + b[0]).split())
+
+
+def test_every_word_counts_in_topics(spark):
+    # Far more distinct words than features: none may be left out.
+    df = spark.createDataFrame([(n, [f"w{n}-{i}" for i in range(50)]) for n in range(40)], "id long, tokens array<string>")
+    values = F.unwrap_udt("features")["values"]
+    counts = topics.term_vectors(df, features=64)[0].select(F.aggregate(values, F.lit(0.0), lambda a, x: a + x).alias("n"))
+    assert {r["n"] for r in counts.collect()} == {50.0}
 
 
 def test_dominant_topic_ties_and_zeros(spark):
