@@ -108,3 +108,13 @@ def test_templates_hide_values():
     first, _ = decontamination.template("A train takes Anna 12 km in 3 hours.", words)
     other, _ = decontamination.template("A train takes Boris 45 miles in 7 minutes.", words)
     assert first.tolist() == other.tolist()
+
+
+def test_quality_model_learns_from_odd_rows(spark):
+    docs = spark.createDataFrame([(n, "fine words here" if n % 2 else "bad bad bad") for n in range(40)]
+                                 + [(1, "fine words here"), (None, "x"), (50, None), (51, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)] + [(1, 1), (None, 1), (50, 1), (51, 0), (60, None)],
+                                   "doc_id long, quality int")
+    model = quality.fit_quality_model(docs, labels)
+    assert quality.quality("fine words here", model) > 0.5 > quality.quality("bad bad bad", model)
+    assert quality.quality("any", quality.fit_quality_model(docs, labels.limit(0))) == 0.5
