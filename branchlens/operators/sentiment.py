@@ -77,7 +77,8 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     The exploded words are joined to the lexicon and their valences summed per review, so
     the time per review doesn't depend on the lexicon's size."""
     text = F.col(text_col)
-    base = spread(df.select(id_col, text_col, *keep)).withColumn("_w", words(text))
+    columns = list(dict.fromkeys((id_col, text_col, *keep)))
+    base = spread(df.select(*columns)).withColumn("_w", words(text))
     base = base.withColumns({
         "_n": F.size("_w"),
         "_caps": F.size(F.filter("_w", _is_caps)),
@@ -106,6 +107,6 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
     but = F.col("_but")
     v = v * F.when(but == 0, 1.0).when(idx < but, BEFORE_BUT).when(idx > but, AFTER_BUT).otherwise(1.0)
     sums = hits.select(id_col, v.alias("_val")).groupBy(id_col).agg(F.sum("_val").alias("_s"))
-    joined = base.select(id_col, text_col, *keep).join(sums, id_col, "left")
+    joined = base.select(*columns).join(sums, id_col, "left")
     score = _squash(_emphasis(F.col(text_col), F.coalesce(F.col("_s"), F.lit(0.0))))
     return joined.select(id_col, *keep, score.alias("score")).withColumn("sentiment", sentiment_label("score"))

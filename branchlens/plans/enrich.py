@@ -12,7 +12,7 @@ from branchlens.operators import kpis, language, sentiment, staging, topics
 from branchlens.operators.banks import place_banks
 from branchlens.plans import io, model
 from branchlens.plans.sql import PLACE_BANKS_CTE, STAGED_REVIEWS_CTE, tokens_sql
-from branchlens.session import job_dir
+from branchlens.session import job_dir, shared_root
 from branchlens.sources import fs, model_store
 from branchlens.sources.tables_io import ReloadableTable
 from branchlens.tables import read_table, table_path
@@ -99,18 +99,25 @@ LANGUAGE_MODEL_HOLDOUT_ACCURACY_SQL = (
     "FROM test JOIN pred ON pred._id = test.sample_id GROUP BY test.lang")
 
 
+def stored_staged_reviews(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """These columns of the staged reviews, written to the shared folder: scoring reads its
+    input more than once, and finding first copies shuffles every review."""
+    path = f"{job_dir(spark, 'staged_reviews')}/rows"
+    staging.staged_review_rows(read_table(spark, tables_dir, "reviews")).select(*columns).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def language_share_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reviews = read_table(spark, tables_dir, "reviews")
     weights = language_model(spark, tables_dir)
-    staged = staging.staged_review_rows(reviews)
-    labelled = staged.join(language.detect_language(staged, weights), "id")
+    staged = stored_staged_reviews(spark, tables_dir, "id", "banque_id", "commentaire")
+    labelled = language.detect_language(staged, weights, keep=("banque_id",))
     return kpis.language_share(labelled, place_banks(read_table(spark, tables_dir, "branches")))
 
 
 def sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each sentiment label per detected language over staged reviews: how a
     lexicon written for some languages scores the others."""
-    staged = staging.staged_review_rows(read_table(spark, tables_dir, "reviews"))
+    staged = stored_staged_reviews(spark, tables_dir, "id", "commentaire")
     weights = language_model(spark, tables_dir)
     lang = language.detect_language(staged, weights)
     sent = sentiment.score_sentiment(staged, read_table(spark, tables_dir, "sentiment_lexicon"))
@@ -277,39 +284,39 @@ def enrich_reviews(reviews: DataFrame, weights: DataFrame, lexicon: DataFrame, k
     """Every review with ``langue``, ``sentiment`` and ``topic``: one row out per row in.
     The topic model is fitted here unless a fitted ``run`` over the same reviews is given."""
     lang = language.detect_language(reviews, weights)
-    sent = sentiment.score_sentiment(reviews, lexicon).select("id", "sentiment")
+    # Scoring carries the review's columns, which saves a join back to the reviews.
+    scored = sentiment.score_sentiment(reviews, lexicon,
+                                       keep=("banque_id", "note", "date_review", "auteur", "commentaire"))
     run = run or TopicRun(reviews, k, passes, seed)
-    enriched = (reviews.join(lang, "id", "left").join(sent, "id", "left").join(run.dominant(), "id", "left")
+    enriched = (scored.join(lang, "id", "left").join(run.dominant(), "id", "left")
                 .select(*io.ENRICHED_SCHEMA.fieldNames()))
     return enriched, run
 
 
-def weekly_review_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriches every stored review and replaces the enriched table."""
+def lasting_table(spark: SparkSession, name: str) -> ReloadableTable:
+    """The catalog table ``name`` in the shared folder, which every run reloads."""
+    return ReloadableTable(spark, name, f"{shared_root(spark)}/branchlens/tables/{name}")
+
+
+def weekly_review_enrichment(spark: SparkSession, tables_dir: str, table: str = "avis_enrichi") -> DataFrame:
+    """Enriches every stored review and replaces the rows of ``table``; views on it stay."""
     weights = language_model(spark, tables_dir)
     enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
                                  read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
-    root = job_dir(spark, "weekly_review_enrichment")
-    table = ReloadableTable(spark, "avis_enrichi_" + root.rsplit("-", 1)[-1], root)
-    return io.reload_enriched(enriched, table)
+    return io.reload_enriched(enriched, lasting_table(spark, table))
 
 
-def manual_enrich_and_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriches reviews, reloads the enriched table, then rebuilds the star schema;
+def manual_enrich_and_model(spark: SparkSession, tables_dir: str, table: str = "avis_enrichi") -> DataFrame:
+    """Enriches reviews, reloads ``table`` with them, then rebuilds the star schema;
     returns the fact."""
-    weights = language_model(spark, tables_dir)
-    enriched, _ = enrich_reviews(read_table(spark, tables_dir, "reviews"), weights,
-                                 read_table(spark, tables_dir, "sentiment_lexicon"), run=topic_run(spark, tables_dir))
-    root = job_dir(spark, "manual_enrich_and_model")
-    table = ReloadableTable(spark, "avis_enrichi_" + root.rsplit("-", 1)[-1], f"{root}/avis_enrichi")
-    stored = io.reload_enriched(enriched, table)
-    star = model.build_star(stored, read_table(spark, tables_dir, "branches"), f"{root}/star")
+    stored = weekly_review_enrichment(spark, tables_dir, table)
+    star = model.build_star(stored, read_table(spark, tables_dir, "branches"), job_dir(spark, "manual_enrich_and_model"))
     return star["fact_reviews"]
 
 
-def notebook_topic_naming(spark: SparkSession, tables_dir: str) -> DataFrame:
+def notebook_topic_naming(spark: SparkSession, tables_dir: str, table: str = "avis_topics") -> DataFrame:
     """Five topics over all reviews, each review's dominant topic named from the
-    topic-name table, the top terms stored, and the enriched table reloaded."""
+    topic-name table, the top terms stored, and ``table`` reloaded."""
     reviews = read_table(spark, tables_dir, "reviews")
     run = topic_run(spark, tables_dir, k=5)
     root = job_dir(spark, "notebook_topic_naming")
@@ -318,6 +325,6 @@ def notebook_topic_naming(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = reviews.join(named, "id", "left").select(
         "id", "banque_id", "note", "date_review", "auteur", "commentaire", "topic",
         F.col("topic_name"))
-    table = ReloadableTable(spark, "avis_topics_" + root.rsplit("-", 1)[-1], f"{root}/avis_topics")
-    table.reload(rows)
-    return table.read()
+    named_reviews = lasting_table(spark, table)
+    named_reviews.reload(rows)
+    return named_reviews.read()

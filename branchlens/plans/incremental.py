@@ -41,8 +41,10 @@ def merge_review_batch(stored_reviews: DataFrame, batch_enriched: DataFrame, stg
     spark = batch_enriched.sparkSession
     staged = staging.staged_review_rows(batch_enriched)
     keys = list(staging.REVIEW_KEY)
-    old = stored_reviews.select(*keys)
-    fresh = staged.join(old, _null_safe_key(staged, old, keys), "left_anti")
+    # The batch is the side that Spark can broadcast: the stored reviews' text stays where it is.
+    old, batch_keys = stored_reviews.select(*keys), staged.select(*keys)
+    known = old.join(batch_keys, _null_safe_key(old, batch_keys, keys), "left_semi")
+    fresh = staged.join(known, _null_safe_key(staged, known, keys), "left_anti")
     write_fact(star.fact_reviews(fresh, stg_branches, sentiments), fact_dir, batch)
     return read_fact(spark, fact_dir)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from branchlens.operators import ingest
 from branchlens.operators.ids import assign_increasing_ids
 from branchlens.plans.sql import tokens_sql
 from branchlens.session import job_dir
+from branchlens.sources import fs
 from branchlens.sources.csv_io import write_csv
 from branchlens.sources.json_io import write_json_lines
 from branchlens.sources.tables_io import append_rows
@@ -121,12 +124,28 @@ q AS (SELECT query, {tokens_sql('query')} AS qt FROM search_queries)
 SELECT DISTINCT q.query, p.place_id FROM q JOIN p ON len(q.qt) > 0 AND list_has_all(p.pt, q.qt)"""
 
 
-def insert_new_places(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unseen search-hit places, appended to the places table and returned."""
-    new = ingest.new_places_from_hits(read_table(spark, tables_dir, "place_search"),
-                                      read_table(spark, tables_dir, "places"))
-    path = append_rows(new, f"{job_dir(spark, 'insert_new_places')}/places")
-    return spark.read.parquet(path)
+def with_earlier_loads(table: DataFrame, target: str) -> DataFrame:
+    """``table`` and the rows that earlier runs loaded into ``target``."""
+    spark = table.sparkSession
+    if not fs.exists(spark, target):
+        return table
+    return table.unionByName(spark.read.parquet(target).select(*table.columns))
+
+
+def load_rows(rows: DataFrame, target: str) -> DataFrame:
+    """Adds ``rows`` to ``target`` as a load of its own and returns them as stored."""
+    path = f"{target}/load={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def insert_new_places(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Search-hit places found neither in the places table nor in ``target``, which they are
+    added to, and returned.  Runs that share a target insert each place once; without one
+    a run starts from the places table alone."""
+    target = target or f"{job_dir(spark, 'insert_new_places')}/places"
+    known = with_earlier_loads(read_table(spark, tables_dir, "places"), target)
+    return load_rows(ingest.new_places_from_hits(read_table(spark, tables_dir, "place_search"), known), target)
 
 
 INSERT_NEW_PLACES_SQL = f"""WITH h AS (SELECT * FROM ({_HITS_SQL}) WHERE place_id IS NOT NULL
@@ -185,22 +204,26 @@ SELECT (SELECT coalesce(max(id), 0) FROM reviews) + row_number() OVER (
 def daily_ingest(details: DataFrame, places: DataFrame, reviews: DataFrame, out_dir: str) -> DataFrame:
     """The daily load: places known only from their reviews are registered under
     the placeholder name, every fetched review is appended with new ids, and the
-    flattened batch is archived as a JSON snapshot.  Returns the new places."""
-    spark = details.sparkSession
+    flattened batch is archived as a JSON snapshot.  Returns the new places.
+
+    Runs with the same ``out_dir`` continue from what the earlier ones loaded there."""
+    places = with_earlier_loads(places, f"{out_dir}/places")
+    reviews = with_earlier_loads(reviews, f"{out_dir}/reviews")
     batch = ingest.review_batch(details)
     new_places = (batch.select(F.col("banque_id").alias("id")).distinct()
                   .join(places.select("id"), "id", "left_anti")
                   .select("id", F.lit(ingest.UNKNOWN_PLACE_NAME).alias("nom"),
                           F.lit(None).cast("string").alias("location")))
-    append_rows(new_places, f"{out_dir}/places")
-    append_rows(ingest.number_batch(batch, ingest.max_id(reviews)), f"{out_dir}/reviews")
-    write_json_lines(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot")
-    return spark.read.parquet(f"{out_dir}/places")
+    added = load_rows(new_places, f"{out_dir}/places")
+    load_rows(ingest.number_batch(batch, ingest.max_id(reviews)), f"{out_dir}/reviews")
+    write_json_lines(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot", mode="append")
+    return added
 
 
-def daily_review_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_review_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The daily load of the fetched responses into ``target`` (default: a fresh folder)."""
     return daily_ingest(read_table(spark, tables_dir, "place_details"), read_table(spark, tables_dir, "places"),
-                        read_table(spark, tables_dir, "reviews"), job_dir(spark, "daily_review_ingest"))
+                        read_table(spark, tables_dir, "reviews"), target or job_dir(spark, "daily_review_ingest"))
 
 
 DAILY_REVIEW_INGEST_SQL = """SELECT DISTINCT place_id AS id, 'Banque inconnue' AS nom, CAST(NULL AS VARCHAR) AS location

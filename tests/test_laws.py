@@ -29,6 +29,15 @@ def test_daily_ingest_then_again_inserts_nothing(spark, sf01):
     assert again.count() == 0
 
 
+def test_loading_into_one_target_twice_inserts_nothing(spark, sf01, tmp_path):
+    first = ingest_jobs.insert_new_places(spark, sf01, f"{tmp_path}/places").count()
+    assert first > 0 and ingest_jobs.insert_new_places(spark, sf01, f"{tmp_path}/places").count() == 0
+    added = ingest_jobs.daily_review_ingest(spark, sf01, f"{tmp_path}/daily").count()
+    assert added > 0 and ingest_jobs.daily_review_ingest(spark, sf01, f"{tmp_path}/daily").count() == 0
+    ids = spark.read.parquet(f"{tmp_path}/daily/reviews").select("id")
+    assert ids.count() == ids.distinct().count() > 0
+
+
 def test_get_or_create_twice_creates_nothing(spark, sf01):
     brands = ingest_jobs.brand_ids_get_or_create(spark, sf01)
     branches = spark.read.parquet(f"{sf01}/branches.parquet")

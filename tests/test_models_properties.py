@@ -3,6 +3,7 @@ properties of the enrichment and topic jobs on the smallest table set."""
 
 import math
 import unicodedata
+import uuid
 
 import duckdb
 from pyspark.sql import functions as F
@@ -98,6 +99,14 @@ def test_enrichment_one_row_per_review(spark, sf001):
     assert all(langue[r["id"]] == r["langue"] for r in out.select("id", "langue").collect())
 
 
+def test_enrichment_reloads_its_table_under_a_view(spark, sf001):
+    name = f"enriched_{uuid.uuid4().hex[:8]}"
+    first = enrich.weekly_review_enrichment(spark, sf001, name).count()
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name}_view AS SELECT count(*) AS n FROM {name}")
+    assert enrich.weekly_review_enrichment(spark, sf001, name).count() == first
+    assert spark.table(f"{name}_view").first()["n"] == first > 0
+
+
 def test_topic_jobs_shapes(spark, sf001):
     terms = enrich.topic_top_terms(spark, sf001).collect()
     assert len(terms) == 40 and {r["topic"] for r in terms} == {0, 1, 2, 3}

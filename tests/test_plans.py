@@ -53,7 +53,7 @@ def test_sentiment_is_scored_in_projections_not_filters(spark, sf001, job):
     """No filter evaluates the lexicon score: a filter on the label would be pushed
     below the first-copy dedup and score every raw row in the scan stage."""
     plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "aggregate(" in plan
+    assert "SQRT(" in plan
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     for line in filters:
-        assert "aggregate(" not in line, line[:200]
+        assert "SQRT(" not in line, line[:200]
