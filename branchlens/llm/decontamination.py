@@ -5,6 +5,9 @@ Windows of a document's template are joined with those of the benchmark by hash.
 stood in the placeholders is then compared: a question asked anew with other values
 replaces each old value by one new value throughout, while text that merely has the same
 shape does not.
+
+Names are told by their capital, so texts are also read with numbers as their only
+placeholders: copies in other letter case match that way.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ class Words(dict):
     """Numbers the words of texts as they are first seen, with what a template needs."""
 
     def __init__(self):
+        self.tokens: list[str] = []
         self.columns = {"plain": np.zeros(1 << 16, np.uint64), "inner": np.zeros(1 << 16, np.uint64),
                         "counts": np.zeros(1 << 16, bool), "measures": np.zeros(1 << 16, bool),
                         "ends": np.zeros(1 << 16, bool)}
@@ -48,6 +52,7 @@ class Words(dict):
         number = self[token] = len(self)
         if number == len(self.columns["plain"]):
             self.columns = {k: np.concatenate([c, np.zeros_like(c)]) for k, c in self.columns.items()}
+        self.tokens.append(token)
         word = bare(token)
         c = self.columns
         c["counts"][number] = digits = word[:1].isdigit()
@@ -61,12 +66,13 @@ class Words(dict):
 
 
 def bare(token: str) -> str:
-    return token.strip(_EDGES).lower()
+    """The word in one letter case.  Capitals first: STRASSE is how straße is written in them."""
+    return token.strip(_EDGES).upper().casefold()
 
 
-def template(text: str, words: Words) -> tuple[np.ndarray, list[str]]:
+def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A code for every word of a text, where numbers, names and units have one code each,
-    and the words as they stand.  A unit is a unit's word after a number; a name is a
+    and the words' own numbers.  A unit is a unit's word after a number; a name is a
     capitalised word that doesn't begin a sentence."""
     tokens = text.replace("\n", "\n ").split(" ")
     seen = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
@@ -75,15 +81,16 @@ def template(text: str, words: Words) -> tuple[np.ndarray, list[str]]:
     codes = np.where(begins, c["plain"][seen], c["inner"][seen])
     codes[after & c["measures"][seen]] = UNIT
     there = np.flatnonzero(codes)
-    return codes[there], [tokens[n] for n in there] if len(there) < len(tokens) else tokens
+    return codes[there], seen[there]
 
 
 def windows(codes: np.ndarray) -> np.ndarray:
-    """A hash of every window of ``WINDOW`` codes; a shorter text is one window."""
-    size = min(WINDOW, len(codes))
-    hashed = np.zeros(len(codes) - size + 1 if size else 0, np.uint64)
+    """A hash of every window of ``WINDOW`` codes in each row; a shorter text is one window."""
+    length = codes.shape[-1]
+    size = min(WINDOW, length)
+    hashed = np.zeros((*codes.shape[:-1], length - size + 1 if size else 0), np.uint64)
     for n in range(size):
-        hashed = (hashed ^ codes[n:len(codes) - size + 1 + n]) * _BASE
+        hashed = (hashed ^ codes[..., n:length - size + 1 + n]) * _BASE
         hashed ^= hashed >> np.uint64(29)
     return hashed * _BASE
 
@@ -94,7 +101,7 @@ _SCHEMA = "id long, place int, window long, slots array<string>"
 def _located(bitmap: Broadcast | None = None):
     """A function from texts to rows of their windows (those that the bitmap of hashes may
     hold, if there is one): the text's id, the window's place and hash, and what stood in
-    its placeholders."""
+    its placeholders.  A window has one row for each reading that differs."""
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Words()
         for batch in batches:
@@ -102,13 +109,14 @@ def _located(bitmap: Broadcast | None = None):
             if len(known) > MOST_WORDS:
                 known = Words()
             for number, text in zip(batch["id"], batch["text"]):
-                codes, words = template(text, known)
-                found = windows(codes)
-                at = np.arange(len(found))
-                if bitmap is not None:
-                    at = at[bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]]
-                rows += [(number, a, h, [bare(words[a + p]) for p in np.flatnonzero(codes[a:a + WINDOW] <= UNIT)])
-                         for a, h in zip(at.tolist(), found[at].view(np.int64).tolist())]
+                codes, seen = template(text, known)
+                readings = np.stack([known.columns["plain"][seen], codes])
+                found = windows(readings)
+                kept = np.ones(found.shape, bool) if bitmap is None else bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]
+                kept[1:] &= found[1:] != found[:-1]
+                for r, a in zip(*(n.tolist() for n in np.nonzero(kept))):
+                    slots = seen[a:a + WINDOW][readings[r, a:a + WINDOW] <= UNIT]
+                    rows.append((number, a, found[r, a].view(np.int64), [bare(known.tokens[n]) for n in slots]))
             yield pd.DataFrame(rows, columns=["id", "place", "window", "slots"])
 
     return locate
@@ -139,16 +147,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     bitmap[marked["at"].to_numpy(np.int64)] = True
     found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap)), _SCHEMA)
 
-    sizes = items.groupBy("id").agg(F.count(F.lit(1)).alias("windows")).withColumnRenamed("id", "item_id")
+    sizes = items.groupBy("id").agg((F.max("place") + 1).alias("windows")).withColumnRenamed("id", "item_id")
     item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("old"))
-    # One row for each window of an item that a document holds.
-    met = (found.join(item, "window").groupBy(F.col("id").alias("doc_id"), "item_id", "item_place", "old")
-           .agg(F.min("slots").alias("new"), F.max((F.col("slots") == F.col("old")).cast("int")).alias("same")))
-    values = met.select("doc_id", "item_id", F.when(F.col("same") == 1, F.col("old")).otherwise(F.col("new")).alias("new"),
-                        "old", "same")
-    summary = values.groupBy("doc_id", "item_id").agg(
-        F.count(F.lit(1)).alias("all"), F.sum("same").alias("same"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("old", "new")))).alias("pairs"))
+    # One row for each window of an item that a document holds: with its own values, if anywhere.
+    hit = F.struct((F.col("slots") != F.col("old")).cast("int").alias("changed"), "old", F.col("slots").alias("new"))
+    met = found.join(item, "window").groupBy(F.col("id").alias("doc_id"), "item_id", "item_place").agg(F.min(hit).alias("hit"))
+    summary = met.groupBy("doc_id", "item_id").agg(
+        F.count("hit").alias("all"), F.sum(1 - F.col("hit.changed")).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("hit.old", "hit.new")))).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"])))
     counted = F.when(consistent, F.col("all")).otherwise(F.col("same"))
     return (summary.join(sizes, "item_id").withColumn("covered", counted / F.col("windows"))

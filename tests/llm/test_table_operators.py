@@ -63,6 +63,16 @@ def test_leaks_need_consistent_values(spark):
     assert decontamination.find_leaks(docs.limit(0), bench).count() == 0
 
 
+@pytest.mark.parametrize("item", [
+    "A train takes Anna 12 km in 3 hours and then 12 km more before Anna walks home through the long dark wood alone.",
+    "Am Montag kauft Frau Schulz in der Bahnhofstraße drei große Äpfel und fünf süße Birnen für ihren Sohn Jonas."])
+def test_leaks_in_other_letter_case(spark, item):
+    docs = spark.createDataFrame([(1, item.lower()), (2, item.upper()), (3, item.title())], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r["doc_id"], r["covered"], r["changed"]) for r in found) == [(n, 1.0, False) for n in (1, 2, 3)]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 12)).astype(np.float32).astype(float)
