@@ -26,6 +26,7 @@ from branchlens.llm.frames import without
 
 WINDOW = 8  # template words
 COVERED = 0.6  # share of an item's windows that a document has to hold
+FIXED = 3  # words besides placeholders by which fewer than WINDOW words are recognised
 _FILTER_BITS = 24
 MOST_WORDS = 1_000_000  # that a task remembers
 _EDGES = string.punctuation + string.whitespace + "«»“”„‘’…–—¿¡"
@@ -44,7 +45,7 @@ class Words(dict):
 
     def __init__(self):
         self.tokens: list[str] = []
-        self.columns = {"plain": np.zeros(1 << 16, np.uint64), "inner": np.zeros(1 << 16, np.uint64),
+        self.columns = {"own": np.zeros(1 << 16, np.uint64), "plain": np.zeros(1 << 16, np.uint64), "inner": np.zeros(1 << 16, np.uint64),
                         "counts": np.zeros(1 << 16, bool), "measures": np.zeros(1 << 16, bool),
                         "ends": np.zeros(1 << 16, bool)}
 
@@ -57,8 +58,9 @@ class Words(dict):
         c = self.columns
         c["counts"][number] = digits = word[:1].isdigit()
         c["measures"][number] = word in UNITS
-        # A blank has no code; a word's code is never one of the three below.
-        c["plain"][number] = code = NUMBER if digits else xxh64_intdigest(word.encode()) | 8 if word else 0
+        # A blank has no code; a word's own code is never one of the three below.
+        c["own"][number] = own = xxh64_intdigest(word.encode()) | 8 if word else 0
+        c["plain"][number] = code = NUMBER if digits else own
         named = token.strip(_EDGES)
         c["inner"][number] = NAME if named[:1].isupper() and not named.isupper() else code
         c["ends"][number] = not word or token[-1] in ".!?:|\n"
@@ -84,24 +86,26 @@ def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
     return codes[there], seen[there]
 
 
-def windows(codes: np.ndarray) -> np.ndarray:
-    """A hash of every window of ``WINDOW`` codes in each row; a shorter text is one window."""
-    length = codes.shape[-1]
-    size = min(WINDOW, length)
-    hashed = np.zeros((*codes.shape[:-1], length - size + 1 if size else 0), np.uint64)
+def windows(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every window of ``size`` codes in each row."""
+    places = codes.shape[-1] - size + 1
+    hashed = np.zeros((*codes.shape[:-1], places), np.uint64)
     for n in range(size):
-        hashed = (hashed ^ codes[..., n:length - size + 1 + n]) * _BASE
+        hashed = (hashed ^ codes[..., n:places + n]) * _BASE
         hashed ^= hashed >> np.uint64(29)
     return hashed * _BASE
 
 
-_SCHEMA = "id long, place int, window long, slots array<string>"
+_SCHEMA = "id long, place int, size int, window long, slots array<string>"
 
 
-def _located(bitmap: Broadcast | None = None):
-    """A function from texts to rows of their windows (those that the bitmap of hashes may
-    hold, if there is one): the text's id, the window's place and hash, and what stood in
-    its placeholders.  A window has one row for each reading that differs."""
+def _located(bitmap: Broadcast | None = None, short: tuple[int, ...] = ()):
+    """A function from texts to rows of their windows: the text's id, the window's place,
+    size and hash, and what stood in its placeholders.  A window has one row for each
+    reading that differs.
+
+    Without a bitmap, a text of fewer than ``WINDOW`` words is one window.  With one, only
+    windows whose hashes it may hold are returned, also those of the ``short`` sizes."""
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = Words()
         for batch in batches:
@@ -110,14 +114,25 @@ def _located(bitmap: Broadcast | None = None):
                 known = Words()
             for number, text in zip(batch["id"], batch["text"]):
                 codes, seen = template(text, known)
-                readings = np.stack([known.columns["plain"][seen], codes])
-                found = windows(readings)
-                kept = np.ones(found.shape, bool) if bitmap is None else bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]
-                kept[1:] &= found[1:] != found[:-1]
-                for r, a in zip(*(n.tolist() for n in np.nonzero(kept))):
-                    slots = seen[a:a + WINDOW][readings[r, a:a + WINDOW] <= UNIT]
-                    rows.append((number, a, found[r, a].view(np.int64), [bare(known.tokens[n]) for n in slots]))
-            yield pd.DataFrame(rows, columns=["id", "place", "window", "slots"])
+                readings = np.stack([known.columns["own"][seen], known.columns["plain"][seen], codes])
+                for size in (WINDOW, *short) if bitmap is not None else (min(WINDOW, len(seen)),):
+                    if not 0 < size <= len(seen):
+                        continue
+                    # Long windows needn't be read with their own numbers: their slots tell.
+                    read = readings[size == WINDOW:]
+                    found = windows(read, size)
+                    kept = np.ones(found.shape, bool)
+                    if bitmap is not None:
+                        kept = bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]
+                        if size < min(WINDOW, len(seen)):
+                            # Inside a longer text, a few placeholders alone would match anything.
+                            fixed = np.lib.stride_tricks.sliding_window_view(read[1:] > UNIT, size, axis=1).sum(axis=2)
+                            kept[1:] &= fixed >= FIXED
+                    kept[1:] &= found[1:] != found[:-1]
+                    for r, a in zip(*(n.tolist() for n in np.nonzero(kept))):
+                        slots = seen[a:a + size][read[r, a:a + size] <= UNIT]
+                        rows.append((number, a, size, found[r, a].view(np.int64), [bare(known.tokens[n]) for n in slots]))
+            yield pd.DataFrame(rows, columns=["id", "place", "size", "window", "slots"])
 
     return locate
 
@@ -132,6 +147,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     joined exactly.  A window counts if its placeholders are filled as in the item, or if
     over the whole document each value of the item is replaced by one value only.
 
+    Items shorter than a window are found word for word inside any document, and with other
+    values if ``FIXED`` of their words are no placeholders or the document holds nothing else.
+
     NULL and wordless texts, and rows without an id, neither leak nor are leaked; repeated
     documents are returned once for each id; empty tables give an empty result; other
     columns are left out."""
@@ -142,10 +160,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     items = texts(benchmark, item_id_col, item_text_col).mapInPandas(_located(), _SCHEMA).checkpoint()
     bitmap = np.zeros(1 << _FILTER_BITS, bool)
-    # One number for each set place of the bitmap, whatever the benchmark's size.
-    marked = items.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("at")).distinct().toPandas()
+    # A number for each set place of the bitmap and size, whatever the benchmark's size.
+    at = F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("at")
+    marked = items.select("size", at).distinct().toPandas()
     bitmap[marked["at"].to_numpy(np.int64)] = True
-    found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap)), _SCHEMA)
+    short = tuple(sorted({*marked["size"].tolist()} - {WINDOW}))
+    found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap), short), _SCHEMA)
 
     sizes = items.groupBy("id").agg((F.max("place") + 1).alias("windows")).withColumnRenamed("id", "item_id")
     item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("old"))

@@ -73,6 +73,18 @@ def test_leaks_in_other_letter_case(spark, item):
     assert sorted((r["doc_id"], r["covered"], r["changed"]) for r in found) == [(n, 1.0, False) for n in (1, 2, 3)]
 
 
+def test_short_items_inside_longer_documents(spark):
+    around = "Some words stand before it, as in any page. {} And some more words follow after that."
+    docs = spark.createDataFrame([(n, around.format(t)) for n, t in enumerate([
+        "What is the boiling point of water?", "WHAT IS THE BOILING POINT OF WATER?", "What is 5 plus 7?", "What is 30 plus 9?",
+        "The sum is 12.", "The sum is 13.", "Nothing is asked here."])] + [(7, "13")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "What is the boiling point of water?"), (2, "What is 5 plus 7?"), (3, "12")],
+                                  "item_id long, text string")
+    found = decontamination.find_leaks(docs, bench).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["changed"]) for r in found) == [
+        (0, 1, False), (1, 1, False), (2, 2, False), (3, 2, True), (4, 3, False), (7, 3, True)]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 12)).astype(np.float32).astype(float)
