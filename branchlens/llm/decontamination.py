@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -145,7 +145,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     A bitmap of fixed size, marking the hashes of all benchmark windows, is sent to every
     task; windows of documents that it can't hold stay where they are, and the others are
     joined exactly.  A window counts if its placeholders are filled as in the item, or if
-    over the whole document each value of the item is replaced by one value only.
+    each value of the item is replaced by one value only, over the whole document or over
+    one of several copies of the item in it; the best copy decides.
 
     Items shorter than a window are found word for word inside any document, and with other
     values if ``FIXED`` of their words are no placeholders or the document holds nothing else.
@@ -167,19 +168,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     short = tuple(sorted({*marked["size"].tolist()} - {WINDOW}))
     found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap), short), _SCHEMA)
 
-    sizes = items.groupBy("id").agg((F.max("place") + 1).alias("windows")).withColumnRenamed("id", "item_id")
-    item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("old"))
-    # One row for each window of an item that a document holds: with its own values, if anywhere.
+    windows_of_item = F.max("place").over(Window.partitionBy("id")) + 1
+    item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("old"),
+                        windows_of_item.alias("windows"))
+    # Copies are told apart by where they begin: exactly, and, as words may have been put in or
+    # left out, by stretches no longer than the item, laid twice so that no copy is always cut.
+    start = F.col("place") - F.col("item_place")
+    stretch = start / F.col("windows")
+    copies = F.array(*[F.struct(F.lit(n).alias("by"), F.floor(at).cast("int").alias("at"))
+                       for n, at in enumerate([F.lit(0), start, stretch, stretch + 0.5])])
+    # One row for each window of an item that a copy holds: with its own values, if anywhere.
     hit = F.struct((F.col("slots") != F.col("old")).cast("int").alias("changed"), "old", F.col("slots").alias("new"))
-    met = found.join(item, "window").groupBy(F.col("id").alias("doc_id"), "item_id", "item_place").agg(F.min(hit).alias("hit"))
-    summary = met.groupBy("doc_id", "item_id").agg(
+    met = (found.join(item, "window").withColumn("copy", F.explode(copies))
+           .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "copy", "item_place").agg(F.min(hit).alias("hit")))
+    summary = met.groupBy("doc_id", "item_id", "windows", "copy").agg(
         F.count("hit").alias("all"), F.sum(1 - F.col("hit.changed")).alias("same"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("hit.old", "hit.new")))).alias("pairs"))
     consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"])))
     counted = F.when(consistent, F.col("all")).otherwise(F.col("same"))
-    return (summary.join(sizes, "item_id").withColumn("covered", counted / F.col("windows"))
-            .where(F.col("covered") >= COVERED)
-            .select("doc_id", "item_id", "covered", (F.col("same") < F.col("all")).alias("changed")))
+    best = F.max(F.struct((counted / F.col("windows")).alias("covered"), (F.col("same") == F.col("all")).alias("unchanged")))
+    return (summary.groupBy("doc_id", "item_id").agg(best.alias("best")).where(F.col("best.covered") >= COVERED)
+            .select("doc_id", "item_id", "best.covered", (~F.col("best.unchanged")).alias("changed")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

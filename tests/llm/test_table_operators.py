@@ -85,6 +85,22 @@ def test_short_items_inside_longer_documents(spark):
         (0, 1, False), (1, 1, False), (2, 2, False), (3, 2, True), (4, 3, False), (7, 3, True)]
 
 
+def test_each_copy_of_an_item_has_its_own_values(spark):
+    ask = "In a basket lie {} red apples and {} green ones, so how many {}apples lie in it if {} red apples are taken out again?"
+    item = ask.format(12, 7, "", 12)
+    twice = ask.format(30, 95, "", 30) + " " + ask.format(45, 20, "", 45)
+    longer = ask.format(30, 95, "fresh ", 30) + " Well then. " + ask.format(45, 20, "fresh ", 45)
+    docs = spark.createDataFrame([(1, twice), (2, longer), (3, ask.format(30, 95, "", 31))], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_leaks(docs.where("doc_id <> 2"), bench).collect()}
+    assert set(found) == {1} and found[1]["covered"] == 1 and found[1]["changed"]
+    # A word put in breaks up to eight windows, so this item is longer.
+    tail = " Explain in whole sentences how you found the answer and which of the numbers given above you did not need for it."
+    docs = spark.createDataFrame([(2, longer.replace("again?", "again?" + tail))], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item + tail)], "item_id long, text string")
+    assert [r["changed"] for r in decontamination.find_leaks(docs, bench).collect()] == [True]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 12)).astype(np.float32).astype(float)
