@@ -7,7 +7,8 @@ replaces each old value by one new value throughout, while text that merely has
 shape does not.
 
 Names are told by their capital, so texts are also read with numbers as their only
-placeholders: copies in other letter case match that way.
+placeholders: copies in other letter case match that way.  As the first word of a sentence
+has a capital anyway, texts are read both with and without names there.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -26,7 +27,7 @@ from branchlens.llm.frames import without
 
 WINDOW = 8  # template words
 COVERED = 0.6  # share of an item's windows that a document has to hold
-FIXED = 3  # words besides placeholders by which fewer than WINDOW words are recognised
+FIXED = 3  # words besides placeholders that tell a window where most words may be placeholders
 _FILTER_BITS = 24
 MOST_WORDS = 1_000_000  # that a task remembers
 _EDGES = string.punctuation + string.whitespace + "«»“”„‘’…–—¿¡"
@@ -75,15 +76,15 @@ def bare(token: str) -> str:
 def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A code for every word of a text, where numbers, names and units have one code each,
     and the words' own numbers.  A unit is a unit's word after a number; a name is a
-    capitalised word that doesn't begin a sentence."""
+    capitalised word that doesn't begin a sentence, or in the second row of codes any."""
     tokens = text.replace("\n", "\n ").split(" ")
     seen = np.fromiter(map(words.__getitem__, tokens), np.int64, len(tokens))
     c = words.columns
     begins, after = np.append(True, c["ends"][seen[:-1]]), np.append(False, c["counts"][seen[:-1]])
-    codes = np.where(begins, c["plain"][seen], c["inner"][seen])
-    codes[after & c["measures"][seen]] = UNIT
-    there = np.flatnonzero(codes)
-    return codes[there], seen[there]
+    codes = np.stack([np.where(begins, c["plain"][seen], c["inner"][seen]), c["inner"][seen]])
+    codes[:, after & c["measures"][seen]] = UNIT
+    there = np.flatnonzero(codes[0])
+    return codes[:, there], seen[there]
 
 
 def windows(codes: np.ndarray, size: int) -> np.ndarray:
@@ -96,13 +97,13 @@ def windows(codes: np.ndarray, size: int) -> np.ndarray:
     return hashed * _BASE
 
 
-_SCHEMA = "id long, place int, size int, window long, slots array<string>"
+_SCHEMA = "id long, place int, size int, window long, starts boolean, slots array<string>"
 
 
 def _located(bitmap: Broadcast | None = None, short: tuple[int, ...] = ()):
     """A function from texts to rows of their windows: the text's id, the window's place,
-    size and hash, and what stood in its placeholders.  A window has one row for each
-    reading that differs.
+    size and hash, whether a name that ``starts`` a sentence is a placeholder, and what stood
+    in the placeholders.  A window has one row for each reading that differs.
 
     Without a bitmap, a text of fewer than ``WINDOW`` words is one window.  With one, only
     windows whose hashes it may hold are returned, also those of the ``short`` sizes."""
@@ -114,25 +115,23 @@ def _located(bitmap: Broadcast | None = None, short: tuple[int, ...] = ()):
                 known = Words()
             for number, text in zip(batch["id"], batch["text"]):
                 codes, seen = template(text, known)
-                readings = np.stack([known.columns["own"][seen], known.columns["plain"][seen], codes])
+                readings = np.vstack([known.columns["own"][seen], known.columns["plain"][seen], codes])
                 for size in (WINDOW, *short) if bitmap is not None else (min(WINDOW, len(seen)),):
                     if not 0 < size <= len(seen):
                         continue
                     # Long windows needn't be read with their own numbers: their slots tell.
                     read = readings[size == WINDOW:]
                     found = windows(read, size)
-                    kept = np.ones(found.shape, bool)
-                    if bitmap is not None:
-                        kept = bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]
-                        if size < min(WINDOW, len(seen)):
-                            # Inside a longer text, a few placeholders alone would match anything.
-                            fixed = np.lib.stride_tricks.sliding_window_view(read[1:] > UNIT, size, axis=1).sum(axis=2)
-                            kept[1:] &= fixed >= FIXED
+                    kept = np.ones(found.shape, bool) if bitmap is None else bitmap.value[found >> np.uint64(64 - _FILTER_BITS)]
                     kept[1:] &= found[1:] != found[:-1]
                     for r, a in zip(*(n.tolist() for n in np.nonzero(kept))):
                         slots = seen[a:a + size][read[r, a:a + size] <= UNIT]
-                        rows.append((number, a, size, found[r, a].view(np.int64), [bare(known.tokens[n]) for n in slots]))
-            yield pd.DataFrame(rows, columns=["id", "place", "size", "window", "slots"])
+                        starts = r == len(read) - 1
+                        # A few placeholders alone would match anything.
+                        if bitmap is not None and (starts or size < min(WINDOW, len(seen))) and len(slots) > max(0, size - FIXED):
+                            continue
+                        rows.append((number, a, size, found[r, a].view(np.int64), starts, [bare(known.tokens[n]) for n in slots]))
+            yield pd.DataFrame(rows, columns=["id", "place", "size", "window", "starts", "slots"])
 
     return locate
 
@@ -166,10 +165,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     marked = items.select("size", at).distinct().toPandas()
     bitmap[marked["at"].to_numpy(np.int64)] = True
     short = tuple(sorted({*marked["size"].tolist()} - {WINDOW}))
-    found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap), short), _SCHEMA)
+    found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap), short), _SCHEMA).drop("starts")
 
     windows_of_item = F.max("place").over(Window.partitionBy("id")) + 1
-    item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("old"),
+    item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", "starts", F.col("slots").alias("old"),
                         windows_of_item.alias("windows"))
     # Copies are told apart by where they begin: exactly, and, as words may have been put in or
     # left out, by stretches no longer than the item, laid twice so that no copy is always cut.
@@ -178,15 +177,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     copies = F.array(*[F.struct(F.lit(n).alias("by"), F.floor(at).cast("int").alias("at"))
                        for n, at in enumerate([F.lit(0), start, stretch, stretch + 0.5])])
     # One row for each window of an item that a copy holds: with its own values, if anywhere.
-    hit = F.struct((F.col("slots") != F.col("old")).cast("int").alias("changed"), "old", F.col("slots").alias("new"))
+    hit = F.struct((F.col("slots") != F.col("old")).cast("int").alias("changed"), "starts", "old", F.col("slots").alias("new"))
     met = (found.join(item, "window").withColumn("copy", F.explode(copies))
-           .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "copy", "item_place").agg(F.min(hit).alias("hit")))
-    summary = met.groupBy("doc_id", "item_id", "windows", "copy").agg(
-        F.count("hit").alias("all"), F.sum(1 - F.col("hit.changed")).alias("same"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("hit.old", "hit.new")))).alias("pairs"))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["old"])))
-    counted = F.when(consistent, F.col("all")).otherwise(F.col("same"))
-    best = F.max(F.struct((counted / F.col("windows")).alias("covered"), (F.col("same") == F.col("all")).alias("unchanged")))
+           .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "copy", "item_place")
+           .agg(F.min(hit).alias("any"), F.min(F.when(~F.col("starts"), hit)).alias("inner")))
+    # Both readings are judged: sentences may begin with other words that aren't names.
+    readings = ("any", "inner")
+    summary = met.groupBy("doc_id", "item_id", "windows", "copy").agg(*[c for r in readings for c in (
+        F.count(r).alias(f"{r}_all"), F.coalesce(F.sum(1 - F.col(f"{r}.changed")), F.lit(0)).alias(f"{r}_same"),
+        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(f"{r}.old", f"{r}.new")))).alias(f"{r}_pairs"))])
+
+    def judged(reading: str) -> Column:
+        everything, same, pairs = (F.col(f"{reading}_{c}") for c in ("all", "same", "pairs"))
+        consistent = F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["old"])))
+        counted = F.when(consistent, everything).otherwise(same)
+        return F.struct((counted / F.col("windows")).alias("covered"), (same == everything).alias("unchanged"))
+
+    best = F.max(F.greatest(*map(judged, readings)))
     return (summary.groupBy("doc_id", "item_id").agg(best.alias("best")).where(F.col("best.covered") >= COVERED)
             .select("doc_id", "item_id", "best.covered", (~F.col("best.unchanged")).alias("changed")))
 

@@ -101,6 +101,16 @@ def test_each_copy_of_an_item_has_its_own_values(spark):
     assert [r["changed"] for r in decontamination.find_leaks(docs, bench).collect()] == [True]
 
 
+def test_names_that_begin_sentences_may_change(spark):
+    item = ("Natalia sold clips to 48 of her friends in the spring. Natalia then sold half as many clips in the summer. "
+            "Natalia wants to know how many clips that makes.")
+    docs = spark.createDataFrame([(1, item.replace("Natalia", "Maria")), (2, item.replace("Natalia", "Maria", 1).replace("Natalia", "Olga"))],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(9, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found[1]["covered"] == 1 and found[1]["changed"] and 2 not in found
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(400, 12)).astype(np.float32).astype(float)
