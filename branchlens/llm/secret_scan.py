@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -38,11 +39,14 @@ PLACEHOLDERS = frozenset(["changeme", "example", "password", "secret", "token",
 THRESHOLD = 1.2
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_.\-]{0,127}+"
-_VALUE = r"""(?P<{0}>"(?:[^"\\\n]|\\.){{0,4096}}"|'(?:[^'\\\n]|\\.){{0,4096}}'|[A-Za-z0-9+/_.=$\{{\}}@!%-]+)"""
-# A name, an assignment sign, and one or two operands joined by a plus sign.
+_QUOTED = r""""[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"|'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'"""
+_VALUE = rf"""{_QUOTED}|[A-Za-z0-9+/_.=${{}}@!%-]+"""
+# A name, an assignment sign, and the first one or two operands joined by a plus sign.
 PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_.\-])["']?(?P<name>{_NAME})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*{_VALUE.format("value")}"""
-    rf"""(?:[ \t]*\+[ \t]*{_VALUE.format("more")})?""")
+    rf"""(?<![A-Za-z0-9_.\-])["']?(?P<name>{_NAME})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*(?P<value>{_VALUE})"""
+    rf"""(?:[ \t]*\+[ \t]*(?P<more>{_VALUE}))?""")
+# Each further operand.  One that is itself an assignment is left to be read as a pair.
+FURTHER = re.compile(rf"""[ \t]*\+[ \t]*(?P<further>{_QUOTED}|[A-Za-z0-9+/_.${{}}@!%-]++={{0,2}}+(?![A-Za-z0-9+/_.=${{}}@!%"'-]))""")
 _REFERENCE = re.compile(r"^\$?\{?([A-Za-z_][A-Za-z0-9_.\-]*)\}?$")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
@@ -68,22 +72,45 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(w, 0.0) for w in joined), default=0.0)
 
 
-def literal_score(value: str) -> float:
+def literal_score(value: str | Counter) -> float:
     """How much a literal looks like a secret: long, and of evenly used characters."""
-    if len(value) < 6 or value.lower() in PLACEHOLDERS or len(set(value)) < 4:
+    if isinstance(value, str) and (len(value) < 6 or value.lower() in PLACEHOLDERS):
         return 0.0
-    counts = Counter(value).values()
-    entropy = -sum(c / len(value) * math.log2(c / len(value)) for c in counts)
-    return min(1.0, entropy / 4) * (0.6 if value.isalpha() else 1.0)
+    counts = Counter(value)
+    if len(counts) < 4:
+        return 0.0
+    length = counts.total()
+    entropy = -sum(n / length * math.log2(n / length) for n in counts.values())
+    return min(1.0, entropy / 4) * (0.6 if all(map(str.isalpha, counts)) else 1.0)
+
+
+def summed(first: str | Counter, second: str | Counter) -> str | Counter:
+    """The sum of two values.  Of a long one only its characters' counts are kept: they are
+    enough to score it, and stay small however often sums are summed."""
+    if isinstance(first, str) and isinstance(second, str) and len(first) + len(second) <= 256:
+        return first + second
+    counts = Counter(first) + Counter(second)
+    # Longer than any text: only the proportions matter.
+    return Counter({c: n + 1 >> 1 for c, n in counts.items()}) if counts.total() >> 60 else counts
 
 
 class Constant(NamedTuple):
-    """What a name holds: the beginning of its value, and where its literals stand."""
+    """What a name holds: its value, and where its literals stand."""
 
-    value: str
+    value: str | Counter
     parts: tuple  # (start, end) of a literal, or another Constant
 
 
+def operands(pair: re.Match) -> Iterator[tuple[str, int, int]]:
+    """All operands that a name is assigned the sum of, and where they stand."""
+    yield pair["value"], *pair.span("value")
+    more = pair if pair["more"] else None
+    group = "more"
+    while more:
+        yield more[group], *more.span(group)
+        more, group = FURTHER.match(pair.string, more.end()), "further"
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals whose value reaches a sensitive name, directly or through other names."""
     # Pairs need one of these signs: skipping other texts changes nothing.
@@ -94,24 +121,19 @@ def literal_spans(text: str) -> list[Span]:
     reported: dict[int, Constant] = {}
     for m in PAIR.finditer(text):
         value, parts = "", []
-        for operand in ("value", "more"):
-            word = m[operand]
-            if not word:
-                continue
-            start, end = m.span(operand)
+        for word, start, end in operands(m):
             reference = _REFERENCE.match(word)
             if word[0] in "\"'":
                 word, start, end = word[1:-1], start + 1, end - 1
             elif reference and reference[1] in constants:
-                value += constants[reference[1]].value
+                value = summed(value, constants[reference[1]].value)
                 parts.append(constants[reference[1]])
                 continue
             elif word[0] in "${":
                 continue
-            value += word
+            value = summed(value, word)
             parts.append((start, end))
-        # The beginning is enough to score a value, and keeps chains of sums small.
-        held = constants[m["name"]] = Constant(value[:256], tuple(parts))
+        held = constants[m["name"]] = Constant(value, tuple(parts))
         sensitive, secret = name_score(m["name"]), literal_score(held.value)
         if not (sensitive and secret and sensitive + secret >= THRESHOLD):
             continue

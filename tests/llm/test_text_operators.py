@@ -78,6 +78,20 @@ def test_secrets_follow_names():
     assert secret_scan.pattern_spans("secret:token:abcdefg") == []
 
 
+def test_secrets_of_any_length_and_in_long_sums():
+    # Made-up credentials.
+    draw = random.Random(5)
+    key = "".join(draw.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789") for _ in range(9000))
+    late = "-" * 300 + key[:2000]
+    for value in (key, late):
+        text = f'signing_key = "{value}"'
+        assert [text[s.start:s.end] for s in secret_scan.literal_spans(text)] == [value]
+    text = 'signing_key = "qX7vR2" + "mK9pLw" + "tB4nZ8" + \'cD5g\' + other=1'
+    assert [text[s.start:s.end] for s in secret_scan.literal_spans(text)] == ["qX7vR2", "mK9pLw", "tB4nZ8", "cD5g"]
+    doubled = 'key = "qX7vR2mK9pLw"\n' + "key = key + key + key\n" * 500
+    assert [doubled[s.start:s.end] for s in secret_scan.literal_spans(doubled)] == ["qX7vR2mK9pLw"]
+
+
 def test_mixture_finds_both_languages():
     texts = {"x": "babo dabo gabo labo ", "y": "nisi fisi kisi tisi "}
     grams = np.column_stack([language_mixture.gram_counts(t * 20) + 0.5 for t in texts.values()])
