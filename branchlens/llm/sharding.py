@@ -41,10 +41,11 @@ def _digit(position: int) -> Column:
 
 
 def _key(digits: tuple[int, ...]) -> int:
-    """The smallest 128-bit key that begins with ``digits``."""
+    """The smallest 128-bit key that begins with ``digits``.  The last may be 256, one more
+    than a digit holds, and is then carried."""
     value = 0
     for d in digits:
-        value = value << _DIGIT_BITS | d
+        value = (value << _DIGIT_BITS) + d
     return value << _DIGIT_BITS * (_DIGITS - len(digits))
 
 

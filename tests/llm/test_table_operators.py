@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from branchlens.llm import decontamination, mixing, sharding, simhash, token_files, vector_search
 
@@ -29,6 +30,16 @@ def test_shards_are_even_and_gapless(docs):
         assert sorted(slots) == list(range(len(slots)))
 
 
+def test_shards_cut_evenly_through_copies_at_any_hash(spark):
+    # The last byte of the text's hash is 255, after an odd one.
+    texts = spark.range(20000).select(F.concat(F.lit("copy "), "id").alias("text"))
+    text = texts.where(F.xxhash64("text").bitwiseAND(F.lit(511)) == 511).orderBy("text").first()["text"]
+    rows = [(n, text if n % 2 else f"word {n}") for n in range(2000)]
+    sizes = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 8).groupBy("shard").agg(F.sum("size").alias("n"))
+    sizes = [r["n"] for r in sizes.collect()]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 4 * (len(text) + 1)
+
+
 def test_mix_meets_targets_and_repeats(docs):
     out = mixing.plan_mix(docs).toPandas()
     taken = (out["size"] * out["copies"]).groupby(out["source"].fillna("-")).sum()
