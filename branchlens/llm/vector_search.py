@@ -103,7 +103,7 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_col: st
 
     blocks = _packed(clean(vectors), BLOCK, "block")
     asked = _packed(clean(queries).groupBy("id").agg(F.min("vector").alias("vector")), QUERIES, "batch").checkpoint()
-    batches = asked.count()
+    last = asked.agg(F.max("batch")).first()[0] or 0
 
     def find(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pair in pairs:
@@ -123,9 +123,8 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_col: st
                     yield pd.DataFrame({"query_id": query_id, id_col: ids[found[best]], "score": scores[best]})
 
     # Each block of vectors meets each batch of queries by number.
-    numbered = asked.withColumn("number", F.row_number().over(Window.orderBy("batch")) - 1)
-    meetings = blocks.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(max(0, batches - 1)))))
-    pairs = meetings.join(numbered, "number").repartition(F.col("block"), F.col("number"))
+    meetings = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last))))
+    pairs = meetings.join(asked, "batch").repartition(F.col("block"), F.col("batch"))
     found = pairs.select("block_ids", "block_vectors", "batch_ids", "batch_vectors").mapInPandas(
         find, f"query_id long, `{id_col}` long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.col(f"`{id_col}`")))

@@ -139,6 +139,14 @@ def test_search_equals_brute_force(spark):
     assert hits >= 0.9 * len(out)
 
 
+def test_query_vectors_never_meet_in_one_task(spark):
+    table = spark.createDataFrame([(n, [float(n), 1.0]) for n in range(50)], "vec_id long, embedding array<double>")
+    found = vector_search.search(table, table.where("vec_id % 20 = 0"), 5)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    assert "SinglePartition, ENSURE_REQUIREMENTS" not in plan
+    assert vector_search.search(table, table.limit(0), 5).count() == 0
+
+
 def test_token_files_keep_order(spark, docs, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
