@@ -50,10 +50,12 @@ def gram_counts(text: str) -> np.ndarray:
 
 def fit_language_model(docs: DataFrame, label_col: str = "lang", text_col: str = "text",
                        texts_per_language: int = 2000) -> LanguageModel:
-    """Trigram distributions from about ``texts_per_language`` labelled texts of each
-    language, chosen by the texts' hashes.  Rows without text or label are left out."""
+    """Trigram distributions from about ``texts_per_language`` different labelled texts of
+    each language, chosen by the texts' hashes; copies count once.  Rows without text or
+    label are left out."""
     labelled = docs.select(F.col(f"`{label_col}`").alias("label"), F.col(f"`{text_col}`").alias("text")).dropna()
-    sizes = labelled.groupBy("label").count().collect()
+    # Different texts are counted by their hashes, so that texts don't move.
+    sizes = labelled.select("label", F.xxhash64("text")).distinct().groupBy("label").count().collect()
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS, 0)))
     shares = F.create_map(*[F.lit(x) for r in sizes for x in (r["label"], min(1.0, texts_per_language / r["count"]))])
@@ -69,7 +71,7 @@ def fit_language_model(docs: DataFrame, label_col: str = "lang", text_col: str =
             yield pd.DataFrame({"label": label, "bucket": found, "n": counts[found]})
 
     # At most one row for each language and bucket.
-    rows = (labelled.where(draw < shares[F.col("label")]).mapInPandas(count, "label string, bucket int, n long")
+    rows = (labelled.where(draw < shares[F.col("label")]).distinct().mapInPandas(count, "label string, bucket int, n long")
             .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["label"].unique())
     counts = np.full((BUCKETS, len(languages)), 0.5)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from branchlens.llm import decontamination, mixing, sharding, simhash, token_files, vector_search
+from branchlens.llm import decontamination, language_mixture, mixing, sharding, simhash, token_files, vector_search
 
 SCHEMA = "doc_id long, text string, source string, size string, shard string"
 
@@ -147,6 +147,15 @@ def test_query_vectors_never_meet_in_one_task(spark):
     assert vector_search.search(table, table.limit(0), 5).count() == 0
 
 
+def test_languages_learn_from_different_texts(spark):
+    few = [("x", f"babo dabo gabo {'lo' * n}") for n in range(3)]
+    docs = spark.createDataFrame(few * 200 + [("y", f"nisi fisi {'ki' * n}") for n in range(3)], "lang string, text string")
+    model = language_mixture.fit_language_model(docs, texts_per_language=3)
+    assert model.languages == ["x", "y"]
+    counts = sum(language_mixture.gram_counts(text) for _, text in few) + 0.5
+    assert np.allclose(model.grams[:, 0], counts / counts.sum())
+
+
 def test_token_files_keep_order(spark, docs, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
