@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import decontamination, language_mixture, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files, vector_search
+from branchlens.llm import collocations, decontamination, language_mixture, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files, vector_search
 from branchlens.session import job_dir
 from branchlens.tables import read_table
 
@@ -112,3 +112,9 @@ def document_token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: st
     path = job_dir(spark, "token-files")
     token_files.write_token_files(read_table(spark, tables_dir, "documents"), path, _tokenizer(tokenizer_dir))
     return token_files.read_documents(spark, path)
+
+
+def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of each language of the documents."""
+    docs = read_table(spark, tables_dir, "documents").select("lang", "text")
+    return collocations.find_collocations(docs, job_dir(spark, "collocations"), min_count=30, longest=4, best=2000)
