@@ -75,18 +75,18 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             np.arange(len(piece)) + piece)
 
 
-def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in runs of rows with about SEGMENT_BYTES of text each."""
+def _portions(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows with about ``size`` bytes of text each."""
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = np.flatnonzero(np.diff(ends // SEGMENT_BYTES, prepend=0))
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=0))
     for start, end in zip([0, *cuts], [*cuts, len(ends)]):
         if end > start:
             yield batch.slice(start, end - start)
 
 
-def _single_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _single_words(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for portion in _portions(batch):
+        for portion in _portions(batch, segment_bytes):
             for lang in pc.unique(portion["lang"]).to_pylist():
                 words, codes, at = _words(portion["text"].filter(pc.equal(portion["lang"], lang)))
                 yield from _rows(Segment(lang, words, at, codes[:, None]))
@@ -175,13 +175,14 @@ def _count_phrases(relation: DataFrame) -> DataFrame:
     return relation.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def count_phrases(docs: DataFrame, folder: str, min_count: int, longest: int) -> tuple[DataFrame, DataFrame]:
+def count_phrases(docs: DataFrame, folder: str, min_count: int, longest: int,
+                  segment_bytes: int = SEGMENT_BYTES) -> tuple[DataFrame, DataFrame]:
     """All phrases of one to ``longest`` words that occur ``min_count`` times or more in
     their language (``lang``, ``phrase``, ``size``, ``n``), and the words of each language
     (``lang``, ``words``).  The relations are written below ``folder``."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(_single_words, _SEGMENTS).write.parquet(f"{folder}/words")
+    texts.mapInArrow(lambda batches: _single_words(batches, segment_bytes), _SEGMENTS).write.parquet(f"{folder}/words")
     words = relation = spark.read.parquet(f"{folder}/words")
     for size in range(1, longest + 1):
         frequent = FrequentGroups(_count_groups(relation, size).where(F.col("n") >= min_count))
@@ -195,7 +196,7 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, longest: int) ->
 
 
 def find_collocations(docs: DataFrame, folder: str, min_count: int = 30, longest: int = 4, best: int = 2000,
-                      contained_percent: int = 80) -> DataFrame:
+                      contained_percent: int = 80, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The ``best`` collocations of each language of ``docs`` (``lang``, ``text``).
 
     A phrase of two to ``longest`` words that occurs ``min_count`` times or more is cut in
@@ -211,7 +212,7 @@ def find_collocations(docs: DataFrame, folder: str, min_count: int = 30, longest
     Returns ``lang``, ``rank``, ``phrase``, its count ``a``, those of its parts ``l`` and
     ``r``, the language's words ``n``, and ``score``; ties go to the more frequent phrase,
     then to the first in byte order."""
-    phrases, totals = count_phrases(docs, folder, min_count, longest)
+    phrases, totals = count_phrases(docs, folder, min_count, longest, segment_bytes)
     words = F.split("phrase", " ")
     candidates = phrases.where("size > 1").select("lang", "phrase", "size", words.alias("words"), F.col("n").alias("a"))
 

@@ -36,16 +36,14 @@ def plain_collocations(rows, min_count, longest, best):
     return sorted(rows)
 
 
-def test_equals_a_plain_count(spark, monkeypatch):
-    # Several segments and a filter in which groups share bits.
-    monkeypatch.setattr("branchlens.llm.collocations.SEGMENT_BYTES", 300)
+def test_equals_a_plain_count(spark):
     draw = random.Random(5)
     vocabulary = ["New", "york", "é", "the", "of", "ß", "rate", "ÉTÉ", "a\0b"]
     rows = [(draw.choice(["en", "fr", None, "und"]), " ".join(draw.choices(vocabulary, range(1, 10), k=draw.randrange(40)))
              .replace("the of", draw.choice(["the, of", "the\tof", "the  of", "the of"]))) for _ in range(150)]
     rows += [("en", None), ("en", ""), ("en", " .,;\n"), ("en", "new york rate " * 60), (None, "x " * 50)]
     docs = spark.createDataFrame([(lang, text, 1) for lang, text in rows], "lang string, text string, phrase int").repartition(3)
-    found = find_collocations(docs, job_dir(spark, "test"), min_count=6, best=40)
+    found = find_collocations(docs, job_dir(spark, "test"), min_count=6, best=40, segment_bytes=300)
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 6, 4, 40)
 
 
