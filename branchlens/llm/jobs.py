@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchlens.llm import collocations, decontamination, language_mixture, mixing, quality, secret_scan, sharding, simhash, token_counts, token_files, vector_search
+from branchlens.llm import collocations, decontamination, language_mixture, mixing, quality, repeated_passages, secret_scan, sharding, simhash, token_counts, token_files, vector_search
 from branchlens.session import job_dir
 from branchlens.tables import read_table
 
@@ -118,3 +118,10 @@ def phrases_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 best collocations of each language of the documents."""
     docs = read_table(spark, tables_dir, "documents").select("lang", "text")
     return collocations.find_collocations(docs, job_dir(spark, "collocations"), min_count=30, longest=4, best=2000)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that earlier documents have."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    left = repeated_passages.drop_repeated_passages(docs, job_dir(spark, "repeated-passages"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
