@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 NO_LANGUAGE = "und"
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 2 << 20
 # Bits of the filter that tells segments which groups are frequent: 16 MiB, whatever the
 # size of the corpus.  Groups that share a bit with a frequent one are counted in vain.
 FILTER_BITS = 1 << 27
@@ -92,6 +92,11 @@ def _single_words(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iter
                 yield from _rows(Segment(lang, words, at, codes[:, None]))
 
 
+def _code_type(words: np.ndarray) -> str:
+    """The smallest type that tells ``words`` apart."""
+    return "<u2" if len(words) <= 1 << 16 else "<u4"
+
+
 def _rows(segment: Segment) -> Iterator[pa.RecordBatch]:
     """The segment as a row, with the words that it still uses; none if it is empty."""
     if len(segment.at):
@@ -99,15 +104,16 @@ def _rows(segment: Segment) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array([segment.lang]), pa.array([segment.words[used]], pa.list_(pa.string())),
             pa.array([np.diff(segment.at, prepend=0).astype("<i4").tobytes()], pa.binary()),
-            pa.array([codes.astype("<i4").tobytes()], pa.binary())], ["lang", "words", "steps", "codes"])
+            pa.array([codes.astype(_code_type(used)).tobytes()], pa.binary())], ["lang", "words", "steps", "codes"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
     for batch in batches:
         for row in range(batch.num_rows):
             at = np.cumsum(np.frombuffer(batch["steps"][row].as_buffer(), "<i4"), dtype=np.int64)
-            codes = np.frombuffer(batch["codes"][row].as_buffer(), "<i4").reshape(len(at), -1)
-            yield Segment(batch["lang"][row].as_py(), batch["words"][row].values.to_numpy(zero_copy_only=False), at, codes)
+            words = batch["words"][row].values.to_numpy(zero_copy_only=False)
+            codes = np.frombuffer(batch["codes"][row].as_buffer(), _code_type(words)).reshape(len(at), -1)
+            yield Segment(batch["lang"][row].as_py(), words, at, codes)
 
 
 class FrequentGroups:
@@ -165,12 +171,12 @@ def _count_phrases(relation: DataFrame) -> DataFrame:
     """How often each phrase of ``relation`` occurs in its language, counted by its words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in _segments(batches):
-            phrases = segment.words[segment.codes[:, 0]]
-            for column in segment.codes.T[1:]:
-                phrases = phrases + " " + segment.words[column]
-            counted = pc.value_counts(pa.array(phrases, pa.string()))
-            yield pa.RecordBatch.from_arrays([pa.repeat(segment.lang, len(counted)), counted.field("values"), counted.field("counts")],
-                                             ["lang", "phrase", "n"])
+            # Numbers equal groups column by column.
+            group = np.zeros(len(segment.at), np.int64)
+            for column in segment.codes.T:
+                _, first, group, n = np.unique(group * len(segment.words) + column, return_index=True, return_inverse=True, return_counts=True)
+            phrases = [" ".join(words) for words in segment.words[segment.codes[first]]]
+            yield pa.RecordBatch.from_arrays([pa.repeat(segment.lang, len(n)), pa.array(phrases, pa.string()), n], ["lang", "phrase", "n"])
 
     return relation.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
@@ -182,11 +188,11 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, longest: int,
     (``lang``, ``words``).  The relations are written below ``folder``."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInArrow(lambda batches: _single_words(batches, segment_bytes), _SEGMENTS).write.parquet(f"{folder}/words")
+    texts.mapInArrow(lambda batches: _single_words(batches, segment_bytes), _SEGMENTS).write.parquet(f"{folder}/words", compression="zstd")
     words = relation = spark.read.parquet(f"{folder}/words")
     for size in range(1, longest + 1):
         frequent = FrequentGroups(_count_groups(relation, size).where(F.col("n") >= min_count))
-        _join_frequent(relation, size, frequent).write.parquet(f"{folder}/relation-{size}")
+        _join_frequent(relation, size, frequent).write.parquet(f"{folder}/relation-{size}", compression="zstd")
         relation = spark.read.parquet(f"{folder}/relation-{size}")
         # Groups whose hashes share a bit are told apart here.
         _count_phrases(relation).where(F.col("n") >= min_count).write.parquet(f"{folder}/phrases/size={size}")
