@@ -29,6 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchlens.llm.frames import ranges
+
 WINDOW = 50
 BLOCK_BYTES = 8 << 20
 # A key in more blocks than this is popular.
@@ -55,12 +57,6 @@ def _words(text: bytes) -> np.ndarray:
     return np.ndarray((max(0, len(text) - 7),), "<u8", text, strides=(1,))
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All positions of the given ranges, one range after the other."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 class Runs(NamedTuple):
     start: np.ndarray  # first window
     windows: np.ndarray  # number of windows
@@ -183,7 +179,7 @@ def _pieces(block: Block, states: np.ndarray) -> Pieces:
     state = np.maximum(states, copies > 1)[key]
     some, popular = np.flatnonzero(state == _REPEATED), np.flatnonzero(state == _POPULAR)
     words = _words(block.text)
-    single = _ranges(runs.start[popular], runs.windows[popular])
+    single = ranges(runs.start[popular], runs.windows[popular])
     start = np.concatenate([runs.start[some], single])
     windows = np.concatenate([runs.windows[some], np.ones(len(single), np.int64)])
     head = _hash(words, start, WINDOW)
@@ -216,7 +212,7 @@ def _send_pieces(blocks: pa.Table, answers: pa.Table, bits: int) -> pa.Table:
         start, windows, first, last = (x[low:high] for x in (found.start, found.windows, found.first, found.last))
         columns = np.stack([np.arange(low, high), first, last - first, windows]).astype("<i8")
         # Bytes of equal weight side by side, which compress well.
-        rows.append(packer.compress(columns.view(np.uint8).reshape(-1, 8).T.tobytes() + text[_ranges(start, windows + WINDOW - 1)].tobytes()))
+        rows.append(packer.compress(columns.view(np.uint8).reshape(-1, 8).T.tobytes() + text[ranges(start, windows + WINDOW - 1)].tobytes()))
     return pa.table({"part": pa.array(part[begins], pa.int32()), "block": pa.repeat(blocks["block"][0], len(rows)),
                      "pieces": pa.array([len(c).to_bytes(4, "little") + r for c, r in zip(np.split(part, begins[1:]), rows)], pa.binary())})
 
@@ -254,7 +250,7 @@ def maximal_repeats(text: np.ndarray, start: np.ndarray, windows: np.ndarray) ->
 
     Only suffixes that can begin a maximal repeat are sorted: their first window occurs
     again, and not always after the same byte."""
-    at = _ranges(start, windows)
+    at = ranges(start, windows)
     end = np.repeat(start + windows + WINDOW - 1, windows)
     padded = text.tobytes() + bytes(8 * _SUFFIX_WORDS)
     words = _words(padded)
@@ -285,7 +281,7 @@ def maximal_repeats(text: np.ndarray, start: np.ndarray, windows: np.ndarray) ->
     prefixes = np.minimum(same, np.minimum(left[1:], left[:-1]))
 
     low, high, length = _scan(prefixes, before).T
-    return np.repeat(np.arange(len(low)), high - low), at[_ranges(low, high - low)], np.repeat(length, high - low)
+    return np.repeat(np.arange(len(low)), high - low), at[ranges(low, high - low)], np.repeat(length, high - low)
 
 
 def _leading_zero_bytes(values: np.ndarray) -> np.ndarray:
@@ -333,7 +329,7 @@ def _match_pieces(part: pa.Table) -> pa.Table:
     owner, begin, length, document = owner[useful], begin[useful], length[useful], document[useful]
 
     low, high = np.searchsorted(owner, same), np.searchsorted(owner, same, "right")
-    span, piece = _ranges(low, high - low), np.repeat(np.arange(len(same)), high - low)
+    span, piece = ranges(low, high - low), np.repeat(np.arange(len(same)), high - low)
     kept = document[span] < last[piece]
     span, piece = span[kept], piece[kept]
     answer = np.stack([number[piece], begin[span], begin[span] + length[span], document[span]]).astype("<i8")
@@ -351,7 +347,7 @@ def _drop_repeats(blocks: pa.Table, answers: pa.Table) -> pa.Table:
     unpacked = [np.frombuffer(zstandard.decompress(s), "<i8").reshape(4, -1) for s in answers["spans"].drop_null().to_pylist()]
     number, begin, end, document = np.hstack([np.zeros((4, 0), np.int64), *unpacked])
     low, high = np.searchsorted(pieces.piece, number), np.searchsorted(pieces.piece, number, "right")
-    at, span = pieces.at[_ranges(low, high - low)], np.repeat(np.arange(len(number)), high - low)
+    at, span = pieces.at[ranges(low, high - low)], np.repeat(np.arange(len(number)), high - low)
     later = block.order(at) > document[span]
     at, span = at[later], span[later]
     covered = np.bincount(at + begin[span], minlength=len(block.text) + 1) - np.bincount(at + end[span], minlength=len(block.text) + 1)

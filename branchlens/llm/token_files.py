@@ -18,20 +18,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from branchlens.llm.byte_bpe import Remembered, Unsafe, begins_with_space, cut
+from branchlens.llm.frames import ranges
 
 _BLOCK = 512  # bits of a bitmap between two entries of its directory
 SEGMENT_TOKENS = 1 << 20
-# Chunks whose ids a worker remembers.
-MAX_CHUNKS = 1_000_000
+# Pieces of texts whose ids a worker remembers.
+MAX_PIECES = 1_000_000
+_TEXTS = 1000  # texts encoded at once
+_CUT = "\x01"
+_WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 IDS = np.dtype("<u4")
 # A segment: where it stands, its documents' ids as text and their ends, and its levels.
 SEGMENTS = ("part int, segment int, start long, n_tokens long, docs array<string>, ends array<long>, "
             "digits array<binary>, goes_on array<binary>, ranks array<binary>")
+_SEGMENT_ROW = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("docs", pa.list_(pa.string())),
+                          ("ends", pa.list_(pa.int64())), *((name, pa.list_(pa.binary())) for name in ("digits", "goes_on", "ranks"))])
 
 
 class Level(NamedTuple):
@@ -79,57 +86,75 @@ def id_at(levels: list[Level], position: int) -> int:
     return value
 
 
-class ChunkIds(Remembered):
-    """The ids of each chunk as bytes, keyed by what follows its space.
+class PieceIds:
+    """The ids of texts, put together from those of their pieces, of which each is encoded
+    once and then remembered.
 
-    Texts are cut only where byte-level BPE always begins a new piece, so the ids of the
-    chunks, joined, are those of the text."""
+    Texts are cut only where byte-level BPE always begins a new token: before a single space,
+    and between a letter and a punctuation mark.  Others are encoded whole."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, most: int = MAX_PIECES):
         from tokenizers import Tokenizer
 
-        super().__init__(MAX_CHUNKS)
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-
-    def encode(self, text: str) -> bytes:
-        return next(self.encode_all([text]))
-
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, IDS).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-
-    def make(self, part: str) -> bytes:
-        if begins_with_space(part):
-            raise Unsafe
-        return self.encode(" " + part)
-
-    def prepare(self, texts: list[str]) -> None:
-        """Encodes all chunks of the texts that aren't known, which is faster at once."""
-        parts = set().union(*(cut(t)[1] for t in texts))
-        new = [p for p in parts if p not in self and p not in self.older and not begins_with_space(p)]
-        for part, ids in zip(new, self.encode_all([" " + p for p in new])):
-            self.keep(part, ids)
-
-    def text(self, text: str) -> bytes:
-        """The ids of a text, as little-endian unsigned 32-bit integers."""
-        if any(s in text for s in self.special):
-            return self.encode(text)
-        first, rest = cut(text)
-        try:
-            return self.encode(first) + b"".join(map(self.__getitem__, rest))
-        except Unsafe:
-            return self.encode(text)
-
-
-_workers: dict[int, ChunkIds] = {}
-
-
-def _encoder(key: int, tokenizer_json: str) -> ChunkIds:
+        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_CUT, f" [{_WHITE_SPACE}]", " $", *(f"\\Q{s}\\E" for s in special)])
+        # Does a token begin with a space?
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.spaced[i] = token.startswith("\u0120")
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, IDS), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, IDS) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> None:
+        # Pieces that begin with a space, joined, are one text that falls apart again.
+        spaced, others = [p for p in pieces if p[:1] == " "], [p for p in pieces if p[:1] != " "]
+        joined = self.encode(["".join(spaced)])[0]
+        begins = np.flatnonzero(self.spaced[joined])
+        if len(begins) != len(spaced):
+            raise ValueError("the tokenizer joins words over spaces")
+        found = self.encode(others)
+        lengths = np.concatenate([np.diff(np.append(begins, len(joined))), [len(ids) for ids in found]]).astype(np.int64)
+        self.known.update(zip([*spaced, *others], range(len(self.known), len(self.known) + len(pieces))))
+        self.ids = np.concatenate([self.ids, joined, *found])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+
+    def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        if len(self.known) > self.most:
+            self.forget()
+        whole = pc.match_substring_regex(texts, self.whole)
+        cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", _CUT + " ")
+        lists = pc.split_pattern(pc.replace_substring_regex(cut, "([A-Za-z])([.,;:!?])", f"\\1{_CUT}\\2"), _CUT)
+        pieces = lists.flatten().dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        self.learn([p for p in names if p not in self.known])
+        rows = np.array([self.known[p] for p in names], np.int64)[pieces.indices.to_numpy(zero_copy_only=False)]
+        lengths = self.ends[rows + 1] - self.ends[rows]
+        ids = self.ids[ranges(self.ends[rows], lengths)]
+        counts = np.bincount(pc.list_parent_indices(lists).to_numpy(zero_copy_only=False), lengths, len(texts)).astype(np.int64)
+        if odd := np.flatnonzero(whole.to_numpy(zero_copy_only=False)).tolist():
+            found = self.encode(texts.take(pa.array(odd)).to_pylist())
+            ids = np.insert(ids, np.repeat((np.cumsum(counts) - counts)[odd], [len(f) for f in found]), np.concatenate(found))
+            counts[odd] = [len(f) for f in found]
+        return ids, counts
+
+
+_workers: dict[int, PieceIds] = {}
+
+
+def _encoder(key: int, tokenizer_json: str) -> PieceIds:
     """This worker's encoder, kept from task to task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the task has one core
     if key not in _workers:
         _workers.clear()
-        _workers[key] = ChunkIds(tokenizer_json)
+        _workers[key] = PieceIds(tokenizer_json)
     return _workers[key]
 
 
@@ -145,40 +170,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         content = f.read()
     vocabulary = docs.sparkSession.sparkContext.broadcast(content)
     key = hash(content)
-    end = np.array([end_id], IDS).tobytes()
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, start = TaskContext.get().partitionId(), 0, 0
-        held: list[tuple] = []
-        size = 0
+        docs, ids, sizes = [], [], []
         for batch in batches:
-            encoder = _encoder(key, vocabulary.value)
-            texts = [t or "" for t in batch["text"]]
-            for n, (doc, text) in enumerate(zip(batch["doc"], texts)):
-                if n % 256 == 0:
-                    encoder.prepare(texts[n:n + 256])
-                held.append((doc, encoder.text(text) + end))
-                size += len(held[-1][1]) // 4
-                if size >= SEGMENT_TOKENS:
-                    yield _segment(part, number, start, held)
-                    number, start, held, size = number + 1, start + size, [], 0
-        if held:
-            yield _segment(part, number, start, held)
-
-    ordered = (docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+            for low in range(0, batch.num_rows, _TEXTS):
+                portion = batch.slice(low, _TEXTS)
+                found, counts = _encoder(key, vocabulary.value).texts(portion["text"])
+                docs.append(portion["doc"])
+                ids.append(np.insert(found, np.cumsum(counts), end_id))
+                sizes.append(counts + 1)
+                if sum(map(len, ids)) >= SEGMENT_TOKENS:
+                    yield _segment(part, number, start, docs, np.concatenate(ids), np.concatenate(sizes))
+                    number, start = number + 1, start + sum(map(len, ids))
+                    docs, ids, sizes = [], [], []
+        if docs:
+            yield _segment(part, number, start, docs, np.concatenate(ids), np.concatenate(sizes))
+
+    ordered = (docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
                .withColumn("tie", F.xxhash64("text"))
                .repartitionByRange("id", "tie").sortWithinPartitions("id", "tie")
                .select(F.col("id").cast("string").alias("doc"), "text"))
-    ordered.mapInPandas(encode, SEGMENTS).write.parquet(path)
+    ordered.mapInArrow(encode, SEGMENTS).write.parquet(path)
 
 
-def _segment(part: int, number: int, start: int, held: list[tuple]) -> pd.DataFrame:
-    ids = np.frombuffer(b"".join(ids for _, ids in held), IDS)
-    ends = np.cumsum([len(ids) // 4 for _, ids in held])
+def _segment(part: int, number: int, start: int, docs: list[pa.Array], ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
     levels = encode_levels(ids)
-    return pd.DataFrame({"part": [part], "segment": [number], "start": [start], "n_tokens": [len(ids)],
-                         "docs": [[d for d, _ in held]], "ends": [ends.tolist()],
-                         **{name: [[getattr(level, name) for level in levels]] for name in Level._fields}})
+    row = {"part": part, "segment": number, "start": start, "n_tokens": len(ids), "docs": pa.concat_arrays(docs).to_pylist(),
+           "ends": np.cumsum(sizes).tolist(), **{name: [getattr(level, name) for level in levels] for name in Level._fields}}
+    return pa.RecordBatch.from_pylist([row], _SEGMENT_ROW)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
@@ -207,3 +228,25 @@ def read_documents(spark: SparkSession, path: str, id_col: str = "doc_id", id_ty
 
     docs = read_segments(spark, path).mapInPandas(read, "doc string, start long, n_tokens long, ids_crc32 long")
     return docs.select(F.col("doc").cast(id_type).alias(id_col), "start", "n_tokens", "ids_crc32")
+
+
+def read_tokens(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """``position`` and ``token`` for every row of ``positions`` (``position`` long, counted from 0
+    over the whole table), each read by itself.  Positions outside the table, NULL included,
+    are left out."""
+    segments = read_segments(spark, path)
+    # A segment is looked up by the stretches of SEGMENT_TOKENS that it touches.
+    end = F.col("start") + F.col("n_tokens")
+    stretches = segments.select("part", "segment", "start", end.alias("end"), F.explode(F.sequence(
+        F.floor(F.col("start") / SEGMENT_TOKENS), F.floor((end - 1) / SEGMENT_TOKENS))).alias("stretch"))
+    asked = (positions.select("position", F.floor(F.col("position") / SEGMENT_TOKENS).alias("stretch")).join(stretches, "stretch")
+             .where("position >= start AND position < end")
+             .select(F.col("part").alias("in_part"), F.col("segment").alias("in_segment"), "position", (F.col("position") - F.col("start")).alias("at")))
+
+    def read(segment: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty:
+            return pd.DataFrame({"position": [], "token": []})
+        levels = [Level(*x) for x in zip(*(segment[name][0] for name in Level._fields))]
+        return pd.DataFrame({"position": asked["position"], "token": [id_at(levels, at) for at in asked["at"]]})
+
+    return segments.groupBy("part", "segment").cogroup(asked.groupBy("in_part", "in_segment")).applyInPandas(read, "position long, token long")

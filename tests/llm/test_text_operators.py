@@ -5,13 +5,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from branchlens.llm import decontamination, language_mixture, quality, secret_scan, simhash, token_files
 from branchlens.llm.byte_bpe import read_vocabulary
 from branchlens.llm.token_counts import ChunkCounts, Transducer
 
-PARTS = [" ", "  ", "\n", "\t", "a", "The", "é", "ñ", "1", "22", ".", "...", "$$", "<|endoftext|>", "\xa0", "'s", "'ll",
+PARTS = [" ", "  ", "\n", "\t", "a", "The", "é", "ñ", "1", "22", ".", "...", "$$", "<|endoftext|>", "\xa0", "'s", "'ll", "\x01", "b,", "c.",
          "語", "😀", "\x1c", " \n", "=====", "ing", "tion", "\r\n", "     "]
 
 
@@ -30,11 +31,14 @@ def test_counts_and_ids_equal_the_tokenizer(tokenizer_json):
     from tokenizers import Tokenizer
 
     whole = Tokenizer.from_str(tokenizer_json)
-    counter, encoder = ChunkCounts(Transducer(read_vocabulary(tokenizer_json))), token_files.ChunkIds(tokenizer_json)
-    for text in odd_texts():
-        ids = whole.encode(text, add_special_tokens=False).ids
-        assert counter.text(text) == len(ids), repr(text)
-        assert np.frombuffer(encoder.text(text), token_files.IDS).tolist() == ids, repr(text)
+    counter, encoder = ChunkCounts(Transducer(read_vocabulary(tokenizer_json))), token_files.PieceIds(tokenizer_json, most=200)
+    texts = odd_texts()
+    for low in range(0, len(texts), 100):
+        found, sizes = encoder.texts(pa.array(texts[low:low + 100]))
+        for text, ids in zip(texts[low:low + 100], np.split(found, np.cumsum(sizes)[:-1])):
+            expected = whole.encode(text, add_special_tokens=False).ids
+            assert counter.text(text) == len(expected), repr(text)
+            assert ids.tolist() == expected, repr(text)
 
 
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 3000])
