@@ -21,6 +21,13 @@ def haversine_m(lat: Column | str, lon: Column | str, lat0: float, lon0: float,
     return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
+def distance_m(lat: str, lon: str, other_lat: str, other_lon: str, radius_m: float = EARTH_RADIUS_M) -> Column:
+    """Haversine distance in metres between two points given as columns, in degrees."""
+    la, lo, la0, lo0 = (F.radians(c) for c in (lat, lon, other_lat, other_lon))
+    h = F.pow(F.sin((la - la0) / 2), 2) + F.cos(la) * F.cos(la0) * F.pow(F.sin((lo - lo0) / 2), 2)
+    return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
 def latitude_band(lat0: float, distance_m: float, radius_m: float = EARTH_RADIUS_M) -> tuple[float, float]:
     """Latitudes that can lie within ``distance_m`` of a point on latitude ``lat0``.
 
