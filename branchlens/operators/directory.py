@@ -11,7 +11,7 @@ from branchlens.functions.text import coerce_text
 from branchlens.operators.ingest import search_hits
 
 
-def _nulls_last(*names: str) -> list:
+def nulls_last(*names: str) -> list:
     """Columns that order rows by ``names`` with NULL after all values, for use in a struct."""
     return [c for name in names for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
 
@@ -35,7 +35,7 @@ def branch_directory(search: DataFrame, queries: DataFrame) -> DataFrame:
     Repeated responses count again.  Both aggregates reduce before the shuffle, so a place
     that every search returns adds one row a task."""
     hits = search_hits(search).where(F.col("place_id").isNotNull())
-    order = F.struct((-F.unix_micros("fetched_at")).alias("newest"), "query", "position", *_nulls_last("name", "formatted_address"))
+    order = F.struct((-F.unix_micros("fetched_at")).alias("newest"), "query", "position", *nulls_last("name", "formatted_address"))
     latest = hits.groupBy("place_id").agg(F.min(order).alias("hit"))
     counts = hits.join(searched_brands(search, queries), "query").groupBy("place_id", "brand").agg(F.count("*").alias("n"))
     most = counts.groupBy("place_id").agg(F.min(F.struct(-F.col("n"), "brand"))["brand"].alias("bank_name"))

@@ -176,11 +176,13 @@ def review_batch(details: DataFrame) -> DataFrame:
 BATCH_ORDER = ("fetched_at", "place_id", "position", "note", "auteur", "commentaire", "date_review")
 
 
-def number_batch(batch: DataFrame, max_existing_id: int) -> DataFrame:
-    """Ids above ``max_existing_id`` that increase with (fetched_at, place_id, position)."""
-    order = [F.col(c).asc_nulls_first() for c in BATCH_ORDER]
+def number_batch(batch: DataFrame, max_existing_id: int, keep: tuple[str, ...] = (), unrated_last: bool = False) -> DataFrame:
+    """Ids above ``max_existing_id`` that increase with (fetched_at, place_id, position).
+    The columns in ``keep`` stay too.  With ``unrated_last``, of copies that agree in all this
+    a rated one comes before one without a note."""
+    order = [F.col(c).asc_nulls_last() if unrated_last and c == "note" else F.col(c).asc_nulls_first() for c in BATCH_ORDER]
     numbered = assign_increasing_ids(batch, order, max_existing_id + 1)
-    return numbered.select("id", "banque_id", "note", "date_review", "auteur", "commentaire")
+    return numbered.select("id", "banque_id", "note", "date_review", "auteur", "commentaire", *keep)
 
 
 def max_id(df: DataFrame, col: str = "id") -> int:

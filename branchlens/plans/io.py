@@ -78,7 +78,8 @@ def reload_enriched(enriched: DataFrame, table: ReloadableTable) -> DataFrame:
 
 
 def export_fact(fact: DataFrame, path: str) -> DataFrame:
-    """Exports the fact to header CSV files, written in parallel, and reads them back."""
+    """Exports the fact to header CSV files with every value quoted, written in parallel, and
+    reads them back."""
     fact = fact.select(*FACT_EXPORT_COLUMNS)
-    csv_io.write_csv(fact, path)
+    csv_io.write_quoted_csv(fact, path)
     return csv_io.read_csv(fact.sparkSession, path, fact.schema)

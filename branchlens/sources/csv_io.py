@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Microseconds and the offset are written, so timestamps read back exactly.
@@ -27,6 +31,31 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def _quoted(df: DataFrame, name: str) -> Column:
+    """The value of a column as a quoted field; nothing at all for NULL."""
+    value = F.col(f"`{name}`")
+    text = F.date_format(value, TIMESTAMP_FORMAT) if isinstance(df.schema[name].dataType, T.TimestampType) else value.cast("string")
+    return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
+
+
+def write_quoted_csv(df: DataFrame, path: str) -> str:
+    """Header CSV like :func:`write_csv` in which every value is quoted and only NULL isn't, for
+    readers that tell text from numbers, or '' from NULL, by the quotes.
+
+    One file is written for each partition.  Spark's own writer quotes either NULL too or
+    only values that need it, so the lines are built as text."""
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"line": [header]})
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(batch.columns, ["line"])
+
+    lines = df.select(F.concat_ws(",", *(_quoted(df, name) for name in df.columns)).alias("line"))
+    lines.mapInArrow(with_header, "line string").write.option("lineSep", "\n").text(path)
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a header CSV written by :func:`write_csv` with an explicit schema."""
+    """Reads a header CSV written by :func:`write_csv` or :func:`write_quoted_csv` with an explicit schema."""
     return spark.read.schema(schema).options(**_READ).csv(path)

@@ -17,9 +17,11 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Writes rows as JSON Lines (one object per line), UTF-8 unescaped."""
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: str | None = None) -> str:
+    """Writes rows as JSON Lines (one object per line), UTF-8 unescaped; with
+    ``partition_by``, in a folder for each value of that column."""
+    writer = df.write.mode(mode).option("ignoreNullFields", "false")
+    (writer.partitionBy(partition_by) if partition_by else writer).json(path)
     return path
 
 

@@ -71,6 +71,10 @@ class ReloadableTable:
         """Replace the rows with ``df``'s; creates the table if it is absent."""
         version = f"{self.root}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(version)
+        return self.point_to(version)
+
+    def point_to(self, version: str) -> str:
+        """Make the rows already written to the folder ``version`` those of the table."""
         if self.exists():
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{version}'")
         else:
