@@ -29,8 +29,8 @@ from branchlens.llm.frames import ranges
 _BLOCK = 512  # bits of a bitmap between two entries of its directory
 SEGMENT_TOKENS = 1 << 20
 # Pieces of texts whose ids a worker remembers.
-MAX_PIECES = 1_000_000
-_TEXTS = 1000  # texts encoded at once
+MAX_PIECES = 2_000_000
+_TEXTS = 3000  # texts encoded at once
 _CUT = "\x01"
 _WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 IDS = np.dtype("<u4")
@@ -106,22 +106,23 @@ class PieceIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = pa.array([], pa.string())
         self.ids, self.ends = np.zeros(0, IDS), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, IDS) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, pieces: list[str]) -> None:
+    def learn(self, pieces: pa.Array) -> None:
         # Pieces that begin with a space, joined, are one text that falls apart again.
-        spaced, others = [p for p in pieces if p[:1] == " "], [p for p in pieces if p[:1] != " "]
-        joined = self.encode(["".join(spaced)])[0]
+        begins_spaced = pc.starts_with(pieces, " ")
+        spaced, others = pieces.filter(begins_spaced), pieces.filter(pc.invert(begins_spaced))
+        joined = self.encode([pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "")[0].as_py()])[0]
         begins = np.flatnonzero(self.spaced[joined])
         if len(begins) != len(spaced):
             raise ValueError("the tokenizer joins words over spaces")
-        found = self.encode(others)
+        found = self.encode(others.to_pylist())
         lengths = np.concatenate([np.diff(np.append(begins, len(joined))), [len(ids) for ids in found]]).astype(np.int64)
-        self.known.update(zip([*spaced, *others], range(len(self.known), len(self.known) + len(pieces))))
+        self.known = pa.concat_arrays([self.known, spaced, others])
         self.ids = np.concatenate([self.ids, joined, *found])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
 
@@ -133,9 +134,14 @@ class PieceIds:
         cut = pc.replace_substring(pc.if_else(whole, "", texts), " ", _CUT + " ")
         lists = pc.split_pattern(pc.replace_substring_regex(cut, "([A-Za-z])([.,;:!?])", f"\\1{_CUT}\\2"), _CUT)
         pieces = lists.flatten().dictionary_encode()
-        names = pieces.dictionary.to_pylist()
-        self.learn([p for p in names if p not in self.known])
-        rows = np.array([self.known[p] for p in names], np.int64)[pieces.indices.to_numpy(zero_copy_only=False)]
+        row = pc.index_in(pieces.dictionary, self.known).to_numpy(zero_copy_only=False)
+        new = np.isnan(row) if row.dtype.kind == "f" else np.zeros(len(row), bool)
+        row = np.where(new, len(self.known), row).astype(np.int64)
+        if new.any():
+            unknown = pieces.dictionary.filter(pa.array(new))
+            self.learn(unknown)
+            row[new] = pc.index_in(unknown, self.known.slice(len(self.known) - len(unknown))).to_numpy(zero_copy_only=False) + len(self.known) - len(unknown)
+        rows = row[pieces.indices.to_numpy(zero_copy_only=False)]
         lengths = self.ends[rows + 1] - self.ends[rows]
         ids = self.ids[ranges(self.ends[rows], lengths)]
         counts = np.bincount(pc.list_parent_indices(lists).to_numpy(zero_copy_only=False), lengths, len(texts)).astype(np.int64)
