@@ -17,19 +17,22 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from branchlens.llm.frames import parts_by_hash
+
 NO_LANGUAGE = "und"
 SEGMENT_BYTES = 2 << 20
 # Bits of the filter that tells segments which groups are frequent: 16 MiB, whatever the
 # size of the corpus.  Groups that share a bit with a frequent one are counted in vain.
 FILTER_BITS = 1 << 27
-_FILTER_PART = 1 << 15
+# Words of the corpus for each part that adds up counts.
+PART_WORDS = 1 << 22
 # Positions are kept as steps from one to the next.
 _SEGMENTS = "lang string, words array<string>, steps binary, codes binary"
 _PIECE_ENDS = "[.,;:!?\n-\r]"
@@ -46,12 +49,11 @@ class Segment(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each occurrence's language and words."""
-        seed = xxhash.xxh32_intdigest(self.lang.encode())
-        of_words = np.array([xxhash.xxh64_intdigest(w.encode(), seed) for w in self.words], np.uint64)
-        total = np.zeros(len(self.at), np.uint64)
+        of_words = hash_array(self.words, categorize=False)
+        total = np.full(len(self.at), xxhash.xxh64_intdigest(self.lang.encode()), np.uint64)
         for column in self.codes.T:
-            total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + of_words[column]
-        return total
+            total = (total ^ (total >> np.uint64(31)) ^ of_words[column]) * np.uint64(0x9E3779B97F4A7C15)
+        return total ^ (total >> np.uint64(32))
 
     def keep(self, rows: np.ndarray) -> Segment:
         return self._replace(at=self.at[rows], codes=self.codes[rows])
@@ -120,26 +122,38 @@ class FrequentGroups:
     """Tells which groups may be frequent: a bitmap of fixed size, sent to every task.  It
     never misses a frequent group."""
 
-    def __init__(self, hashes: DataFrame):
-        """``hashes`` holds the frequent groups' hashes in column ``hash``."""
-        place = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-        parts = (hashes.groupBy(F.floor(place / _FILTER_PART).cast("int").alias("part"))
-                 .agg(F.collect_set((place % _FILTER_PART).cast("int")).alias("places")))
-
-        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                flags = np.zeros((len(batch), _FILTER_PART), bool)
-                for row, places in zip(flags, batch["places"]):
-                    row[places] = True
-                yield pd.DataFrame({"part": batch["part"], "bits": [np.packbits(row, bitorder="little").tobytes() for row in flags]})
-
-        bits = np.zeros((FILTER_BITS // _FILTER_PART, _FILTER_PART // 8), np.uint8)
-        for part, packed in parts.mapInPandas(pack, "part int, bits binary").collect():
+    def __init__(self, relation: DataFrame, size: int, min_count: int, part_bits: int):
+        """Counts the groups of ``size`` words that ``relation`` leads to.
+
+        Segments send the hashes of their groups, packed by the highest bits; the part that
+        adds up their counts owns the stretch of the bitmap with the same bits."""
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment in _segments(batches):
+                found, n = np.unique(_grown(segment, size).hashes(), return_counts=True)
+                part, begins = parts_by_hash(found, part_bits)
+                rest = ((found << np.uint64(part_bits)) >> np.uint64(32)).astype("<u4")
+                cuts = list(zip(begins, [*begins[1:], len(found)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[begins], pa.int32()), pa.array([rest[a:b].tobytes() for a, b in cuts], pa.binary()),
+                     pa.array([n[a:b].astype("<u4").tobytes() for a, b in cuts], pa.binary())], ["part", "hashes", "counts"])
+
+        def add_up(part: pa.Table) -> pa.Table:
+            hashes, counts = (np.frombuffer(b"".join(part[c].to_pylist()), "<u4") for c in ("hashes", "counts"))
+            order = np.argsort(hashes, kind="stable")
+            begins = np.flatnonzero(np.diff(hashes[order].astype(np.int64), prepend=-1))
+            frequent = hashes[order][begins][np.add.reduceat(counts[order].astype(np.int64), begins) >= min_count]
+            flags = np.zeros(FILTER_BITS >> part_bits, bool)
+            flags[frequent.astype(np.uint64) * np.uint64(len(flags)) >> np.uint64(32)] = True
+            return pa.table({"part": part["part"][:1], "bits": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
+
+        bits = np.zeros((1 << part_bits, (FILTER_BITS >> part_bits) // 8), np.uint8)
+        sent = relation.mapInArrow(send, "part int, hashes binary, counts binary")
+        for part, packed in sent.groupBy("part").applyInArrow(add_up, "part int, bits binary").collect():
             bits[part] = np.frombuffer(packed, np.uint8)
-        self.bits = hashes.sparkSession.sparkContext.broadcast(bits.ravel())
+        self.bits = relation.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def among(self, segment: Segment) -> Segment:
-        place = segment.hashes() & np.uint64(FILTER_BITS - 1)
+        place = segment.hashes() >> np.uint64(65 - FILTER_BITS.bit_length())
         bits = self.bits.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)
         return segment.keep(np.flatnonzero(bits & 1))
 
@@ -148,16 +162,6 @@ def _grown(segment: Segment, size: int) -> Segment:
     return segment.extended() if size > 1 else segment
 
 
-def _count_groups(relation: DataFrame, size: int) -> DataFrame:
-    """``hash`` and ``n`` of every group of ``size`` words that ``relation`` leads to."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in _segments(batches):
-            found, n = np.unique(_grown(segment, size).hashes(), return_counts=True)
-            yield pa.RecordBatch.from_arrays([found.view(np.int64), n], ["hash", "n"])
-
-    return relation.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-
-
 def _join_frequent(relation: DataFrame, size: int, frequent: FrequentGroups) -> DataFrame:
     """The next relation: occurrences of frequent groups of ``size`` words."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,13 +194,14 @@ def count_phrases(docs: DataFrame, folder: str, min_count: int, longest: int,
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     texts.mapInArrow(lambda batches: _single_words(batches, segment_bytes), _SEGMENTS).write.parquet(f"{folder}/words", compression="zstd")
     words = relation = spark.read.parquet(f"{folder}/words")
+    totals = words.groupBy("lang").agg(F.sum(F.octet_length("steps") / 4).cast("long").alias("words"))
+    part_bits = min(20, max(5, ((totals.agg(F.sum("words")).first()[0] or 0) // PART_WORDS).bit_length()))
     for size in range(1, longest + 1):
-        frequent = FrequentGroups(_count_groups(relation, size).where(F.col("n") >= min_count))
+        frequent = FrequentGroups(relation, size, min_count, part_bits)
         _join_frequent(relation, size, frequent).write.parquet(f"{folder}/relation-{size}", compression="zstd")
         relation = spark.read.parquet(f"{folder}/relation-{size}")
         # Groups whose hashes share a bit are told apart here.
         _count_phrases(relation).where(F.col("n") >= min_count).write.parquet(f"{folder}/phrases/size={size}")
-    totals = words.groupBy("lang").agg(F.sum(F.octet_length("steps") / 4).cast("long").alias("words"))
     phrases = spark.read.schema("lang string, phrase string, n long, size int").parquet(f"{folder}/phrases")
     return phrases, totals
 

@@ -26,3 +26,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given ranges, one range after the other."""
     ends = np.cumsum(lengths)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def parts_by_hash(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each ascending hash, by its highest bits, and where a new part begins."""
+    part = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    return part, np.flatnonzero(np.diff(part, prepend=-1))

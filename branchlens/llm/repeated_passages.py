@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchlens.llm.frames import ranges
+from branchlens.llm.frames import parts_by_hash, ranges
 
 WINDOW = 50
 BLOCK_BYTES = 8 << 20
@@ -91,12 +91,6 @@ def find_runs(text: bytes, ends: np.ndarray) -> Runs:
     return Runs(*map(np.concatenate, zip(*found))) if found else Runs(*np.zeros((2, 0), np.int64), np.zeros(0, np.uint64))
 
 
-def _parts(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The part of each ascending key, by its highest bits, and where a new part begins."""
-    part = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    return part, np.flatnonzero(np.diff(part, prepend=-1))
-
-
 class Block(NamedTuple):
     ids: pa.Array
     ends: np.ndarray
@@ -139,7 +133,7 @@ def _send_keys(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Reco
         for row in range(batch.num_rows):
             block = Block.of(batch, row)
             keys = np.unique(find_runs(block.text, block.ends).key)
-            part, begins = _parts(keys, bits)
+            part, begins = parts_by_hash(keys, bits)
             rest = ((keys << np.uint64(bits)) >> np.uint64(32)).astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part[begins], pa.int32()), pa.repeat(batch["block"][row], len(begins)),
@@ -206,7 +200,7 @@ def _send_pieces(blocks: pa.Table, answers: pa.Table, bits: int) -> pa.Table:
         return pa.table({"part": pa.array([], pa.int32()), "block": pa.array([], pa.int64()), "pieces": pa.array([], pa.binary())})
     block, packer = Block.of(blocks), zstandard.ZstdCompressor(level=3)
     found = _pieces(block, _states(answers))
-    part, begins = _parts(found.key, bits)
+    part, begins = parts_by_hash(found.key, bits)
     text, rows = np.frombuffer(block.text, np.uint8), []
     for low, high in zip(begins, np.append(begins, len(part))[1:]):
         start, windows, first, last = (x[low:high] for x in (found.start, found.windows, found.first, found.last))
