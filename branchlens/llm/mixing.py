@@ -11,8 +11,6 @@ from branchlens.llm.frames import without, word_count
 
 # Seeds tried for each source's draws; the one that lands nearest its target is kept.
 SEEDS = 32
-# Source tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_SOURCES = 100_000
 
 
 def target_sizes(sizes: Sequence[int], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -64,8 +62,6 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share:
         targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(rows))], total_share * sum(sizes), most)
         schema = f"mix_source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, rate double"
         rates = spark.createDataFrame([(r[0], s, t, t / s if s else 0.0) for r, s, t in zip(rows, sizes, targets)], schema)
-        if len(rows) <= BROADCAST_SOURCES:
-            rates = F.broadcast(rates)
         part = F.col("rate") - F.floor("rate")
         drawn = (_with_rates(narrow, rates).groupBy("mix_source", "source_size", "target", "rate")
                  .agg(F.array(*[F.sum(F.when(_draw(s) < part, F.col("size")).otherwise(0)) for s in range(SEEDS)]).alias("drawn"))
@@ -78,8 +74,6 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share:
         seeds.append((r["mix_source"], r["source_size"], r["target"], r["rate"],
                       min(range(SEEDS), key=lambda s: abs(r["drawn"][s] - wanted))))
     chosen = spark.createDataFrame(seeds, schema + ", seed int")
-    if len(seeds) <= BROADCAST_SOURCES:
-        chosen = F.broadcast(chosen)
     extra = F.when(_draw(F.col("seed")) < F.col("rate") - F.floor("rate"), 1).otherwise(0)
     return _with_rates(sized, chosen).select("row.*", "size", "source_size", "target",
                                              (F.floor("rate") + extra).cast("int").alias("copies"))

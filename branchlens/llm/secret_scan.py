@@ -38,7 +38,7 @@ PLACEHOLDERS = frozenset(["changeme", "example", "password", "secret", "token",
                           "undefined", "redacted", "placeholder", "string", "todo"])
 THRESHOLD = 1.2
 
-_NAME = r"[A-Za-z_][A-Za-z0-9_.\-]{0,127}+"
+_NAME = r"[A-Za-z_][A-Za-z0-9_.\-]*+"
 _QUOTED = r""""[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"|'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'"""
 _VALUE = rf"""{_QUOTED}|[A-Za-z0-9+/_.=${{}}@!%-]+"""
 # A name, an assignment sign, and the first one or two operands joined by a plus sign.

@@ -159,5 +159,5 @@ def shard_by_bytes(docs: DataFrame, shards: int, text_col: str = "text", toleran
               .select("shard", "part", (F.sum("n").over(Window.partitionBy("shard").orderBy("part")) - F.col("n")).alias("start")))
     in_part = Window.partitionBy("shard", "part").orderBy("text_key", "row_key")
     return (placed.withColumn("position", F.row_number().over(in_part))
-            .join(F.broadcast(starts), ["shard", "part"])
+            .join(starts, ["shard", "part"])
             .select("row.*", "size", "shard", (F.col("start") + F.col("position") - 1).cast("long").alias("slot")))
