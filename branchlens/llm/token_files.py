@@ -29,8 +29,8 @@ from branchlens.llm.frames import ranges
 _BLOCK = 512  # bits of a bitmap between two entries of its directory
 SEGMENT_TOKENS = 1 << 20
 # Pieces of texts whose ids a worker remembers.
-MAX_PIECES = 2_000_000
-_TEXTS = 3000  # texts encoded at once
+MAX_PIECES = 1_000_000
+_TEXTS = 1500  # texts encoded at once
 _CUT = "\x01"
 _WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 IDS = np.dtype("<u4")
