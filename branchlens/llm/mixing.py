@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchlens.llm.frames import without, word_count
@@ -61,7 +62,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share:
         sizes = [r[1] for r in rows]
         targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(rows))], total_share * sum(sizes), most)
         schema = f"mix_source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double, rate double"
-        rates = spark.createDataFrame([(r[0], s, t, t / s if s else 0.0) for r, s, t in zip(rows, sizes, targets)], schema)
+        rates = _table(spark, [(r[0], s, t, t / s if s else 0.0) for r, s, t in zip(rows, sizes, targets)], schema)
         part = F.col("rate") - F.floor("rate")
         drawn = (_with_rates(narrow, rates).groupBy("mix_source", "source_size", "target", "rate")
                  .agg(F.array(*[F.sum(F.when(_draw(s) < part, F.col("size")).otherwise(0)) for s in range(SEEDS)]).alias("drawn"))
@@ -73,12 +74,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share:
         wanted = r["target"] - int(r["rate"]) * r["source_size"]
         seeds.append((r["mix_source"], r["source_size"], r["target"], r["rate"],
                       min(range(SEEDS), key=lambda s: abs(r["drawn"][s] - wanted))))
-    chosen = spark.createDataFrame(seeds, schema + ", seed int")
+    chosen = _table(spark, seeds, schema + ", seed int")
     extra = F.when(_draw(F.col("seed")) < F.col("rate") - F.floor("rate"), 1).otherwise(0)
     return _with_rates(sized, chosen).select("row.*", "size", "source_size", "target",
                                              (F.floor("rate") + extra).cast("int").alias("copies"))
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table whose size Spark knows, so that it is sent to all tasks only if it is small."""
+    names = [field.split(" ")[0] for field in schema.split(", ")]
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows)))), schema) if rows else spark.createDataFrame([], schema)
+
+
 def _with_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     r = rates.withColumnRenamed("mix_source", "rate_source")
     return rows.join(r, rows["mix_source"].eqNullSafe(r["rate_source"])).drop("rate_source")

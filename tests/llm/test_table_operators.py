@@ -164,3 +164,8 @@ def test_token_files_keep_order(spark, docs, tmp_path):
     assert (out["start"].to_numpy()[1:] == np.cumsum(out["n_tokens"])[:-1]).all()
     ids = out["doc_id"].dropna().tolist()
     assert ids == sorted(ids)
+
+
+def test_mix_without_any_source(spark):
+    docs = spark.createDataFrame([(n, "a b c", None) for n in range(9)], "doc_id long, text string, source string")
+    assert mixing.plan_mix(docs).agg({"copies": "sum"}).first()[0] in (13, 14)
