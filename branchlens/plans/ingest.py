@@ -13,7 +13,7 @@ from branchlens.plans.sql import tokens_sql
 from branchlens.session import job_dir
 from branchlens.sources import fs
 from branchlens.sources.csv_io import write_csv
-from branchlens.sources.json_io import write_json_lines
+from branchlens.sources.json_io import write_json_arrays
 from branchlens.sources.tables_io import append_rows
 from branchlens.tables import read_table
 
@@ -204,7 +204,7 @@ SELECT (SELECT coalesce(max(id), 0) FROM reviews) + row_number() OVER (
 def daily_ingest(details: DataFrame, places: DataFrame, reviews: DataFrame, out_dir: str) -> DataFrame:
     """The daily load: places known only from their reviews are registered under
     the placeholder name, every fetched review is appended with new ids, and the
-    flattened batch is archived as a JSON snapshot.  Returns the new places.
+    flattened batch is archived as a snapshot of JSON arrays.  Returns the new places.
 
     Runs with the same ``out_dir`` continue from what the earlier ones loaded there."""
     places = with_earlier_loads(places, f"{out_dir}/places")
@@ -216,7 +216,7 @@ def daily_ingest(details: DataFrame, places: DataFrame, reviews: DataFrame, out_
                           F.lit(None).cast("string").alias("location")))
     added = load_rows(new_places, f"{out_dir}/places")
     load_rows(ingest.number_batch(batch, ingest.max_id(reviews)), f"{out_dir}/reviews")
-    write_json_lines(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot", mode="append")
+    write_json_arrays(ingest.flatten_reviews(details), f"{out_dir}/history_snapshot", mode="append")
     return added
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from branchlens.sources import fs
@@ -25,6 +26,15 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", part
     return path
 
 
+def write_json_arrays(df: DataFrame, path: str, mode: str = "errorifexists", records: int = 1000) -> str:
+    """Writes rows as JSON arrays of up to ``records`` objects, one array a line, UTF-8 unescaped."""
+    part = F.floor(F.monotonically_increasing_id() / records)
+    arrays = (df.select(part.alias("part"), F.struct(*df.columns).alias("record")).groupBy("part")
+              .agg(F.to_json(F.collect_list("record"), {"ignoreNullFields": "false"}).alias("value")))
+    arrays.select("value").write.mode(mode).text(path)
+    return path
+
+
 def read_json_history(spark: SparkSession, path: str, schema: T.StructType = HISTORY_SCHEMA,
                       multi_line: bool = False) -> DataFrame:
     """Reads a history with an explicit schema.  A missing path, an empty file or a

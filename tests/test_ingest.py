@@ -35,3 +35,14 @@ def test_io_roundtrips(spark, sf01):
     from branchlens.plans import io
     assert_same(io.json_history_roundtrip(spark, sf01), sf01, io.JSON_HISTORY_ROUNDTRIP_SQL)
     assert_same(io.csv_branch_roundtrip(spark, sf01), sf01, io.CSV_BRANCH_ROUNDTRIP_SQL)
+
+
+def test_json_arrays_read_back(spark):
+    from branchlens.session import job_dir
+    from branchlens.sources import json_io
+    rows = [("p", n, None, "Élodie", 'say "hi"\n') for n in range(25)]
+    table = spark.createDataFrame(rows, json_io.HISTORY_SCHEMA)
+    path = json_io.write_json_arrays(table, job_dir(spark, "test"), records=10)
+    lines = [r["value"] for r in spark.read.text(path).collect()]
+    assert len(lines) >= 3 and all(line.startswith("[{") and "Élodie" in line for line in lines)
+    assert sorted(map(tuple, json_io.read_json_history(spark, path).collect())) == rows

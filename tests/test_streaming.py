@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from branchlens.operators import ingest
 from branchlens.plans import streaming
+from branchlens.session import job_dir
 from branchlens.streaming import streams
 from tests.oracle import assert_same, spark_rows
 
@@ -120,3 +121,42 @@ def test_bank_totals_replay_counts_once(spark):
     step(b1, 1)
     got = {r["bank_name"]: (r["reviews"], r["rated"], r["avg_note"]) for r in streams.bank_rating(spark, sink).collect()}
     assert got == {"bank a": (2, 2, 3.0), None: (1, 0, None)}
+
+
+def test_landing_resumes_after_a_broken_text(spark):
+    """Responses made up for the test; one text is deliberately cut."""
+    root = job_dir(spark, "test")
+    places = spark.createDataFrame([("known", "Old name", "")], "id string, nom string, location string")
+    reviews = spark.createDataFrame([(7,)], "id long")
+
+    def land(folder, texts):
+        spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1).write.mode("append").text(f"{root}/{folder}")
+
+    def load():
+        streams.land_json_streams(spark, f"{root}/search", f"{root}/details", places, reviews, f"{root}/out")
+        return [(r["malformed"], r["auteur"], r["raw"]) for r in streams.landed_rows(spark, f"{root}/out").collect()]
+
+    def details(author):
+        return f'{{"place_id":"p","fetched_at":"2024-01-01T00:00:00.000001Z","result":{{"reviews":[{{"author_name":"{author}","text":null}}]}}}}'
+
+    land("search", ['{"query":"q","fetched_at":"2024-01-01T00:00:00Z","results":[{"place_id":"known","name":"New"},{"place_id":"p"}]}'])
+    land("details", [details("Ana"), details("Élodie")[:40], '{"place_id":"gone"}'])
+    first = [(False, "Ana", None), (True, None, details("Élodie")[:40])]
+    assert sorted(load(), key=str) == first
+    assert sorted(load(), key=str) == first
+    land("details", [details("Zoé"), "not JSON"])
+    land("search", ['{"query":"q","results":[{"place_id":"p"},{"place_id":"r"}]}', "["])
+    assert sorted(load(), key=str) == sorted([*first, (False, "Zoé", None), (True, None, "not JSON"), (True, None, "[")], key=str)
+    assert [r["id"] for r in streams.added_places(spark, f"{root}/out").orderBy("id").collect()] == ["p", "r"]
+    assert sorted(r["id"] for r in spark.read.parquet(f"{root}/out/reviews_added").collect()) == [8, 9]
+
+
+def test_a_lower_id_in_a_later_batch_is_no_new_review(spark):
+    """Reviews made up for the test."""
+    folder, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), job_dir(spark, "test")
+    schema = "id long, banque_id string, note int, date_review timestamp, auteur string, commentaire string"
+    for ids in ([10, 12], [5, 11]):
+        _land(spark.createDataFrame([(i, "p", 3, None, "Ana", "bien" if i != 11 else "mal") for i in ids], schema), folder, f"{ids[0]}.parquet")
+        streams.dedup_stream(streams.stream_files(spark, folder), f"{root}/out", f"{root}/checkpoint")
+        found = sorted(r["id"] for r in streams.first_copies(spark, f"{root}/out").collect())
+    assert found == [10, 11]
