@@ -1,13 +1,13 @@
 """SQL fragments shared by the reference queries of the jobs (DuckDB dialect)."""
 
-# clean(x): delete characters other than letters, numbers, underscore and
-# whitespace (Unicode Z plus U+0009-U+000D, U+001C-U+001F, U+0085), then lowercase.
+# clean(x): lowercase, then delete characters other than letters, numbers, underscore and
+# whitespace (Unicode Z plus U+0009-U+000D, U+001C-U+001F, U+0085).
 NON_WORD_RE2 = r"[^\p{L}\p{N}_\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]"
 SPACES_RE2 = r"[\p{Z}\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}]+"
 
 
 def clean_sql(expr: str) -> str:
-    return f"lower(regexp_replace({expr}, '{NON_WORD_RE2}', '', 'g'))"
+    return f"regexp_replace(lower({expr}), '{NON_WORD_RE2}', '', 'g')"
 
 
 def tokens_sql(expr: str) -> str:
