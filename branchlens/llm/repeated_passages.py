@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 from branchlens.llm.frames import parts_by_hash, ranges
 
 WINDOW = 50
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # A key in more blocks than this is popular.
 POPULAR_BLOCKS = 10_000
-PART_KEYS = 1 << 20
+PART_KEYS = 1 << 19
 _STEP = 1 << 20  # windows looked at in one go
 _ANCHOR, _BEFORE = 8, 21  # bytes of an anchor, and of a run's key before it
 _KEY = WINDOW - _BEFORE
