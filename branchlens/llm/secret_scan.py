@@ -1,9 +1,10 @@
 """Finding secrets in text: known token shapes, and literals assigned to sensitive names.
 
 Besides three fixed patterns, the scanner reads source and configuration syntax as
-name-literal pairs (``name = "literal"``, ``name: literal``, ``export NAME=literal``,
-``f(name="literal")``), follows names that stand for other literals, and scores every
-literal by the name it ends up under.
+name-literal pairs (``name = "literal"``, ``name: literal``, ``name: str = "literal"``,
+``export NAME=literal``, ``f(name="literal")``, ``settings["name"] = "literal"``,
+``<name>literal</name>``), follows names that stand for other literals, wherever those are
+defined, and scores every literal by the name it ends up under.
 """
 
 from __future__ import annotations
@@ -39,15 +40,22 @@ PLACEHOLDERS = frozenset(["changeme", "example", "password", "secret", "token",
 THRESHOLD = 1.2
 
 _NAME = r"[A-Za-z_][A-Za-z0-9_.\-]*+"
-_QUOTED = r""""[^"\\\n]*+(?:\\.[^"\\\n]*+)*+"|'[^'\\\n]*+(?:\\.[^'\\\n]*+)*+'"""
-_VALUE = rf"""{_QUOTED}|[A-Za-z0-9+/_.=${{}}@!%-]+"""
-# A name, an assignment sign, and the first one or two operands joined by a plus sign.
-PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_.\-])["']?(?P<name>{_NAME})["']?[ \t]*(?::=|=>|=(?!=)|:(?![:/]))[ \t]*(?P<value>{_VALUE})"""
-    rf"""(?:[ \t]*\+[ \t]*(?P<more>{_VALUE}))?""")
-# Each further operand.  One that is itself an assignment is left to be read as a pair.
-FURTHER = re.compile(rf"""[ \t]*\+[ \t]*(?P<further>{_QUOTED}|[A-Za-z0-9+/_.${{}}@!%-]++={{0,2}}+(?![A-Za-z0-9+/_.=${{}}@!%"'-]))""")
-_REFERENCE = re.compile(r"^\$?\{?([A-Za-z_][A-Za-z0-9_.\-]*)\}?$")
+_TYPE = r"(?:&(?:'\w++[ \t]++)?)?[A-Za-z_][\w.]*+(?:\[[^\]\n=]*+\]++)?"
+# A name to the left of an assignment sign, perhaps quoted, in a subscript or with its type.
+TARGET = re.compile(
+    rf"""(?<![A-Za-z0-9_.\-])(?:--)?["'`]?(?P<name>{_NAME})["'`]?\]?[ \t]*+"""
+    rf"""(?::[ \t]*+{_TYPE}(?:[ \t]*+\|[ \t]*+{_TYPE})*+(?:[ \t]++=(?!=)|=(?=["'`]))|:=|=>|=(?!=)|:(?![:/]))[ \t]*+""")
+ELEMENT = re.compile(rf"<(?P<name>{_NAME})(?:\s[^<>]*+)?>\s*+(?P<value>[^<>]++)</(?P=name)\s*+>")
+# A literal in quotes; the last group is what stands between them.
+QUOTED = re.compile(
+    r"""[fFrRbBuU]{0,2}(?:\"{3}((?:[^"\\]++|\\[\s\S]|"(?!""))*+)\"{3}|'{3}((?:[^'\\]++|\\[\s\S]|'(?!''))*+)'{3}"""
+    r"""|"([^"\\\n]*+(?:\\.[^"\\\n]*+)*+)"|'([^'\\\n]*+(?:\\.[^'\\\n]*+)*+)'|`([^`\\]*+(?:\\[\s\S][^`\\]*+)*+)`)""")
+BARE = re.compile(r"""(?:[A-Za-z0-9/_.=${}@!%-]++|\+(?!["'`]))++(?!\()""")
+# An operand after a plus sign.  One that is itself an assignment is left to be read as a target.
+ADDED = re.compile(r"""[A-Za-z0-9/_.${}@!%-]++={0,2}+(?![A-Za-z0-9+/_.=${}@!%"'(-])""")
+OPENING = re.compile(r"""(?:[(\[]|\{(?=\s*+["'`]))\s*+""")
+GAP, GAP_IN_BRACKETS = re.compile(r"(?:[ \t]|\\\n)*+"), re.compile(r"\s*+")
+_REFERENCE = re.compile(r"\$?\{?([A-Za-z_][A-Za-z0-9_.\-]*)\}?")
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 
 
@@ -94,61 +102,134 @@ def summed(first: str | Counter, second: str | Counter) -> str | Counter:
     return Counter({c: n + 1 >> 1 for c, n in counts.items()}) if counts.total() >> 60 else counts
 
 
-class Constant(NamedTuple):
-    """What a name holds: its value, and where its literals stand."""
-
-    value: str | Counter
-    parts: tuple  # (start, end) of a literal, or another Constant
-
-
-def operands(pair: re.Match) -> Iterator[tuple[str, int, int]]:
-    """All operands that a name is assigned the sum of, and where they stand."""
-    yield pair["value"], *pair.span("value")
-    more = pair if pair["more"] else None
-    group = "more"
-    while more:
-        yield more[group], *more.span(group)
-        more, group = FURTHER.match(pair.string, more.end()), "further"
+class Operand(NamedTuple):
+    start: int
+    end: int
+    quoted: bool
+    in_brackets: bool
+
+
+class Assignment:
+    """A name and the operands whose sum it is assigned."""
+
+    def __init__(self, start: int, name: str, operands: list[Operand]):
+        self.start, self.name, self.operands = start, name, operands
+        self.terms: list[Operand | Assignment] = []
+        self.value: str | Counter | None = None
+        self.begun = self.reported = False
+
+
+def assigned_sums(text: str, at: int, end: int) -> Iterator[list[Operand]]:
+    """The sums of operands that begin at ``at``: one, or several listed in brackets."""
+    brackets = 0
+    while opening := OPENING.match(text, at, end):
+        at, brackets = opening.end(), brackets + 1
+    gap = GAP_IN_BRACKETS if brackets else GAP
+    summed_up: list[Operand] = []
+    added = False
+    while True:
+        if literal := QUOTED.match(text, at, end):
+            summed_up.append(Operand(*literal.span(literal.lastindex), True, brackets > 0))
+        elif summed_up and not added:
+            literal = None
+        elif literal := (ADDED if added or brackets else BARE).match(text, at, end):
+            summed_up.append(Operand(*literal.span(), False, brackets > 0))
+        if literal:
+            at = gap.match(text, literal.end(), end).end()
+            added = text.startswith("+", at, end)
+            if added:
+                at = GAP_IN_BRACKETS.match(text, at + 1, end).end()
+            # Further literals may also follow without a sign.
+            continue
+        # What stands before a colon is a name in its turn.
+        if summed_up and not (brackets and text.startswith((":", "=>"), at, end)):
+            yield summed_up
+        if not (summed_up and brackets and text.startswith(",", at, end)):
+            return
+        at, summed_up, added = gap.match(text, at + 1, end).end(), [], False
+
+
+def assignments(text: str) -> list[Assignment]:
+    """All assignments in a text in their order, those inside quoted literals included."""
+    found = []
+    for m in ELEMENT.finditer(text) if "</" in text else ():
+        start, end = m.span("value")
+        found.append(Assignment(m.start(), m["name"], [Operand(start, start + len(m["value"].rstrip()), True, False)]))
+    regions = [(0, len(text))]
+    while regions:
+        at, end = regions.pop()
+        while target := TARGET.search(text, at, end):
+            at = target.end()
+            for operands in assigned_sums(text, at, end):
+                found.append(Assignment(target.start(), target["name"], operands))
+                regions += [(o.start, o.end) for o in operands if o.quoted and o.end - o.start > 2]
+                at = operands[-1].end + operands[-1].quoted
+    return sorted(found, key=lambda a: a.start)
+
+
+def resolve(found: list[Assignment], text: str) -> None:
+    """Tells literals from names.  A name stands for what it was last assigned before, or
+    else for what it is first assigned later."""
+    first: dict[str, Assignment] = {}
+    for one in found:
+        first.setdefault(one.name, one)
+    latest: dict[str, Assignment] = {}
+    for one in found:
+        for operand in one.operands:
+            reference = None if operand.quoted else _REFERENCE.fullmatch(text, operand.start, operand.end)
+            meant = reference and (latest.get(reference[1]) or first.get(reference[1]))
+            if meant:
+                one.terms.append(meant)
+            # In brackets, and after a dollar sign, a word without quotes is a name.
+            elif operand.quoted or not (operand.in_brackets or text[operand.start] in "${"):
+                one.terms.append(operand)
+        latest[one.name] = one
+
+
+def evaluate(one: Assignment, text: str) -> str | Counter:
+    """The value of a name; a name that leads back to itself adds nothing there."""
+    waiting = [one]
+    while waiting:
+        top = waiting[-1]
+        open_terms = [] if top.begun else [t for t in top.terms if isinstance(t, Assignment) and not t.begun]
+        top.begun = True
+        if open_terms:
+            waiting += open_terms
+            continue
+        waiting.pop()
+        if top.value is None:
+            value = ""
+            for term in top.terms:
+                value = summed(value, (term.value or "") if isinstance(term, Assignment) else text[term.start:term.end])
+            top.value = value
+    return one.value
 
 
 def literal_spans(text: str) -> list[Span]:
     """Literals whose value reaches a sensitive name, directly or through other names."""
-    # Pairs need one of these signs: skipping other texts changes nothing.
-    if "=" not in text and ":" not in text:
+    # Assignments need one of these signs: skipping other texts changes nothing.
+    if "=" not in text and ":" not in text and "</" not in text:
         return []
-    constants: dict[str, Constant] = {}
-    found: set[Span] = set()
-    reported: dict[int, Constant] = {}
-    for m in PAIR.finditer(text):
-        value, parts = "", []
-        for word, start, end in operands(m):
-            reference = _REFERENCE.match(word)
-            if word[0] in "\"'":
-                word, start, end = word[1:-1], start + 1, end - 1
-            elif reference and reference[1] in constants:
-                value = summed(value, constants[reference[1]].value)
-                parts.append(constants[reference[1]])
-                continue
-            elif word[0] in "${":
-                continue
-            value = summed(value, word)
-            parts.append((start, end))
-        held = constants[m["name"]] = Constant(value, tuple(parts))
-        sensitive, secret = name_score(m["name"]), literal_score(held.value)
-        if not (sensitive and secret and sensitive + secret >= THRESHOLD):
+    found = assignments(text)
+    resolve(found, text)
+    spans: set[Span] = set()
+    for one in found:
+        sensitive = name_score(one.name)
+        secret = literal_score(evaluate(one, text)) if sensitive else 0
+        if not secret or sensitive + secret < THRESHOLD:
             continue
-        waiting = [held]
+        waiting = [one]
         while waiting:
-            one = waiting.pop()
-            if id(one) in reported:
+            top = waiting.pop()
+            if top.reported:
                 continue
-            reported[id(one)] = one
-            for part in one.parts:
-                if isinstance(part, Constant):
-                    waiting.append(part)
-                elif part[1] > part[0]:
-                    found.add(Span(part[0], 3, part[1]))
-    return sorted(found)
+            top.reported = True
+            for term in top.terms:
+                if isinstance(term, Assignment):
+                    waiting.append(term)
+                elif term.end > term.start:
+                    spans.add(Span(term.start, 3, term.end))
+    return sorted(spans)
 
 
 def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -96,6 +96,28 @@ def test_secrets_of_any_length_and_in_long_sums():
     assert [doubled[s.start:s.end] for s in secret_scan.literal_spans(doubled)] == ["qX7vR2mK9pLw"]
 
 
+SECRET = "qX7vR2mK9pLw"  # made up
+
+
+@pytest.mark.parametrize("text", [
+    'signing_key = """%s"""', "signing_key = '''%s'''", 'signing_key = f"%s"', 'signing_key: str = "%s"', "signing_key: string | null = '%s'",
+    'signing_key: Optional[str]="%s"', 'signing_key = (\n    "%s"\n)', "signing_key = `%s`", 'os.environ["signing_key"] = "%s"',
+    "<signing_key>%s</signing_key>", '<signing_key scope="all">\n %s\n</signing_key>', 'signing_key = base\nbase = "%s"',
+    'signing_key = (base)\nbase = other\nother = "%s"', '{"signing_key": "%s"}', "export SIGNING_KEY=%s", 'f(signing_key="%s", x=1)',
+    'signing_key = ["%s", "x"]', 'command = "run --signing_key=%s now"', 'a = b\nb = a\nsigning_key = a + "%s"', "auth:\n  signing_key: %s"])
+def test_secrets_in_any_syntax(text):
+    text = text % SECRET
+    assert [text[s.start:s.end] for s in secret_scan.literal_spans(text)] == [SECRET]
+
+
+@pytest.mark.parametrize("text", [
+    'signing_key = load("%s")', 'auth = {"user": "%s"}', "signing_key = {{ %s }}", 'signing_key == "%s"', 'colour = "%s"', "<colour>%s</colour>",
+    "signing_key = (%s)", "signing_key\n%s", 'signing_key = other\nlater("%s")', "signing_key = ", "<signing_key>", 'signing_key = """%s'])
+def test_what_only_looks_like_a_secret(text):
+    text = text.replace("%s", SECRET)
+    assert secret_scan.literal_spans(text) == []
+
+
 def test_mixture_finds_both_languages():
     texts = {"x": "babo dabo gabo labo ", "y": "nisi fisi kisi tisi "}
     grams = np.column_stack([language_mixture.gram_counts(t * 20) + 0.5 for t in texts.values()])
