@@ -13,8 +13,10 @@ has a capital anyway, texts are read both with and without names there.
 
 from __future__ import annotations
 
-import string
+import re
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,15 +32,64 @@ COVERED = 0.6  # share of an item's windows that a document has to hold
 FIXED = 3  # words besides placeholders that tell a window where most words may be placeholders
 _FILTER_BITS = 24
 MOST_WORDS = 1_000_000  # that a task remembers
-_EDGES = string.punctuation + string.whitespace + "«»“”„‘’…–—¿¡"
 NUMBER, NAME, UNIT = 1, 2, 3  # codes of the placeholders
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-UNITS = frozenset([
-    "mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yard", "yards", "mile", "miles",
-    "mg", "g", "kg", "gram", "grams", "ton", "tons", "pound", "pounds", "ounce", "ounces", "ml", "l", "liter", "liters",
-    "litre", "litres", "gallon", "gallons", "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days",
-    "week", "weeks", "month", "months", "year", "years", "cent", "cents", "dollar", "dollars", "euro", "euros",
-    "kmh", "mph", "percent", "degree", "degrees", "watt", "watts", "volt", "volts"])
+# Words for numbers and units in English, French, German and Spanish.  Words for one are left
+# out, as most are articles; so are number words that mean something else in another language.
+NUMBER_WORDS = """
+    two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+    twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+    deux trois quatre cinq sept huit neuf dix onze douze treize quatorze quinze seize vingt vingts trente quarante cinquante
+    soixante mille
+    zwei drei vier fünf sechs sieben acht neun zehn zwölf dreizehn vierzehn fünfzehn sechzehn siebzehn achtzehn neunzehn
+    zwanzig dreißig vierzig fünfzig sechzig siebzig achtzig neunzig hundert tausend
+    dos tres cuatro cinco seis siete ocho nueve diez doce trece catorce quince dieciséis diecisiete dieciocho diecinueve
+    veinte veintiuno veintidós veintitrés veinticuatro veinticinco veintiséis veintisiete veintiocho veintinueve treinta
+    cuarenta cincuenta sesenta setenta ochenta noventa cien ciento mil
+""".split()
+UNIT_WORDS = """
+    mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams ton tons pound pounds ounce ounces
+    ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks
+    month months year years cent cents dollar dollars euro euros kmh mph percent degree degrees watt watts volt volts
+    mètre mètres kilomètre kilomètres centimètre centimètres gramme grammes kilo kilos kilogramme kilogrammes tonne tonnes
+    seconde secondes heure heures jour jours semaine semaines mois an ans année années centime centimes degré degrés
+    meter metern kilometer kilometern zentimeter zentimetern litern gramm kilogramm tonnen pfund sekunde sekunden minuten
+    meile meilen stunde stunden tag tage tagen woche wochen monat monate monaten jahr jahre jahren grad prozent
+    milla millas metro metros kilómetro kilómetros centímetro centímetros litro litros gramo gramos kilogramo kilogramos tonelada toneladas
+    segundo segundos minuto minutos hora horas día días semana semanas mes meses año años céntimo céntimos grado grados
+""".split()
+# What joins number words to others: twenty-one, vingt-et-un, einundzwanzig.
+_JOINTS = ("one", "un", "ein", "et", "und", "-")
+
+
+@lru_cache(100_000)
+def _is_edge(character: str) -> bool:
+    """Whether it is punctuation, a symbol, white space or a control character."""
+    return unicodedata.category(character)[0] in "PSZC"
+
+
+def core(token: str) -> str:
+    """The token without punctuation and symbols around it."""
+    start, end = 0, len(token)
+    while start < end and _is_edge(token[start]):
+        start += 1
+    while start < end and _is_edge(token[end - 1]):
+        end -= 1
+    return token[start:end]
+
+
+def bare(token: str) -> str:
+    """The word in one letter case.  Capitals first: STRASSE is how straße is written in them."""
+    return core(token).upper().casefold()
+
+
+UNITS = frozenset(map(bare, UNIT_WORDS))
+_NUMBER = re.compile("(?:" + "|".join(sorted([*map(bare, NUMBER_WORDS), *_JOINTS], key=len, reverse=True)) + ")++")
+
+
+def is_number(word: str) -> bool:
+    """Whether a bare word is a number, in digits or spelled out."""
+    return word[:1].isdigit() or bool(_NUMBER.fullmatch(word)) and word not in _JOINTS
 
 
 class Words(dict):
@@ -57,22 +108,17 @@ class Words(dict):
         self.tokens.append(token)
         word = bare(token)
         c = self.columns
-        c["counts"][number] = digits = word[:1].isdigit()
+        c["counts"][number] = counts = is_number(word)
         c["measures"][number] = word in UNITS
         # A blank has no code; a word's own code is never one of the three below.
         c["own"][number] = own = xxh64_intdigest(word.encode()) | 8 if word else 0
-        c["plain"][number] = code = NUMBER if digits else own
-        named = token.strip(_EDGES)
-        c["inner"][number] = NAME if named[:1].isupper() and not named.isupper() else code
+        c["plain"][number] = code = NUMBER if counts else own
+        named = core(token)
+        c["inner"][number] = NAME if named[:1].isupper() and not named.isupper() and not counts else code
         c["ends"][number] = not word or token[-1] in ".!?:|\n"
         return number
 
 
-def bare(token: str) -> str:
-    """The word in one letter case.  Capitals first: STRASSE is how straße is written in them."""
-    return token.strip(_EDGES).upper().casefold()
-
-
 def template(text: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A code for every word of a text, where numbers, names and units have one code each,
     and the words' own numbers.  A unit is a unit's word after a number; a name is a

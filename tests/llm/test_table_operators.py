@@ -112,6 +112,23 @@ def test_each_copy_of_an_item_has_its_own_values(spark):
     assert [r["changed"] for r in decontamination.find_leaks(docs, bench).collect()] == [True]
 
 
+@pytest.mark.parametrize("old, new", [
+    ("€12 for three apples", "$45 for seven apples"), ("12 € for three apples", "£45 for twenty-one apples"), ("12 km in three hours", "45 Meilen in neun Stunden"),
+    ("12 litros in tres días", "vingt-et-un litres in 7 semaines"), ("zwölf Stunden or 3 kg", "einundzwanzig Minuten or ¥7 g")])
+def test_amounts_in_other_words_and_currencies(spark, old, new):
+    ask = "Somebody at the old market counts {} and then wonders, as it is getting late, whether that was worth the long way there."
+    docs = spark.createDataFrame([(1, ask.format(new)), (2, ask.format("one of these and those"))], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, ask.format(old))], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.find_leaks(docs, bench).collect()}
+    assert set(found) == {1} and found[1]["covered"] == 1 and found[1]["changed"]
+
+
+def test_number_words():
+    numbers = ["12", "3.5", "two", "twenty-one", "vingt-et-un", "einundzwanzig", "zweihundert", "dreissig", "veintidós", "hundred"]
+    assert all(map(decontamination.is_number, numbers))
+    assert not any(map(decontamination.is_number, ["", "one", "ein", "und", "un", "wonder", "twofold", "tension", "seventh"]))
+
+
 def test_names_that_begin_sentences_may_change(spark):
     item = ("Natalia sold clips to 48 of her friends in the spring. Natalia then sold half as many clips in the summer. "
             "Natalia wants to know how many clips that makes.")
