@@ -197,14 +197,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     values if ``FIXED`` of their words are no placeholders or the document holds nothing else.
 
     NULL and wordless texts, and rows without an id, neither leak nor are leaked; repeated
-    documents are returned once for each id; empty tables give an empty result; other
+    documents are returned once for each id; if an item's id stands for several texts, the one
+    found best counts; empty tables give an empty result; other
     columns are left out."""
     spark = docs.sparkSession
 
     def texts(df: DataFrame, key: str, text: str) -> DataFrame:
         return df.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).dropna()
 
-    items = texts(benchmark, item_id_col, item_text_col).mapInPandas(_located(), _SCHEMA).checkpoint()
+    # An id may stand for several texts: each is an item of its own until the end.
+    versions = texts(benchmark, item_id_col, item_text_col).select(
+        F.xxhash64("id", "text").alias("id"), F.col("id").alias("item_id"), "text").distinct()
+    items = versions.select("id", "text").mapInPandas(_located(), _SCHEMA).join(versions.drop("text"), "id").checkpoint()
     bitmap = np.zeros(1 << _FILTER_BITS, bool)
     # A number for each set place of the bitmap and size, whatever the benchmark's size.
     at = F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("at")
@@ -214,7 +218,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     found = texts(docs, id_col, text_col).mapInPandas(_located(spark.sparkContext.broadcast(bitmap), short), _SCHEMA).drop("starts")
 
     windows_of_item = F.max("place").over(Window.partitionBy("id")) + 1
-    item = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", "starts", F.col("slots").alias("old"),
+    item = items.select("item_id", F.col("id").alias("version"), F.col("place").alias("item_place"), "window", "starts", F.col("slots").alias("old"),
                         windows_of_item.alias("windows"))
     # Copies are told apart by where they begin: exactly, and, as words may have been put in or
     # left out, by stretches no longer than the item, laid twice so that no copy is always cut.
@@ -225,11 +229,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     # One row for each window of an item that a copy holds: with its own values, if anywhere.
     hit = F.struct((F.col("slots") != F.col("old")).cast("int").alias("changed"), "starts", "old", F.col("slots").alias("new"))
     met = (found.join(item, "window").withColumn("copy", F.explode(copies))
-           .groupBy(F.col("id").alias("doc_id"), "item_id", "windows", "copy", "item_place")
+           .groupBy(F.col("id").alias("doc_id"), "item_id", "version", "windows", "copy", "item_place")
            .agg(F.min(hit).alias("any"), F.min(F.when(~F.col("starts"), hit)).alias("inner")))
     # Both readings are judged: sentences may begin with other words that aren't names.
     readings = ("any", "inner")
-    summary = met.groupBy("doc_id", "item_id", "windows", "copy").agg(*[c for r in readings for c in (
+    summary = met.groupBy("doc_id", "item_id", "version", "windows", "copy").agg(*[c for r in readings for c in (
         F.count(r).alias(f"{r}_all"), F.coalesce(F.sum(1 - F.col(f"{r}.changed")), F.lit(0)).alias(f"{r}_same"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(f"{r}.old", f"{r}.new")))).alias(f"{r}_pairs"))])
 

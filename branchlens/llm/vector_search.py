@@ -8,6 +8,7 @@ enough collisions are verified by their exact inner product.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,18 +31,21 @@ def usable(vector: Column) -> Column:
 
 
 def _packed(rows: DataFrame, size: int, kind: str) -> DataFrame:
-    """``rows`` (``id``, ``vector``) in blocks of about ``size``, one row each."""
+    """``rows`` (``id``, ``vector``) in blocks of about ``size``: one row for the vectors of
+    each length in a block."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, vectors = [], []
+        ids, vectors = defaultdict(list), defaultdict(list)
         for batch in batches:
-            ids += batch["id"].tolist()
-            vectors += batch["vector"].tolist()
-        if ids:
-            yield pd.DataFrame({kind: [TaskContext.get().partitionId()], f"{kind}_ids": [np.array(ids, "<i8").tobytes()],
-                                f"{kind}_vectors": [np.array(vectors, "<f8").tobytes()]})
+            for number, vector in zip(batch["id"], batch["vector"]):
+                ids[len(vector)].append(number)
+                vectors[len(vector)].append(vector)
+        for length in ids:
+            yield pd.DataFrame({kind: [TaskContext.get().partitionId()], "length": [length],
+                                f"{kind}_ids": [np.array(ids[length], "<i8").tobytes()],
+                                f"{kind}_vectors": [np.array(vectors[length], "<f8").tobytes()]})
 
     return rows.repartition(max(1, -(-rows.count() // size))).mapInPandas(
-        pack, f"{kind} int, {kind}_ids binary, {kind}_vectors binary")
+        pack, f"{kind} int, length int, {kind}_ids binary, {kind}_vectors binary")
 
 
 class Index:
@@ -96,7 +100,8 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_col: st
     scores are ordered by id.  Rows with a query's own id aren't its neighbours; a query id
     that repeats is searched once, with its smallest vector; repeated vectors are returned
     each.  Vectors that are NULL, zero, or hold NULL or non-finite numbers take no part, nor
-    do rows without an id; other columns are left out."""
+    do rows without an id.  A query's neighbours are vectors of its own length.  Without
+    vectors or queries the result is empty; other columns are left out."""
     def clean(df: DataFrame) -> DataFrame:
         rows = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
         return rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
@@ -124,7 +129,7 @@ def search(vectors: DataFrame, queries: DataFrame, nearest: int = 20, id_col: st
 
     # Each block of vectors meets each batch of queries by number.
     meetings = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    pairs = meetings.join(asked, "batch").repartition(F.col("block"), F.col("batch"))
+    pairs = meetings.join(asked, ["batch", "length"]).repartition(F.col("block"), F.col("batch"))
     found = pairs.select("block_ids", "block_vectors", "batch_ids", "batch_vectors").mapInPandas(
         find, f"query_id long, `{id_col}` long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.col(f"`{id_col}`")))

@@ -186,3 +186,26 @@ def test_token_files_keep_order(spark, docs, tmp_path):
 def test_mix_without_any_source(spark):
     docs = spark.createDataFrame([(n, "a b c", None) for n in range(9)], "doc_id long, text string, source string")
     assert mixing.plan_mix(docs).agg({"copies": "sum"}).first()[0] in (13, 14)
+
+
+def test_search_among_vectors_of_equal_length(spark):
+    rows = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [1.0, 2.0, 3.0]), (3, [0.0, 5.0]), (4, [2.0, 2.0, 2.0]), (5, [7.0]), (6, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in vector_search.search(table, table).collect()}
+    assert found == {(0, 1): (3, 10.0), (0, 2): (1, 5.0), (1, 1): (0, 5.0), (1, 2): (3, 5.0), (2, 1): (4, 12.0), (3, 1): (0, 10.0),
+                     (3, 2): (1, 5.0), (4, 1): (2, 12.0)}
+    assert vector_search.search(table, table.limit(0)).count() == vector_search.search(table.limit(0), table).count() == 0
+
+
+def test_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK", 90)
+    monkeypatch.setattr(vector_search, "QUERIES", 7)
+    test_search_equals_brute_force(spark)
+
+
+def test_item_ids_may_repeat(spark):
+    short = "What is the boiling point of water on the highest mountain of the whole country?"
+    longer = "A much longer question has the very same number, which nobody noticed when the two lists of questions were put into one file."
+    docs = spark.createDataFrame([(1, f"He asks. {short} And so on."), (2, longer), (3, "Nothing.")], "doc_id long, text string")
+    bench = spark.createDataFrame([(9, short), (9, longer), (9, short)], "item_id long, text string")
+    assert sorted(r[:3] for r in decontamination.find_leaks(docs, bench).collect()) == [(1, 9, 1.0), (2, 9, 1.0)]
