@@ -84,10 +84,10 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
 
     Labels are chosen first and sent to the documents, so that only chosen texts move.
     Training runs in one task, whose input that bound keeps small.  An id that repeats is
-    learnt once for each of its labels, with its smallest text.  Rows without id, text or
-    label are left out; without any labelled text every score is 0.5."""
+    learnt once for each of its labels, with its smallest text.  Rows without id or text, or
+    with another label or none, are left out; without any labelled text every score is 0.5."""
     known = (labels.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{label_col}`").cast("int").alias("label"))
-             .dropna().distinct())
+             .where(F.col("label").isin(0, 1)).dropna().distinct())
     share = min(1.0, most_texts / max(1, known.count()))
     known = (known.withColumn("draw", F.shiftrightunsigned(F.xxhash64("id", "label"), 11) / F.lit(float(1 << 53)))
              .where(F.col("draw") < share))

@@ -8,13 +8,18 @@ the input that can still grow into a longer token, with the last token and the n
 tokens at each point where such a token could begin.  A transition reads one byte and
 carries the change in the number of tokens.  States are made when first reached.
 
-A text is counted in chunks.  Before a space that starts a word every state maps to the
-start state, so the state map of a chunk cut there is a constant, and composing the maps
-of consecutive chunks, in any grouping, adds their counts.
+A long text is cut into chunks anywhere, also inside words.  What a chunk does to every
+state that it may start in is its state map.  A space between two words leads all states to
+the start state, so a map needs to keep only the text before the first such space, the
+tokens from there to the last one, and the text after it.  Maps are composed pairwise, in a
+scan over ever longer stretches, and the map of the whole text is applied to the start state.
 """
 
 from __future__ import annotations
 
+import re
+from typing import NamedTuple
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +30,7 @@ from branchlens.llm.frames import without
 # What a worker remembers at most; beyond it, tables are dropped and made anew.
 MAX_STATES = 500_000
 MAX_CHUNKS = 1_000_000
+CHUNK = 65_536  # characters whose state map is made at once
 
 
 class Transducer:
@@ -92,8 +98,21 @@ class Transducer:
         return total
 
 
+class StateMap(NamedTuple):
+    """What a chunk does from any state: it reads ``head``.  If it has a ``tail``, all states
+    are then the start state, ``tokens`` follow, and the tail is read from the start state."""
+
+    head: str
+    tokens: int = 0
+    tail: str | None = None
+
+
+# A space between two words, where every state leads to the start state.
+_RESET = re.compile(r"(?<=\S) (?=\S)")
+
+
 class ChunkCounts(Remembered):
-    """Tokens of each chunk, keyed by what follows its space."""
+    """Tokens of words, keyed by what follows their space, and of texts made of them."""
 
     def __init__(self, transducer: Transducer):
         from tokenizers.pre_tokenizers import ByteLevel
@@ -110,11 +129,38 @@ class ChunkCounts(Remembered):
             raise Unsafe
         return self.pieces(" " + part)
 
+    def state_map(self, chunk: str) -> StateMap:
+        first = _RESET.search(chunk)
+        if not first:
+            return StateMap(chunk)
+        last = len(chunk)
+        while not _RESET.match(chunk, last := chunk.rindex(" ", 0, last)):
+            pass
+        return StateMap(chunk[:first.start()], self.whole(chunk[first.start():last]), chunk[last:])
+
+    def compose(self, one: StateMap, other: StateMap) -> StateMap:
+        """The map of two chunks, one after the other."""
+        if one.tail is None:
+            return other._replace(head=one.head + other.head)
+        if other.tail is None:
+            return one._replace(tail=one.tail + other.head)
+        return StateMap(one.head, one.tokens + self.whole(one.tail + other.head) + other.tokens, other.tail)
+
     def text(self, text: str) -> int:
-        """Tokens of a text; each special string in it is one token."""
+        """Tokens of a text of any length."""
+        # A special string with a space in it could be cut apart there.
+        if len(text) <= CHUNK or any(" " in special for special in self.transducer.vocabulary.special):
+            return self.whole(text)
+        maps = [self.state_map(text[at:at + CHUNK]) for at in range(0, len(text), CHUNK)]
+        while len(maps) > 1:
+            maps = [self.compose(*pair) if len(pair) == 2 else pair[0] for pair in (maps[n:n + 2] for n in range(0, len(maps), 2))]
+        return self.whole(maps[0].head) + maps[0].tokens + self.whole(maps[0].tail or "")
+
+    def whole(self, text: str) -> int:
+        """Tokens of a text read at once; each special string in it is one token."""
         for special in self.transducer.vocabulary.special:
             if special in text:
-                return text.count(special) + sum(map(self.text, text.split(special)))
+                return text.count(special) + sum(map(self.whole, text.split(special)))
         first, rest = cut(text)
         try:
             return self.pieces(first) + sum(map(self.__getitem__, rest))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from branchlens.llm import decontamination, language_mixture, quality, secret_scan, simhash, token_files
+from branchlens.llm import decontamination, language_mixture, quality, secret_scan, simhash, token_counts, token_files
 from branchlens.llm.byte_bpe import read_vocabulary
 from branchlens.llm.token_counts import ChunkCounts, Transducer
 
@@ -41,6 +41,18 @@ def test_counts_and_ids_equal_the_tokenizer(tokenizer_json):
             assert ids.tolist() == expected, repr(text)
 
 
+@pytest.mark.parametrize("chunk", [1, 2, 5, 17])
+def test_state_maps_of_chunks_compose(tokenizer_json, monkeypatch, chunk):
+    counter = ChunkCounts(Transducer(read_vocabulary(tokenizer_json)))
+    texts = odd_texts(800) + ["The cat sat on<|endoftext|> the mat, didn't it? " * 3, "a" * 90, " " * 40 + "x"]
+    whole = [counter.whole(t) for t in texts]
+    monkeypatch.setattr(token_counts, "CHUNK", chunk)
+    assert [counter.text(t) for t in texts] == whole
+    # Any grouping gives the same map.
+    a, b, c = (counter.state_map(t) for t in ("The cat s", "at on the m", "at, or not"))
+    assert counter.compose(counter.compose(a, b), c) == counter.compose(a, counter.compose(b, c))
+
+
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 3000])
 def test_levels_round_trip_and_single_access(n):
     ids = np.random.default_rng(n).choice([0, 3, 255, 256, 50256, 65535, 65536, 2**24, 2**32 - 1], n).astype(token_files.IDS)
@@ -153,7 +165,7 @@ def test_templates_hide_values():
 def test_quality_model_learns_from_odd_rows(spark):
     docs = spark.createDataFrame([(n, "fine words here" if n % 2 else "bad bad bad") for n in range(40)]
                                  + [(1, "fine words here"), (None, "x"), (50, None), (51, "")], "doc_id long, text string")
-    labels = spark.createDataFrame([(n, n % 2) for n in range(40)] + [(1, 1), (None, 1), (50, 1), (51, 0), (60, None)],
+    labels = spark.createDataFrame([(n, n % 2) for n in range(40)] + [(1, 1), (None, 1), (50, 1), (51, 0), (60, None), (2, 7), (3, -1)],
                                    "doc_id long, quality int")
     model = quality.fit_quality_model(docs, labels)
     assert quality.quality("fine words here", model) > 0.5 > quality.quality("bad bad bad", model)
