@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions.labels import topic_label
@@ -103,3 +103,28 @@ def name_topics(labelled: DataFrame, names: DataFrame, topic_col: str = "topic")
     mapping = names.select(F.col("topic").alias(topic_col), F.col("name").alias("topic_name"))
     return labelled.join(mapping, topic_col, "left")
 
+
+def carry_names(last: DataFrame, refitted: DataFrame, names: DataFrame, id_col: str = "id") -> DataFrame:
+    """Names for the topics of a refitted model, taken from the last model's.
+
+    ``last`` and ``refitted`` hold each review's dominant topic under either model.  A topic
+    takes over a name if it and the named topic are each other's best match by
+    ``similarity``: the reviews that both hold among those that either holds, ties going to
+    the first label.  Other topics get no name, as they need a new one.  Topics that hold no
+    review of both tables have no row."""
+    def labels(df: DataFrame, name: str) -> DataFrame:
+        return df.where("topic <> 'Inconnu'").select(id_col, F.col("topic").alias(name))
+
+    shared = labels(last, "last_topic").join(labels(refitted, "topic"), id_col).groupBy("last_topic", "topic").agg(F.count(F.lit(1)).alias("shared"))
+    # From here on there is one row at most for each pair of topics.
+    held = [F.sum("shared").over(Window.partitionBy(side)) for side in ("last_topic", "topic")]
+    similar = shared.select("last_topic", "topic", (F.col("shared") / (held[0] + held[1] - F.col("shared"))).alias("similarity"))
+
+    def place(side: str, other: str):
+        return F.row_number().over(Window.partitionBy(side).orderBy(F.desc("similarity"), other))
+
+    best = similar.select("*", place("topic", "last_topic").alias("of_topic"), place("last_topic", "topic").alias("of_last")).where("of_topic = 1")
+    mutual = F.col("of_last") == 1
+    known = names.select(F.col("topic").alias("last_topic"), F.col("name").alias("known_name"))
+    return best.join(known, "last_topic", "left").select(
+        "topic", F.when(mutual, F.col("known_name")).alias("topic_name"), "last_topic", "similarity")

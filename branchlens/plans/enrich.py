@@ -328,3 +328,10 @@ def notebook_topic_naming(spark: SparkSession, tables_dir: str, table: str = "av
     named_reviews = lasting_table(spark, table)
     named_reviews.reload(rows)
     return named_reviews.read()
+
+
+def carry_topic_names(spark: SparkSession, tables_dir: str, seed: int = 43) -> DataFrame:
+    """Refits the five named topics, which numbers them anew, and carries the hand-written
+    names over to the topics that hold the same reviews."""
+    last, refitted = topic_run(spark, tables_dir, k=5), topic_run(spark, tables_dir, k=5, seed=seed)
+    return topics.carry_names(last.dominant(), refitted.dominant(), read_table(spark, tables_dir, "topic_names"))

@@ -90,3 +90,14 @@ def test_dominant_topic_ties_and_zeros(spark):
                                "id long, topic_mixture array<double>")
     got = {r["id"]: r["topic"] for r in topics.dominant_topic(df).collect()}
     assert got == {1: "Topic 0", 2: "Inconnu", 3: "Topic 1"}
+
+
+def test_topic_names_follow_their_reviews(spark):
+    # Topic 0 became Topic 2 but for one review; Topic 1 was split into Topics 0 and 1.
+    last = ["Topic 0"] * 4 + ["Topic 1"] * 6 + ["Inconnu"]
+    refitted = ["Topic 2"] * 3 + ["Topic 0"] * 5 + ["Topic 1"] * 2 + ["Topic 3"]
+    tables = [spark.createDataFrame(list(enumerate(t)), "id long, topic string") for t in (last, refitted)]
+    names = spark.createDataFrame([("Topic 0", "fees"), ("Topic 1", "queues"), ("Topic 4", "unused")], "topic string, name string")
+    found = {r["topic"]: (r["topic_name"], r["last_topic"], round(r["similarity"], 3)) for r in topics.carry_names(*tables, names).collect()}
+    assert found == {"Topic 0": ("queues", "Topic 1", round(4 / 7, 3)), "Topic 1": (None, "Topic 1", round(2 / 6, 3)), "Topic 2": ("fees", "Topic 0", 0.75)}
+    assert topics.carry_names(tables[0].limit(0), tables[1], names).count() == 0
