@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from branchlens.functions.labels import topic_label
 from branchlens.functions.text import tokenize
+from branchlens.operators import topic_model
 from branchlens.operators.ids import assign_increasing_ids
 from branchlens.operators.parallel import spread
+from branchlens.operators.topic_model import TopicModel
 
-# Words are hashed to at most this many features, so that MLlib's topics x features matrix
+# Words are hashed to at most this many features, so that the topics x features matrix
 # on the driver stays bounded however many distinct words there are.
 FEATURES = 1 << 18
 
@@ -53,23 +53,21 @@ def term_vectors(tokens: DataFrame, features: int = FEATURES) -> tuple[DataFrame
     counts: words that hash to the same feature are added up, and only features in use
     get a place in the vectors."""
     hashed = with_features(tokens, features)
-    model = CountVectorizer(inputCol="hashed", outputCol="features", vocabSize=features, minDF=1.0).fit(hashed)
+    used = hashed.select(F.explode("hashed").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"))
+    # At most ``features`` rows.
+    model = CountVectorizerModel.from_vocabulary([r["feature"] for r in used.orderBy(F.desc("n"), "feature").collect()],
+                                                 inputCol="hashed", outputCol="features")
     return model.transform(hashed), model
 
 
-def fit_topics(vectors: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> LocalLDAModel:
-    """Online variational LDA over every review's term counts.  With a subsampling
-    rate of 1 each iteration is one full pass over the data."""
-    lda = LDA(k=k, maxIter=passes, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0,
-              learningDecay=0.5, optimizeDocConcentration=False, featuresCol="features",
-              topicDistributionCol="topic_distribution")
-    return lda.fit(vectors)
+def fit_topics(vectors: DataFrame, vectorizer: CountVectorizerModel, k: int = 4, passes: int = 10, seed: int = 42) -> TopicModel:
+    """Latent Dirichlet allocation over every review's term counts; each pass reads them all."""
+    return topic_model.fit(vectors, len(vectorizer.vocabulary), k, passes, seed)
 
 
-def topic_distribution(model: LocalLDAModel, vectors: DataFrame, id_col: str = "id") -> DataFrame:
+def topic_distribution(model: TopicModel, vectors: DataFrame, id_col: str = "id") -> DataFrame:
     """(id, topic_mixture): each review's inferred topic proportions."""
-    return model.transform(vectors).select(
-        id_col, vector_to_array("topic_distribution").alias("topic_mixture"))
+    return vectors.select(id_col, model.distribution(vectors).alias("topic_mixture"))
 
 
 def dominant_topic(mixtures: DataFrame, id_col: str = "id") -> DataFrame:
@@ -80,20 +78,20 @@ def dominant_topic(mixtures: DataFrame, id_col: str = "id") -> DataFrame:
     return mixtures.select(id_col, topic_label(best).alias("topic"))
 
 
-def top_terms(model: LocalLDAModel, cv_model: CountVectorizerModel, tokens: DataFrame, n: int = 10) -> DataFrame:
+def top_terms(model: TopicModel, cv_model: CountVectorizerModel, tokens: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` heaviest terms of every topic with their weights, as
     (topic, rank, term, weight).  A feature is named by its most frequent word in
     ``tokens``, the first in code-point order on ties."""
-    described = model.describeTopics(n)
     used = cv_model.vocabulary
     # At most k x n rows.
-    rows = [(int(r["topic"]), rank + 1, used[int(i)], float(w))
-            for r in described.collect() for rank, (i, w) in enumerate(zip(r["termIndices"], r["termWeights"]))]
-    heavy = described.sparkSession.createDataFrame(rows, "topic int, rank int, feature string, weight double")
-    words = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    names = (words.withColumn("feature", _feature(F.col("term")))
-             .join(F.broadcast(heavy.select("feature").distinct()), "feature", "left_semi")
-             .groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("less"), "term"))["term"].alias("term")))
+    rows = [(topic, rank, used[i], weight)
+            for topic, terms in enumerate(model.heaviest(n)) for rank, (i, weight) in enumerate(terms, start=1)]
+    heavy = tokens.sparkSession.createDataFrame(rows, "topic int, rank int, feature string, weight double")
+    # Only words that may name a feature are counted.
+    words = tokens.select(F.explode("tokens").alias("term")).withColumn("feature", _feature(F.col("term")))
+    counts = (words.join(F.broadcast(heavy.select("feature").distinct()), "feature", "left_semi")
+              .groupBy("feature", "term").agg(F.count("*").alias("n")))
+    names = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("less"), "term"))["term"].alias("term"))
     return heavy.join(names, "feature").select("topic", "rank", "term", "weight")
 
 

@@ -1,9 +1,10 @@
 """Enrichment jobs compared with their reference SQL, and properties of the models."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from branchlens.operators import language, sentiment, topics
+from branchlens.operators import language, sentiment, topic_model, topics
 from branchlens.plans import enrich
 from tests.oracle import assert_same
 
@@ -101,3 +102,18 @@ def test_topic_names_follow_their_reviews(spark):
     found = {r["topic"]: (r["topic_name"], r["last_topic"], round(r["similarity"], 3)) for r in topics.carry_names(*tables, names).collect()}
     assert found == {"Topic 0": ("queues", "Topic 1", round(4 / 7, 3)), "Topic 1": (None, "Topic 1", round(2 / 6, 3)), "Topic 2": ("fees", "Topic 0", 0.75)}
     assert topics.carry_names(tables[0].limit(0), tables[1], names).count() == 0
+
+
+def test_topics_pass_over_every_text_once(spark):
+    # A text's topics under words that each belong to one topic follow from its counts alone.
+    words = np.array([[1, 1, 1e-9], [1e-9, 1e-9, 1]], np.float32)
+    found, said = topic_model.infer(np.array([0, 1, 2, 2]), np.array([2, 1, 1, 3], np.float32), np.array([3, 1]), words, 0.5)
+    assert np.allclose(found, [[3.5, 0.5], [1.5, 3.5]], atol=0.01)
+    assert np.allclose((said * words[:, [0, 1, 2, 2]]).sum(axis=0), [2, 1, 1, 3], rtol=1e-4)
+    # After a pass the topics hold every word of every text, none twice, and the prior.
+    texts = [["a", "b", "b"], ["c"], []] * 50
+    vectors, vectorizer = topics.term_vectors(spark.createDataFrame(list(enumerate(texts)), "id long, tokens array<string>").repartition(3))
+    start, fitted = (topic_model.fit(vectors, 3, 2, passes, 1).weights for passes in (0, 1))
+    pace = 2 ** -0.5
+    seen = (fitted - (1 - pace) * start) / pace - 0.5
+    assert len(vectorizer.vocabulary) == 3 and np.allclose(seen.sum(axis=0), [100, 50, 50], rtol=1e-4)
