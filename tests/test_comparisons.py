@@ -32,7 +32,7 @@ def distance(a, b):
     return 2 * 6_371_000 * math.asin(min(1, math.sqrt(h)))
 
 
-def test_neighbours_anywhere_on_the_globe(spark):
+def points_on_the_globe():
     draw = random.Random(2)
     # Around the date line, the poles, the equator and a city.
     centres = [(0, 180), (0, 0), (89.99, 30), (-89.97, -100), (90, 0), (85, 179.9), (33.57, -7.59), (-33.57, -7.59), (60, -180)]
@@ -41,7 +41,29 @@ def test_neighbours_anywhere_on_the_globe(spark):
         lat, lon = draw.choice(centres)
         lat, lon = lat + draw.gauss(0, .03), lon + draw.gauss(0, .03) / max(.001, math.cos(math.radians(lat)))
         points.append((f"p{n % 450}", max(-90.0, min(90.0, lat)), (lon + 180) % 360 - 180))
+    return points
+
+
+def test_neighbours_anywhere_on_the_globe(spark):
+    points = points_on_the_globe()
     table = spark.createDataFrame([*points, ("p0", None, 1.0), (None, 0.0, 0.0)], "place_id string, latitude double, longitude double")
     expected = {(a[0], b[0]) for a in points for b in points if a[0] != b[0] and distance(a[1:], b[1:]) <= 5000}
     assert {tuple(r) for r in comparisons.neighbour_pairs(table, 5000).collect()} == expected
     assert len(expected) > 1000
+
+
+def test_neighbour_totals(spark):
+    points = points_on_the_globe()
+    value = {p[0]: float(int(p[0][1:]) % 7) for p in points}
+    near = {(a[0], b[0]) for a in points for b in points if a[0] != b[0] and distance(a[1:], b[1:]) <= 5000}
+    expected = {}
+    for a, b in near:
+        count, total = expected.get(a, (0, 0.0))
+        expected[a] = count + 1, total + value[b]
+    columns = "place_id string, latitude double, longitude double, value double"
+    found = comparisons.neighbour_totals(spark.createDataFrame([(*p, value[p[0]]) for p in points], columns), 5000)
+    assert {r["place_id"]: (r["neighbours"], r["total"]) for r in found.collect()} == expected
+    # Four million pairs in one city block.
+    city = spark.range(2000).selectExpr("concat('p', id) AS place_id", "33.5 + id / 1e6 AS latitude", "-7.6D AS longitude", "1D AS value")
+    totals = comparisons.neighbour_totals(city, 5000)
+    assert {(r["neighbours"], r["total"]) for r in totals.collect()} == {(1999, 1999.0)}
