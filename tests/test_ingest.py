@@ -2,6 +2,7 @@
 
 import pytest
 
+from branchlens.operators.ingest import searched_token_counts
 from branchlens.plans import ingest
 from tests.oracle import assert_same
 
@@ -46,3 +47,9 @@ def test_json_arrays_read_back(spark):
     lines = [r["value"] for r in spark.read.text(path).collect()]
     assert len(lines) >= 3 and all(line.startswith("[{") and "Élodie" in line for line in lines)
     assert sorted(map(tuple, json_io.read_json_history(spark, path).collect())) == rows
+
+
+def test_only_searched_tokens_are_counted(spark):
+    rows = spark.createDataFrame([(["atlas", "rue", str(n)],) for n in range(100)], "_ptok array<string>")
+    queries = spark.createDataFrame([("Atlas Fes", ["atlas", "fes"]), ("Atlas 7", ["atlas", "7"])], "query string, _qtok array<string>")
+    assert {tuple(r) for r in searched_token_counts(rows, queries).collect()} == {("atlas", 100), ("7", 1)}
