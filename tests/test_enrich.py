@@ -117,3 +117,14 @@ def test_topics_pass_over_every_text_once(spark):
     pace = 2 ** -0.5
     seen = (fitted - (1 - pace) * start) / pace - 0.5
     assert len(vectorizer.vocabulary) == 3 and np.allclose(seen.sum(axis=0), [100, 50, 50], rtol=1e-4)
+
+
+def test_language_sums_take_one_row_a_text(spark):
+    weights = spark.createDataFrame([("abc", "fr", 5), ("abc", "en", 5), ("bcd", "fr", 1), ("xyz", "ar", -3)], "gram string, lang string, weight long")
+    texts = spark.createDataFrame([(1, "abc"), (2, "abcd"), (3, "XYZ"), (4, "none"), (5, None)], "id long, commentaire string")
+    labelled = language.detect_language(texts, weights)
+    assert {tuple(r) for r in labelled.collect()} == {(1, "en"), (2, "fr"), (3, "ar"), (4, "unknown"), (5, "unknown")}
+    assert {r["langue"] for r in language.detect_language(texts, weights.limit(0)).collect()} == {"unknown"}
+    # The sums of a text are grouped by its id alone.
+    assert "keys=[id" in labelled._jdf.queryExecution().toString() and "lang#" not in "".join(
+        line for line in labelled._jdf.queryExecution().toString().splitlines() if "keys=[id" in line)
