@@ -38,21 +38,30 @@ def _quoted(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
 
 
-def write_quoted_csv(df: DataFrame, path: str) -> str:
+def write_quoted_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
     """Header CSV like :func:`write_csv` in which every value is quoted and only NULL isn't, for
     readers that tell text from numbers, or '' from NULL, by the quotes.
 
-    One file is written for each partition.  Spark's own writer quotes either NULL too or
-    only values that need it, so the lines are built as text."""
+    Each partition is written to files of at most ``rows_per_file`` rows, as a file with line
+    breaks inside its values can only be read by a single task.  Spark's own writer quotes
+    either NULL too or only values that need it, so the lines are built as text."""
     header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
 
     def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"line": [header]})
+        first = pa.RecordBatch.from_pydict({"line": [header]})
+        yield first
+        room = rows_per_file
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(batch.columns, ["line"])
+            while len(batch):
+                if not room:
+                    yield first
+                    room = rows_per_file
+                part, batch = batch[:room], batch[room:]
+                room -= len(part)
+                yield pa.RecordBatch.from_arrays(part.columns, ["line"])
 
     lines = df.select(F.concat_ws(",", *(_quoted(df, name) for name in df.columns)).alias("line"))
-    lines.mapInArrow(with_header, "line string").write.option("lineSep", "\n").text(path)
+    lines.mapInArrow(with_header, "line string").write.options(lineSep="\n", maxRecordsPerFile=rows_per_file + 1).text(path)
     return path
 
 

@@ -78,3 +78,11 @@ def test_topic_trend_adds_up(spark, sf001):
     for before, row in zip(rows, rows[1:]):
         assert row["negative_share"] == row["negative"] / row["reviews"]
         assert row["share_change"] == (row["negative_share"] - before["negative_share"] if row["topic"] == before["topic"] else None)
+
+
+def test_quoted_csv_bounds_its_files(spark, tmp_path):
+    rows = spark.range(0, 25, 1, 2).selectExpr("id", "if(id % 3 = 0, NULL, concat('line\n', id)) AS text")
+    path = write_quoted_csv(rows, str(tmp_path / "csv"), rows_per_file=5)
+    files = [f.read_text() for f in (tmp_path / "csv").glob("part-*")]
+    assert len(files) == 6 and all(f.startswith('"id","text"\n') and f.count('"id"') == 1 for f in files)
+    assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
