@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
@@ -100,8 +99,8 @@ class TopicModel:
         return [[(int(i), float(row[i])) for i in np.argsort(-row, kind="stable")[:n]] for row in shares]
 
     def save(self, spark: SparkSession, path: str) -> None:
-        table = pd.DataFrame({"term": np.arange(self.weights.shape[1]), "weights": list(self.weights.T)})
-        spark.createDataFrame(table, "term int, weights array<double>").write.parquet(path)
+        rows = list(enumerate(self.weights.T.tolist()))
+        spark.createDataFrame(rows, "term int, weights array<double>").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TopicModel:

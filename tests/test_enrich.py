@@ -128,3 +128,16 @@ def test_language_sums_take_one_row_a_text(spark):
     # The sums of a text are grouped by its id alone.
     assert "keys=[id" in labelled._jdf.queryExecution().toString() and "lang#" not in "".join(
         line for line in labelled._jdf.queryExecution().toString().splitlines() if "keys=[id" in line)
+
+
+@pytest.mark.parametrize("arrow", ["true", "false"])
+def test_topics_are_stored_whole(spark, tmp_path, arrow):
+    name = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, arrow)
+    try:
+        model = topic_model.TopicModel(np.array([[0.1, 2.5, 3.0], [7.0, 0.2, 1.0]]))
+        model.save(spark, str(tmp_path / "topics"))
+        assert (topic_model.TopicModel.load(spark, str(tmp_path / "topics")).weights == model.weights).all()
+    finally:
+        spark.conf.set(name, before)
