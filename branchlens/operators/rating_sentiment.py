@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
@@ -39,11 +38,9 @@ def fit_rating_sentiment(reviews: DataFrame, passes: int = 30) -> LogisticRegres
     and text."""
     label = sum(F.when(note_sentiment("note") == name, n).otherwise(0) for n, name in enumerate(LABELS))
     rows = reviews.where(F.col("note").isNotNull() & ~is_blank("commentaire")).select("commentaire", label.cast("double").alias("label"))
-    examples = _features(spread(rows)).select("terms", "label").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return LogisticRegression(featuresCol="terms", labelCol="label", family="multinomial", maxIter=passes, regParam=0.001).fit(examples)
-    finally:
-        examples.unpersist()
+    # MLlib keeps the examples in blocks of its own; persisting them here too would hold them twice.
+    examples = _features(spread(rows)).select("terms", "label")
+    return LogisticRegression(featuresCol="terms", labelCol="label", family="multinomial", maxIter=passes, regParam=0.001).fit(examples)
 
 
 def label_by_text(reviews: DataFrame, model: LogisticRegressionModel) -> DataFrame:

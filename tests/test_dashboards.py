@@ -86,3 +86,17 @@ def test_quoted_csv_bounds_its_files(spark, tmp_path):
     files = [f.read_text() for f in (tmp_path / "csv").glob("part-*")]
     assert len(files) == 6 and all(f.startswith('"id","text"\n') and f.count('"id"') == 1 for f in files)
     assert sorted(map(tuple, read_csv(spark, path, rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_learning_holds_its_examples_once(spark, monkeypatch):
+    # MLlib persists the examples it gets, so they must not come persisted.
+    class Learner:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, examples):
+            return examples.is_cached, examples.count()
+
+    monkeypatch.setattr(rating_sentiment, "LogisticRegression", Learner)
+    reviews = spark.createDataFrame([(5, "bon accueil"), (None, "attente"), (1, " ")], "note int, commentaire string")
+    assert rating_sentiment.fit_rating_sentiment(reviews) == (False, 1)
