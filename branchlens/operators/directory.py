@@ -80,8 +80,10 @@ def plan_searches(search: DataFrame) -> DataFrame:
     when another takes some of its places.  So each round settles every query that gains
     more than all others at each of its places, and a few rounds do instead of one for each
     query; sorted by gain, they stand in the order of one-by-one choice."""
-    pairs = (search_hits(search).where(F.col("place_id").isNotNull())
-             .select(coerce_text(F.lower("query")).alias("query"), "place_id").distinct().checkpoint())
+    # Queries are cleaned once a response, not once a hit, and only the ids of hits are read.
+    responses = search.select(coerce_text(F.lower("query")).alias("query"), F.col("results.place_id").alias("found"))
+    pairs = (responses.select("query", F.explode(F.array_distinct("found")).alias("place_id"))
+             .where(F.col("place_id").isNotNull()).distinct().checkpoint())
     rounds = []
     while not pairs.isEmpty():
         gains = pairs.groupBy("query").agg(F.count("*").alias("new_places"))
