@@ -84,8 +84,9 @@ def score_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "commenta
         "_caps": F.size(F.filter("_w", _is_caps)),
         "_but": F.array_position(F.transform("_w", F.lower), CONTRAST),
     })
+    # Not ``posexplode``, for which Spark first splits all texts to filter out those without words; the join drops those.
     exploded = base.select(id_col, "_w", "_n", "_caps", "_but",
-                           F.posexplode("_w").alias("_pos", "_word"))
+                           F.posexplode_outer("_w").alias("_pos", "_word"))
     # Broadcast after a count when it fits; otherwise joined by a shuffle on the word.
     lex = lexicon.select(F.col("token").alias("_lw"), F.col("valence").alias("_v"))
     hits = exploded.join(lex, F.lower(exploded["_word"]) == lex["_lw"])

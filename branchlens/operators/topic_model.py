@@ -20,48 +20,99 @@ from pyspark.sql import functions as F
 # A text's topics are settled when their weights change by less than this on average.
 TOLERANCE = 1e-3
 MAX_ROUNDS = 1000
+# The first rounds settle most texts by plain steps.
+LEAPS_AFTER = 6
+# Texts are learned from in blocks of about so many different words in all.
+BLOCK = 1 << 20
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
     """exp(digamma(x)) for positive ``x``, to six digits: a series for x + 4, brought back by the recurrence."""
     z = x + 3.5
-    series = z + 1 / (24 * z) - 37 / (5760 * z ** 3)
-    return series * np.exp(-(1 / x + 1 / (x + 1) + 1 / (x + 2) + 1 / (x + 3)))
+    one = 1 / z
+    series = z + one * (1 / 24 - 37 / 5760 * one * one)
+    y = x * (x + 3)  # x (x + 3) and (x + 1) (x + 2) differ by 2
+    return series * np.exp(-(2 * x + 3) * (1 / y + 1 / (y + 2)))
+
+
+def _settle(held: np.ndarray, counts: np.ndarray, prior: float) -> np.ndarray:
+    """Topic weights (topics x texts) of texts with ``counts`` (places x texts) of words that
+    the topics draw by ``held`` (topics x places x texts).
+
+    Weights near their end move by ever smaller steps.  Every third round leaps ahead by what
+    the last two steps foretell (SQUAREM, after Varadhan and Roland, 2008)."""
+    current = np.repeat(counts.sum(axis=0, keepdims=True) / len(held) + prior, len(held), axis=0).astype(np.float32)
+    weights, todo = np.empty_like(current), np.arange(counts.shape[1])
+
+    def step(x: np.ndarray) -> np.ndarray:
+        theta = exp_digamma(x)
+        return prior + theta * np.einsum("kln,ln->kn", held, counts / (np.einsum("kln,kn->ln", held, theta) + 1e-30))
+
+    for n in range(1, MAX_ROUNDS + 1):
+        new = step(current)
+        move = new - current
+        moving = np.abs(move).mean(axis=0) > TOLERANCE
+        if n > LEAPS_AFTER and n % 3 == 0:
+            after = step(new)
+            bend = after - new - move
+            length = np.maximum(np.linalg.norm(move, axis=0) / (np.linalg.norm(bend, axis=0) + 1e-9), 1)
+            far = current + 2 * length * move + length * length * bend
+            new = np.where(moving & (far.min(axis=0) >= prior), far, after)
+        current, left = new, np.count_nonzero(moving)
+        if left < 0.8 * len(moving) or n == MAX_ROUNDS:
+            weights[:, todo] = new
+            if not left:
+                break
+            rest = np.flatnonzero(moving)
+            todo, held, counts, current = todo[rest], held.take(rest, axis=2), counts.take(rest, axis=1), new.take(rest, axis=1)
+    return weights
 
 
 def infer(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, words: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Topic weights of texts (topics x texts), and how much each term occurrence speaks for
     a topic (topics x occurrences, before the factor ``words``).
 
-    Text n has the next ``sizes[n]`` > 0 elements of ``terms`` and ``counts``."""
-    weights = np.full((len(words), len(sizes)), prior, np.float32) + (np.add.reduceat(counts, np.cumsum(sizes) - sizes) / len(words)).astype(np.float32)
-    todo, left, held, number = np.arange(len(sizes)), sizes, words[:, terms], counts
-    current = weights
-    for _ in range(MAX_ROUNDS):
-        theta = exp_digamma(current)
-        fit = number / (np.einsum("kn,kn->n", held, np.repeat(theta, left, axis=1)) + 1e-30)
-        new = prior + theta * np.add.reduceat(held * fit, np.cumsum(left) - left, axis=1)
-        moving = np.abs(new - current).mean(axis=0) > TOLERANCE
-        current = new
-        weights[:, todo] = new
-        if not moving.any():
-            break
-        if moving.mean() < 0.8:
-            of_term = np.repeat(moving, left)
-            todo, left, held, number, current = todo[moving], left[moving], held[:, of_term], number[of_term], current[:, moving]
-    theta = np.repeat(exp_digamma(weights), sizes, axis=1)
-    return weights, theta * (counts / (np.einsum("kn,kn->n", words[:, terms], theta) + 1e-30))
-
-
-def _flat(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    Text n has the next ``sizes[n]`` > 0 elements of ``terms`` and ``counts``.  Texts of similar
+    size are inferred together, the shorter ones filled up with a term that counts nothing."""
+    starts, filler = np.cumsum(sizes) - sizes, len(terms)
+    terms, counts = np.append(terms, 0), np.append(counts, 0).astype(np.float32)
+    weights, said = np.empty((len(words), len(sizes)), np.float32), np.empty((len(words), len(terms)), np.float32)
+    doublings = np.ceil(np.log2(sizes))
+    for width in np.unique(doublings):
+        texts = np.flatnonzero(doublings == width)
+        place = np.arange(sizes[texts].max())[:, None]
+        at = np.where(place < sizes[texts], starts[texts] + place, filler)
+        held, number = words[:, terms[at]], counts[at]
+        weights[:, texts] = found = _settle(held, number, prior)
+        theta = exp_digamma(found)
+        said[:, at] = theta[:, None] * (number / (np.einsum("kln,kn->ln", held, theta) + 1e-30))
+    return weights, said[:, :-1]
+
+
+def _flat(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Terms, counts and the number of terms of every text."""
+    indices, values = vectors.field("indices"), vectors.field("values")
     return (indices.flatten().to_numpy(zero_copy_only=False), values.flatten().to_numpy(zero_copy_only=False).astype(np.float32),
             indices.value_lengths().to_numpy(zero_copy_only=False))
 
 
-def _counts(features: str) -> list[Column]:
-    vector = F.unwrap_udt(features)
-    return [vector["indices"].alias("indices"), vector["values"].alias("values")]
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of many batches in a few rows of plain bytes, which every pass reads at once."""
+    waiting, held = [], 0
+
+    def block() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({name: [np.concatenate(part).tobytes()] for name, part in zip(("terms", "counts", "sizes"), zip(*waiting))})
+
+    for batch in batches:
+        terms, counts, sizes = _flat(batch.column(0))
+        if len(terms):
+            waiting.append((terms, counts, sizes[sizes > 0]))
+            held += len(terms)
+        if held >= BLOCK:
+            yield block()
+            waiting, held = [], 0
+    if waiting:
+        yield block()
 
 
 @dataclass
@@ -83,15 +134,15 @@ class TopicModel:
         words, prior = vectors.sparkSession.sparkContext.broadcast(self.expected()), self.prior
 
         @F.arrow_udf("array<double>")
-        def proportions(indices: pa.Array, values: pa.Array) -> pa.Array:
-            terms, counts, sizes = _flat(indices, values)
+        def proportions(vectors: pa.Array) -> pa.Array:
+            terms, counts, sizes = _flat(vectors)
             shares = np.zeros((len(sizes), len(words.value)))
             if len(terms):
                 found = infer(terms, counts, sizes[sizes > 0], words.value, prior)[0].T.astype(np.float64)
                 shares[sizes > 0] = found / found.sum(axis=1, keepdims=True)
             return pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * shares.shape[1], shares.ravel())
 
-        return proportions(*_counts(features))
+        return proportions(F.unwrap_udt(features))
 
     def heaviest(self, n: int) -> list[list[tuple[int, float]]]:
         """The ``n`` heaviest terms of every topic with their shares of it."""
@@ -115,25 +166,26 @@ def fit(vectors: DataFrame, terms: int, k: int, passes: int, seed: int, features
     # Without a pass MLlib returns its starting point for the seed, which depends on the size only.
     start = LDA(k=k, maxIter=0, seed=seed, optimizer="online").fit(spark.createDataFrame([(Vectors.sparse(terms, {0: 1.0}),)], ["features"]))
     model = TopicModel(start.topicsMatrix().toArray().T)
-    texts = vectors.select(*_counts(features)).where(F.size("indices") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    # Vectors are named only once here, as Spark would count the words again for every mention.
+    blocks = vectors.select(F.unwrap_udt(features)).mapInArrow(_blocks, "terms binary, counts binary, sizes binary").rdd.map(
+        lambda row: (np.frombuffer(row["terms"], np.int32), np.frombuffer(row["counts"], np.float32), np.frombuffer(row["sizes"], np.int32)))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for step in range(1, passes + 1):
             words, prior = context.broadcast(model.expected()), model.prior
 
-            def shown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def shown(part: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
                 total = np.zeros(words.value.shape)
-                for batch in batches:
-                    terms, counts, sizes = _flat(*batch.columns)
-                    if len(terms):
-                        for topic, said in zip(total, infer(terms, counts, sizes, words.value, prior)[1]):
-                            topic += np.bincount(terms, said, len(topic))
-                yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
-
-            total = texts.mapInArrow(shown, "total binary").rdd.map(lambda row: np.frombuffer(row["total"])).treeReduce(np.add)
+                for terms, counts, sizes in part:
+                    for topic, said in zip(total, infer(terms, counts, sizes, words.value, prior)[1]):
+                        topic += np.bincount(terms, said, len(topic))
+                yield total
+
+            total = blocks.mapPartitions(shown).treeReduce(np.add)
             pace = (1 + step) ** -0.5
-            seen = total.reshape(model.weights.shape) * words.value + prior
+            seen = total * words.value + prior
             model = TopicModel((1 - pace) * model.weights + pace * seen)
             words.destroy()
     finally:
-        texts.unpersist()
+        blocks.unpersist()
     return model

@@ -23,10 +23,17 @@ def comment_tokens(reviews: DataFrame, text_col: str = "commentaire", id_col: st
     return spread(reviews.select(id_col, text_col)).select(id_col, tokenize(text_col).alias("tokens"))
 
 
+def each_token(tokens: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and one ``token`` of the text in each row.
+
+    A plain ``explode`` would tokenize twice: Spark first filters out the texts without tokens."""
+    return tokens.select(*keep, F.explode_outer("tokens").alias("token")).where("token IS NOT NULL")
+
+
 def vocabulary(tokens: DataFrame) -> DataFrame:
     """Every distinct token with its total count and a 0-based id by count
     descending, then token in code-point order; no pruning."""
-    counts = tokens.select(F.explode("tokens").alias("token")).groupBy("token").agg(
+    counts = each_token(tokens).groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"))
     ranked = assign_increasing_ids(counts, [F.col("occurrences").desc(), F.col("token").asc()], 0, "term_id")
     return ranked.select("term_id", "token", "occurrences")
@@ -34,7 +41,7 @@ def vocabulary(tokens: DataFrame) -> DataFrame:
 
 def bag_of_words(tokens: DataFrame, vocab: DataFrame, id_col: str = "id") -> DataFrame:
     """(id, term_id, count) for every token present in a review."""
-    per_doc = tokens.select(id_col, F.explode("tokens").alias("token")).groupBy(id_col, "token").agg(
+    per_doc = each_token(tokens, id_col).groupBy(id_col, "token").agg(
         F.count(F.lit(1)).alias("count"))
     return per_doc.join(vocab.select("token", "term_id"), "token").select(id_col, "term_id", "count")
 
@@ -53,7 +60,7 @@ def term_vectors(tokens: DataFrame, features: int = FEATURES) -> tuple[DataFrame
     counts: words that hash to the same feature are added up, and only features in use
     get a place in the vectors."""
     hashed = with_features(tokens, features)
-    used = hashed.select(F.explode("hashed").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"))
+    used = each_token(tokens).groupBy(_feature(F.col("token"), features).alias("feature")).agg(F.count("*").alias("n"))
     # At most ``features`` rows.
     model = CountVectorizerModel.from_vocabulary([r["feature"] for r in used.orderBy(F.desc("n"), "feature").collect()],
                                                  inputCol="hashed", outputCol="features")
@@ -88,7 +95,7 @@ def top_terms(model: TopicModel, cv_model: CountVectorizerModel, tokens: DataFra
             for topic, terms in enumerate(model.heaviest(n)) for rank, (i, weight) in enumerate(terms, start=1)]
     heavy = tokens.sparkSession.createDataFrame(rows, "topic int, rank int, feature string, weight double")
     # Only words that may name a feature are counted.
-    words = tokens.select(F.explode("tokens").alias("term")).withColumn("feature", _feature(F.col("term")))
+    words = each_token(tokens).select(F.col("token").alias("term"), _feature(F.col("token")).alias("feature"))
     counts = (words.join(F.broadcast(heavy.select("feature").distinct()), "feature", "left_semi")
               .groupBy("feature", "term").agg(F.count("*").alias("n")))
     names = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("less"), "term"))["term"].alias("term"))

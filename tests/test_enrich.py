@@ -119,6 +119,29 @@ def test_topics_pass_over_every_text_once(spark):
     assert len(vectorizer.vocabulary) == 3 and np.allclose(seen.sum(axis=0), [100, 50, 50], rtol=1e-4)
 
 
+def test_slow_texts_settle_in_topics():
+    # Both topics draw the frequent word almost equally, so the weights creep: plain steps end at 220 to 82.
+    words = np.array([[1, 0.5], [0.999, 0.5]], np.float32)
+    terms, counts, sizes = np.array([0, 1, 0, 1, 0]), np.array([300, 1, 300, 1, 2], np.float32), np.array([2, 2, 1])
+    found = topic_model.infer(terms, counts, sizes, words, 0.5)[0]
+    assert np.allclose(found[:, :2], [[295.05] * 2, [6.95] * 2], atol=1) and np.allclose(found.sum(axis=0), [302, 302, 3], rtol=1e-4)
+
+
+def test_words_are_taken_from_a_text_once(spark):
+    # A filter on the number of words, before they are taken, would split every text again.
+    texts = spark.createDataFrame([(1, "good bank"), (2, ""), (3, None)], "id long, commentaire string")
+    tokens = topics.comment_tokens(texts)
+    weights = spark.createDataFrame([("goo", "en", 1)], "gram string, lang string, weight long")
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    assert {r["token"] for r in topics.vocabulary(tokens).collect()} == {"good", "bank"}
+    vectors, vectorizer = topics.term_vectors(tokens)
+    model = topic_model.fit(vectors, len(vectorizer.vocabulary), 2, 1, 1)
+    for df in (topics.each_token(tokens), language.detect_language(texts, weights), sentiment.score_sentiment(texts, lexicon),
+               topics.topic_distribution(model, vectors)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not [line for line in plan.splitlines() if "Filter" in line and "size(" in line], plan
+
+
 def test_language_sums_take_one_row_a_text(spark):
     weights = spark.createDataFrame([("abc", "fr", 5), ("abc", "en", 5), ("bcd", "fr", 1), ("xyz", "ar", -3)], "gram string, lang string, weight long")
     texts = spark.createDataFrame([(1, "abc"), (2, "abcd"), (3, "XYZ"), (4, "none"), (5, None)], "id long, commentaire string")
