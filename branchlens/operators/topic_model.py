@@ -6,12 +6,12 @@ Tasks infer a batch of texts at a time with NumPy; only the words per topic meet
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +96,15 @@ def _flat(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             indices.value_lengths().to_numpy(zero_copy_only=False))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(numbers: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Terms, counts and the number of terms of every text, given the number of each of its words."""
+    lengths = numbers.value_lengths().to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(lengths), dtype=np.int64), lengths)
+    found, counts = np.unique(text << 32 | numbers.flatten().to_numpy(zero_copy_only=False), return_counts=True)
+    return found.astype(np.int32), counts.astype(np.float32), np.bincount(found >> 32, minlength=len(lengths)).astype(np.int32)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[pa.RecordBatch]:
     """The texts of many batches in a few rows of plain bytes, which every pass reads at once."""
     waiting, held = [], 0
 
@@ -104,7 +112,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_pydict({name: [np.concatenate(part).tobytes()] for name, part in zip(("terms", "counts", "sizes"), zip(*waiting))})
 
     for batch in batches:
-        terms, counts, sizes = _flat(batch.column(0))
+        terms, counts, sizes = read(batch.column(0))
         if len(terms):
             waiting.append((terms, counts, sizes[sizes > 0]))
             held += len(terms)
@@ -158,34 +166,76 @@ class TopicModel:
         return cls(np.array([r["weights"] for r in spark.read.parquet(path).orderBy("term").collect()]).T)
 
 
+def _in_order(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same texts with the terms of each in ascending order."""
+    order = np.argsort(np.repeat(np.arange(len(sizes), dtype=np.int64), sizes) << 32 | terms)
+    return terms[order], counts[order], sizes
+
+
+def _packed(texts: DataFrame, read: Callable) -> RDD:
+    """Blocks of terms, counts and sizes, kept for all passes, of the only column of ``texts``."""
+    blocks = texts.mapInArrow(lambda batches: _blocks(batches, read), "terms binary, counts binary, sizes binary").rdd.map(
+        lambda row: (np.frombuffer(row["terms"], np.int32), np.frombuffer(row["counts"], np.float32), np.frombuffer(row["sizes"], np.int32)))
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fit(vectors: DataFrame, terms: int, k: int, passes: int, seed: int, features: str = "features") -> TopicModel:
     """Learns ``k`` topics in ``passes`` passes over every text of ``vectors``, which count
     ``terms`` different terms."""
-    spark = vectors.sparkSession
-    context = spark.sparkContext
-    # Without a pass MLlib returns its starting point for the seed, which depends on the size only.
-    start = LDA(k=k, maxIter=0, seed=seed, optimizer="online").fit(spark.createDataFrame([(Vectors.sparse(terms, {0: 1.0}),)], ["features"]))
-    model = TopicModel(start.topicsMatrix().toArray().T)
     # Vectors are named only once here, as Spark would count the words again for every mention.
-    blocks = vectors.select(F.unwrap_udt(features)).mapInArrow(_blocks, "terms binary, counts binary, sizes binary").rdd.map(
-        lambda row: (np.frombuffer(row["terms"], np.int32), np.frombuffer(row["counts"], np.float32), np.frombuffer(row["sizes"], np.int32)))
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = _packed(vectors.select(F.unwrap_udt(features)), _flat)
     try:
-        for step in range(1, passes + 1):
-            words, prior = context.broadcast(model.expected()), model.prior
-
-            def shown(part: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-                total = np.zeros(words.value.shape)
-                for terms, counts, sizes in part:
-                    for topic, said in zip(total, infer(terms, counts, sizes, words.value, prior)[1]):
-                        topic += np.bincount(terms, said, len(topic))
-                yield total
-
-            total = blocks.mapPartitions(shown).treeReduce(np.add)
-            pace = (1 + step) ** -0.5
-            seen = total * words.value + prior
-            model = TopicModel((1 - pace) * model.weights + pace * seen)
-            words.destroy()
+        return _learn(vectors.sparkSession, blocks, terms, k, passes, seed)
     finally:
         blocks.unpersist()
+
+
+def fit_numbered(texts: DataFrame, limit: int, k: int, passes: int, seed: int) -> tuple[TopicModel, list[int]]:
+    """Like :func:`fit` for texts whose only column holds the number, below ``limit``, of each word.
+    The texts are read once.  Also returns the numbers in use, which are the model's terms, the
+    most frequent first and ties in the order of their digits."""
+    numbered = _packed(texts, _count)
+
+    def occurrences(part: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        total = np.zeros(limit)
+        for numbers, counts, _ in part:
+            total += np.bincount(numbers, counts, limit)
+        yield total
+
+    try:
+        total = numbered.mapPartitions(occurrences).treeReduce(np.add)
+        used = np.flatnonzero(total)
+        used = used[np.lexsort((used.astype(str), -total[used]))]
+        places = np.zeros(limit, np.int32)
+        places[used] = np.arange(len(used))
+        place = texts.sparkSession.sparkContext.broadcast(places)
+        blocks = numbered.map(lambda block: _in_order(place.value[block[0]], *block[1:])).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+    finally:
+        numbered.unpersist()
+    try:
+        return _learn(texts.sparkSession, blocks, len(used), k, passes, seed), used.tolist()
+    finally:
+        blocks.unpersist()
+
+
+def _learn(spark: SparkSession, blocks: RDD, terms: int, k: int, passes: int, seed: int) -> TopicModel:
+    # Without a pass MLlib returns its starting point for the seed, which depends on the size only.
+    start = LDA(k=k, maxIter=0, seed=seed, optimizer="online").fit(spark.createDataFrame([(Vectors.sparse(terms, {0: 1.0}),)], ["features"]))
+    model = TopicModel(start.topicsMatrix().toArray().T)
+    for step in range(1, passes + 1):
+        words, prior = spark.sparkContext.broadcast(model.expected()), model.prior
+
+        def shown(part: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+            total = np.zeros(words.value.shape)
+            for terms, counts, sizes in part:
+                for topic, said in zip(total, infer(terms, counts, sizes, words.value, prior)[1]):
+                    topic += np.bincount(terms, said, len(topic))
+            yield total
+
+        total = blocks.mapPartitions(shown).treeReduce(np.add)
+        pace = (1 + step) ** -0.5
+        seen = total * words.value + prior
+        model = TopicModel((1 - pace) * model.weights + pace * seen)
+        words.destroy()
     return model

@@ -46,8 +46,12 @@ def bag_of_words(tokens: DataFrame, vocab: DataFrame, id_col: str = "id") -> Dat
     return per_doc.join(vocab.select("token", "term_id"), "token").select(id_col, "term_id", "count")
 
 
+def _number(token: Column, features: int = FEATURES) -> Column:
+    return F.pmod(F.xxhash64(token), F.lit(features)).cast("int")
+
+
 def _feature(token: Column, features: int = FEATURES) -> Column:
-    return F.pmod(F.xxhash64(token), F.lit(features)).cast("string")
+    return _number(token, features).cast("string")
 
 
 def with_features(tokens: DataFrame, features: int = FEATURES) -> DataFrame:
@@ -62,14 +66,20 @@ def term_vectors(tokens: DataFrame, features: int = FEATURES) -> tuple[DataFrame
     hashed = with_features(tokens, features)
     used = each_token(tokens).groupBy(_feature(F.col("token"), features).alias("feature")).agg(F.count("*").alias("n"))
     # At most ``features`` rows.
-    model = CountVectorizerModel.from_vocabulary([r["feature"] for r in used.orderBy(F.desc("n"), "feature").collect()],
-                                                 inputCol="hashed", outputCol="features")
+    model = _vectorizer([r["feature"] for r in used.orderBy(F.desc("n"), "feature").collect()])
     return model.transform(hashed), model
 
 
-def fit_topics(vectors: DataFrame, vectorizer: CountVectorizerModel, k: int = 4, passes: int = 10, seed: int = 42) -> TopicModel:
-    """Latent Dirichlet allocation over every review's term counts; each pass reads them all."""
-    return topic_model.fit(vectors, len(vectorizer.vocabulary), k, passes, seed)
+def _vectorizer(used: list[str]) -> CountVectorizerModel:
+    return CountVectorizerModel.from_vocabulary(used, inputCol="hashed", outputCol="features")
+
+
+def fit_topics(tokens: DataFrame, k: int = 4, passes: int = 10, seed: int = 42) -> tuple[TopicModel, CountVectorizerModel]:
+    """Latent Dirichlet allocation over every review's words, and the vectorizer whose terms it
+    knows, that of :func:`term_vectors`.  Each pass goes over all reviews, whose words are taken
+    from the text only once."""
+    model, used = topic_model.fit_numbered(tokens.select(F.transform("tokens", lambda t: _number(t)).alias("words")), FEATURES, k, passes, seed)
+    return model, _vectorizer([str(n) for n in used])
 
 
 def topic_distribution(model: TopicModel, vectors: DataFrame, id_col: str = "id") -> DataFrame:

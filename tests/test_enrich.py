@@ -164,3 +164,21 @@ def test_topics_are_stored_whole(spark, tmp_path, arrow):
         assert (topic_model.TopicModel.load(spark, str(tmp_path / "topics")).weights == model.weights).all()
     finally:
         spark.conf.set(name, before)
+
+
+def test_topics_are_learned_from_one_reading_of_the_texts(spark):
+    # Made-up reviews; "b" is said most, and the last two have no words.
+    texts = [["a", "b", "b"], ["c", "b"], ["a"], []] * 40 + [[]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "id long, tokens array<string>").repartition(3)
+    vectors, vectorizer = topics.term_vectors(rows)
+    expected = topic_model.fit(vectors, 3, 2, 3, 1)
+    model, learned = topics.fit_topics(rows.mapInArrow(counted, rows.schema), 2, 3, 1)
+    assert read.value == len(texts)
+    assert learned.vocabulary == vectorizer.vocabulary and np.allclose(model.weights, expected.weights, rtol=1e-3)
