@@ -39,8 +39,8 @@ CONTRAST = "but"
 
 # Punctuation and symbols at the start or end of a word: runs of them that touch
 # whitespace or the ends of the text.  Stripping them in one pass over the text
-# equals stripping every word's edges.
-_EDGE = (r"(?<=^|[" + WHITESPACE_CLASS + r"])[\p{P}\p{S}]+|[\p{P}\p{S}]+(?=[" + WHITESPACE_CLASS + r"]|$)")
+# equals stripping every word's edges.  The first group passes over other characters quickly.
+_EDGE = (r"(?=[\p{P}\p{S}])(?:(?<=^|[" + WHITESPACE_CLASS + r"])[\p{P}\p{S}]+|[\p{P}\p{S}]+(?=[" + WHITESPACE_CLASS + r"]|$))")
 
 
 def words(text: Column) -> Column:
@@ -51,7 +51,7 @@ def words(text: Column) -> Column:
 
 def _count(text: Column, ch: str) -> Column:
     t = F.coalesce(text, F.lit(""))
-    return F.length(t) - F.length(F.regexp_replace(t, "\\" + ch, ""))
+    return F.length(t) - F.length(F.replace(t, F.lit(ch), F.lit("")))
 
 
 def _is_caps(w: Column) -> Column:

@@ -1,5 +1,7 @@
 """Enrichment jobs compared with their reference SQL, and properties of the models."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -153,6 +155,26 @@ def test_language_sums_take_one_row_a_text(spark):
         line for line in labelled._jdf.queryExecution().toString().splitlines() if "keys=[id" in line)
 
 
+def test_grams_are_looked_up_by_number(spark):
+    weights = spark.createDataFrame([("abc", "fr", 5), ("é😀x", "en", 5)], "gram string, lang string, weight long")
+    # Made-up texts for the test.
+    texts = spark.createDataFrame([(1, "ABC"), (2, "É😀X"), (3, "ab")], "id long, commentaire string")
+    labelled = language.detect_language(texts, weights)
+    assert {tuple(r) for r in labelled.collect()} == {(1, "fr"), (2, "en"), (3, "unknown")}
+    joins = [line for line in labelled._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join Inner" in line]
+    assert len(joins) == 1 and "xxhash64(gram" in joins[0] and not re.search(r"\(gram#\d+ = ", joins[0]), joins
+
+
+def test_sentiment_counts_marks_without_patterns(spark):
+    lexicon = spark.createDataFrame([("good", 1.9)], "token string, valence double")
+    # Made-up texts for the test: marks around a word don't hide it, those within it do.
+    texts = spark.createDataFrame([(1, "«good»"), (2, "(good) ..."), (3, "go-od"), (4, "good!")], "id long, commentaire string")
+    scored = sentiment.score_sentiment(texts, lexicon)
+    got = {r["id"]: r["score"] for r in scored.collect()}
+    assert got[1] == got[2] > got[3] == 0 and got[4] > got[1]
+    assert "\\!" not in scored._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("arrow", ["true", "false"])
 def test_topics_are_stored_whole(spark, tmp_path, arrow):
     name = "spark.sql.execution.arrow.pyspark.enabled"
