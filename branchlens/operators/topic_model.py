@@ -6,6 +6,7 @@ Tasks infer a batch of texts at a time with NumPy; only the words per topic meet
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ MAX_ROUNDS = 1000
 LEAPS_AFTER = 6
 # Texts are learned from in blocks of about so many different words in all.
 BLOCK = 1 << 20
+# Texts are inferred so many weights at a time, which stay in a core's cache.
+CACHED = 1 << 18
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -79,13 +82,14 @@ def infer(terms: np.ndarray, counts: np.ndarray, sizes: np.ndarray, words: np.nd
     weights, said = np.empty((len(words), len(sizes)), np.float32), np.empty((len(words), len(terms)), np.float32)
     doublings = np.ceil(np.log2(sizes))
     for width in np.unique(doublings):
-        texts = np.flatnonzero(doublings == width)
-        place = np.arange(sizes[texts].max())[:, None]
-        at = np.where(place < sizes[texts], starts[texts] + place, filler)
-        held, number = words[:, terms[at]], counts[at]
-        weights[:, texts] = found = _settle(held, number, prior)
-        theta = exp_digamma(found)
-        said[:, at] = theta[:, None] * (number / (np.einsum("kln,kn->ln", held, theta) + 1e-30))
+        alike = np.flatnonzero(doublings == width)
+        for texts in np.array_split(alike, math.ceil(len(alike) * len(words) * 2 ** width / CACHED)):
+            place = np.arange(sizes[texts].max())[:, None]
+            at = np.where(place < sizes[texts], starts[texts] + place, filler)
+            held, number = words[:, terms[at]], counts[at]
+            weights[:, texts] = found = _settle(held, number, prior)
+            theta = exp_digamma(found)
+            said[:, at] = theta[:, None] * (number / (np.einsum("kln,kn->ln", held, theta) + 1e-30))
     return weights, said[:, :-1]
 
 

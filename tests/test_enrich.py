@@ -175,6 +175,18 @@ def test_sentiment_counts_marks_without_patterns(spark):
     assert "\\!" not in scored._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_topics_are_inferred_in_groups_that_fit_a_cache(monkeypatch):
+    words = np.array([[1, 0.5, 0.1], [0.1, 0.5, 1]], np.float32)
+    sizes = np.array([1, 2, 3] * 40)
+    terms = np.concatenate([np.arange(n) for n in sizes])
+    whole, held = topic_model.infer(terms, np.ones(len(terms)), sizes, words, 0.5), []
+    settle = topic_model._settle
+    monkeypatch.setattr(topic_model, "CACHED", 64)
+    monkeypatch.setattr(topic_model, "_settle", lambda *args: held.append(args[0].size) or settle(*args))
+    parts = topic_model.infer(terms, np.ones(len(terms)), sizes, words, 0.5)
+    assert max(held) <= 64 and all(np.allclose(a, b, atol=0.01) for a, b in zip(whole, parts))
+
+
 @pytest.mark.parametrize("arrow", ["true", "false"])
 def test_topics_are_stored_whole(spark, tmp_path, arrow):
     name = "spark.sql.execution.arrow.pyspark.enabled"
